@@ -247,3 +247,116 @@ def order_page_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_chain_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per video: whether all pages were landed, and the missing token if not."""
     return chains.page_chain_status(chains.order_page_chains(_pages(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
+
+def video_id_sql(c: str) -> str:
+    """``video_id_from_url`` as a DuckDB expression."""
+    base = f"split_part({c}, '#', 1)"
+    query = f"CASE WHEN strpos({base}, '?') > 0 THEN substr({base}, strpos({base}, '?') + 1) END"
+    path = rf"regexp_replace(split_part({base}, '?', 1), '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/]*', '')"
+    last = f"nullif(regexp_extract({path}, '[^/]*$'), '')"
+    value = "substr(p, strpos(p, '=') + 1)"
+    counting = (f"list_filter(string_split({query}, '&'), "
+                f"lambda p: strpos(p, '=') > 0 AND length({value}) > 0)")
+    v_values = (f"list_transform(list_filter({counting}, "
+                f"lambda p: url_decode(replace(split_part(p, '=', 1), '+', ' ')) = 'v'), "
+                f"lambda p: url_decode(replace({value}, '+', ' ')))")
+    return f"CASE WHEN coalesce(len({counting}), 0) > 0 THEN {v_values}[1] ELSE {last} END"
+
+
+def comment_time_sql(c: str) -> str:
+    """``parse_comment_time`` as a DuckDB expression (UTC wall clock)."""
+    rest = f"left({c}, length({c}) - 1)"
+    return (rf"CASE WHEN regexp_full_match({rest}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?') "
+            f"THEN try_strptime(left({rest}, 19), '%Y-%m-%dT%H:%M:%S') END")
+
+
+REQUESTED_SQL = (f"SELECT DISTINCT {video_id_sql('share_url')} AS video_id FROM share_links "
+                 f"WHERE {video_id_sql('share_url')} IS NOT NULL")
+VIDEO_ID_FROM_URL_SQL = (f"SELECT share_url, {video_id_sql('share_url')} AS video_id FROM "
+                         "(SELECT DISTINCT share_url FROM share_links WHERE share_url IS NOT NULL)")
+KNOWN_VIDEOS_SQL = (f"SELECT video_id FROM ({REQUESTED_SQL}) "
+                    "WHERE video_id IN (SELECT video_id FROM video_registry)")
+NEW_VIDEOS_SQL = (f"SELECT video_id FROM ({REQUESTED_SQL}) "
+                  "WHERE video_id NOT IN (SELECT video_id FROM video_registry)")
+READ_COMMENT_PAGES_SQL = ("SELECT video_id, page_token, nextPageToken, "
+                          "CAST(coalesce(len(items), 0) AS INTEGER) AS n_items FROM comment_pages")
+FLATTEN_THREADS_SQL = (
+    "SELECT video_id, "
+    "it['snippet']['topLevelComment']['snippet']['authorDisplayName'] AS author_name, "
+    "it['snippet']['topLevelComment']['snippet']['authorChannelId']['value'] AS author_id, "
+    "it['snippet']['topLevelComment']['snippet']['textDisplay'] AS text, "
+    "it['snippet']['topLevelComment']['snippet']['updatedAt'] AS updated_at "
+    "FROM (SELECT video_id, unnest(items) AS it FROM comment_pages)")
+DROP_INCOMPLETE_THREADS_SQL = (
+    f"SELECT * FROM ({FLATTEN_THREADS_SQL}) WHERE author_name IS NOT NULL "
+    "AND author_id IS NOT NULL AND text IS NOT NULL AND updated_at IS NOT NULL")
+PARSE_COMMENT_TIME_SQL = (
+    f"SELECT updated_at, {comment_time_sql('updated_at')} AS update_at FROM "
+    f"(SELECT DISTINCT updated_at FROM ({FLATTEN_THREADS_SQL}) WHERE updated_at IS NOT NULL)")
+TO_COMMENT_ROWS_SQL = (
+    f"SELECT video_id, {comment_time_sql('updated_at')} AS update_at, author_id, text, "
+    f"CAST(0 AS INTEGER) AS label FROM ({DROP_INCOMPLETE_THREADS_SQL})")
+DISTINCT_COMMENTS_SQL = f"SELECT DISTINCT * FROM ({TO_COMMENT_ROWS_SQL})"
+_STORE_SQL = ("SELECT video_id, timezone('UTC', update_at) AS update_at, author_id, text, label "
+              "FROM comment_store")
+LATEST_COMMENT_TIME_SQL = ("SELECT video_id, max(timezone('UTC', update_at)) AS latest "
+                           "FROM comment_store GROUP BY video_id")
+NEWER_THAN_STORED_SQL = (
+    f"SELECT r.* FROM ({TO_COMMENT_ROWS_SQL}) r LEFT JOIN "
+    f"(SELECT * FROM ({LATEST_COMMENT_TIME_SQL}) "
+    "WHERE video_id IN (SELECT video_id FROM video_registry)) c ON r.video_id = c.video_id "
+    "WHERE c.latest IS NULL OR r.update_at > c.latest")
+ENFORCE_PRIMARY_KEY_SQL = (
+    "WITH d AS (" + DISTINCT_COMMENTS_SQL + "), "
+    "s AS (SELECT DISTINCT video_id, timezone('UTC', update_at) AS update_at, author_id "
+    "FROM comment_store), "
+    "m AS (SELECT d.*, (d.video_id IS NULL OR d.update_at IS NULL OR d.author_id IS NULL) AS nk, "
+    "s.video_id IS NOT NULL AS sk, row_number() OVER (PARTITION BY d.video_id, d.update_at, "
+    "d.author_id ORDER BY d.text ASC NULLS LAST, d.label ASC NULLS LAST) AS rn FROM d LEFT JOIN s "
+    "ON d.video_id = s.video_id AND d.update_at = s.update_at AND d.author_id = s.author_id), "
+    "r AS (SELECT video_id, update_at, author_id, text, label, CASE WHEN nk THEN 'null_key' "
+    "WHEN sk THEN 'stored_key' WHEN rn > 1 THEN 'duplicate_key' END AS reason FROM m) "
+    "SELECT video_id, update_at, author_id, text, label, "
+    "CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r")
+_RUN_AT_SQL = "TIMESTAMP '2024-07-05 00:00:00'"
+STAMP_RUN_TIME_SQL = f"SELECT video_id, {_RUN_AT_SQL} AS last_update FROM ({NEW_VIDEOS_SQL})"
+UPSERT_VIDEOS_SQL = (
+    "SELECT video_id, timezone('UTC', last_update) AS last_update FROM video_registry "
+    f"WHERE video_id NOT IN (SELECT video_id FROM ({REQUESTED_SQL})) "
+    f"UNION ALL SELECT video_id, {_RUN_AT_SQL} FROM ({REQUESTED_SQL})")
+_ACCEPTED_SQL = (
+    "WITH p AS (" + TO_COMMENT_ROWS_SQL + "), "
+    f"q AS (SELECT DISTINCT p.* FROM p WHERE p.video_id IN (SELECT video_id FROM ({REQUESTED_SQL}))), "
+    "c AS (SELECT video_id, max(timezone('UTC', update_at)) AS latest FROM comment_store "
+    "WHERE video_id IN (SELECT video_id FROM video_registry) GROUP BY video_id), "
+    "k AS (SELECT q.* FROM q LEFT JOIN c ON q.video_id = c.video_id "
+    "WHERE c.latest IS NULL OR q.update_at > c.latest), "
+    "s AS (SELECT DISTINCT video_id, timezone('UTC', update_at) AS update_at, author_id "
+    "FROM comment_store), "
+    "n AS (SELECT k.* FROM k WHERE k.update_at IS NOT NULL AND k.author_id IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM s WHERE s.video_id = k.video_id "
+    "AND s.update_at = k.update_at AND s.author_id = k.author_id)) "
+    "SELECT video_id, update_at, author_id, text, label FROM (SELECT n.*, row_number() OVER "
+    "(PARTITION BY video_id, update_at, author_id ORDER BY text, label) AS rn FROM n) "
+    "WHERE rn = 1")
+INGEST_COMMENTS_SQL = f"{_STORE_SQL} UNION ALL SELECT * FROM ({_ACCEPTED_SQL})"
+PRUNE_EMPTY_VIDEOS_SQL = (
+    f"WITH loaded AS ({INGEST_COMMENTS_SQL}), reg AS ({UPSERT_VIDEOS_SQL}) "
+    f"SELECT * FROM reg WHERE NOT (video_id IN (SELECT video_id FROM ({REQUESTED_SQL})) "
+    "AND video_id NOT IN (SELECT video_id FROM loaded))")
+INGEST_COUNTS_SQL = (
+    f"WITH req AS ({REQUESTED_SQL}), acc AS ({_ACCEPTED_SQL}), "
+    f"f AS (SELECT video_id, count(*) AS n FROM ({DROP_INCOMPLETE_THREADS_SQL}) GROUP BY 1), "
+    "i AS (SELECT video_id, count(*) AS n FROM acc GROUP BY 1), "
+    "s AS (SELECT video_id, count(*) AS n FROM (SELECT video_id FROM comment_store "
+    "UNION ALL SELECT video_id FROM acc) GROUP BY 1) "
+    "SELECT req.video_id, CAST(coalesce(f.n, 0) AS BIGINT) AS fetched, "
+    "CAST(coalesce(i.n, 0) AS BIGINT) AS inserted, CAST(coalesce(s.n, 0) AS BIGINT) AS stored "
+    "FROM req LEFT JOIN f USING (video_id) LEFT JOIN i USING (video_id) "
+    "LEFT JOIN s USING (video_id)")
+APPEND_COMMENTS_SQL = (
+    f"{_STORE_SQL} UNION ALL SELECT video_id, update_at, author_id, text, label FROM "
+    f"({ENFORCE_PRIMARY_KEY_SQL}) WHERE status = 'accepted'")

@@ -8,6 +8,7 @@ from moderato.functions.text import sanitize_text as sanitize_expr
 from moderato.functions.times import day_part, month_part, year_part
 from moderato.operators import counts, ordering
 from moderato.plans.ingest import load_from_tables
+from moderato.plans.text import sanitized_sql
 from moderato.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA
 from moderato.session import scratch_path
 from moderato.sources import csv_files, lake
@@ -106,3 +107,44 @@ def comments_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_comment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored comment, scanned in parallel splits with the source's column names."""
     return _store(spark, tables_dir).select(*COMMENT_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
+
+def _parts_sql(c: str) -> str:
+    utc = f"timezone('UTC', {c})"
+    return (f"strftime({utc}, '%Y') AS year, strftime({utc}, '%m') AS month, "
+            f"strftime({utc}, '%d') AS date")
+
+
+_STORE_SQL = ("SELECT video_id, timezone('UTC', update_at) AS update_at, author_id, text, label "
+              "FROM comment_store")
+WITH_DATE_PARTS_SQL = (f"SELECT video_id, timezone('UTC', update_at) AS update_at, author_id, "
+                       f"{_parts_sql('update_at')} FROM comment_store")
+WRITE_DAILY_PARTITIONS_SQL = (
+    f"SELECT video_id, timezone('UTC', update_at) AS update_at, author_id, text, label, "
+    f"{_parts_sql('update_at')} FROM comment_store")
+EXPORT_LAKE_SQL = (
+    f"SELECT video_id, timezone('UTC', update_at) AS update_at, author_id, "
+    f"{sanitized_sql('text')} AS text, label, {_parts_sql('update_at')} FROM comment_store")
+WITH_ROW_INDEX_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY video_id, update_at, author_id) - 1 AS BIGINT) "
+    f"AS row_index, * FROM ({_STORE_SQL})")
+EXPORT_CSV_SNAPSHOT_SQL = (
+    "SELECT row_index, video_id, update_at, author_id, nullif(text, '') AS text, label "
+    f"FROM ({WITH_ROW_INDEX_SQL})")
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {i} AS position, '{kind}' AS data_type, "
+    f"CAST(count({name}) AS BIGINT) AS non_null, CAST(count(*) AS BIGINT) AS row_count "
+    "FROM comment_store"
+    for i, (name, kind) in enumerate([("video_id", "string"), ("update_at", "timestamp"),
+                                      ("author_id", "string"), ("text", "string"),
+                                      ("label", "int")], start=1))
+_TOP_VIDEO_SQL = ("SELECT video_id FROM comment_store GROUP BY video_id "
+                  "ORDER BY count(*) DESC, video_id LIMIT 1")
+COMMENTS_FOR_VIDEO_SQL = (f"SELECT * FROM ({_STORE_SQL}) "
+                          f"WHERE video_id IN ({_TOP_VIDEO_SQL})")
+COMMENTS_NEWEST_FIRST_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY update_at DESC, author_id) AS BIGINT) AS position, "
+    f"update_at, author_id FROM ({COMMENTS_FOR_VIDEO_SQL})")
+SNAPSHOT_COMMENT_STORE_SQL = _STORE_SQL

@@ -39,3 +39,24 @@ def collect_source_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link pairs of the listing pages, appended to a new source list."""
     return collect_links(read_table(spark, tables_dir, "listing_pages"),
                          scratch_path(spark, "source-list"))
+
+
+# Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
+
+_LINKS_SQL = (
+    "SELECT page_id, list_transform(list_filter(regexp_extract_all(html, "
+    "'<a\\s(?:[^>\"'']|\"[^\"]*\"|''[^'']*'')*>', 0), lambda t: contains(t, 'id=\"video-title\"')), "
+    "lambda t: regexp_extract(t, '\\shref=\"([^\"]*)\"', 1)) AS v, "
+    "regexp_extract_all(html, '\\shref=\"(https://www\\.example\\.com/channel/[^\"]*)\"', 1) AS c "
+    "FROM listing_pages WHERE html IS NOT NULL")
+PAIR_PAGE_LINKS_SQL = (
+    "SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, v[i] AS video_href, c[i] AS channel_href "
+    f"FROM (SELECT *, unnest(range(1, least(len(v), len(c)) + 1)) AS i FROM ({_LINKS_SQL}))")
+FIRST_LINKS_PER_PAGE_SQL = (
+    "SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, v[i] AS href "
+    f"FROM (SELECT *, unnest(range(1, least(len(v), 10) + 1)) AS i FROM ({_LINKS_SQL}))")
+COLLECT_SOURCE_LINKS_SQL = (
+    "SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, c[i] AS user_href, "
+    "CASE WHEN starts_with(v[i], '/') THEN 'https://www.example.com' || v[i] ELSE v[i] END "
+    "AS share_url FROM (SELECT *, unnest(range(1, least(len(v), len(c), 10) + 1)) AS i "
+    f"FROM ({_LINKS_SQL}))")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.operators import cleaning, counts
+from moderato.plans.text import cleaned_sql
 from moderato.plans.training import trained_model
 from moderato.sources.tables import read_table
 
@@ -62,3 +63,34 @@ def score_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moderate_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-video counts of predicted classes over the whole feed read as a table."""
     return count_flags(score_comments(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
+
+def _flag_sql(code: int) -> str:
+    return f"CAST(CASE WHEN label = {code} THEN 1 ELSE 0 END AS INTEGER)"
+
+
+WITH_LABEL_FLAGS_SQL = (
+    f"SELECT *, {_flag_sql(0)} AS clean, {_flag_sql(1)} AS offensive, {_flag_sql(2)} AS hate "
+    "FROM comment_feed")
+
+
+def _counts_sql(source: str) -> str:
+    return (
+        f"SELECT video_id, CAST(sum({_flag_sql(2)}) AS BIGINT) AS hate, "
+        f"CAST(sum({_flag_sql(1)}) AS BIGINT) AS offensive, "
+        f"CAST(sum({_flag_sql(0)}) AS BIGINT) AS clean, "
+        f"CAST(count(video_id) AS BIGINT) AS total FROM ({source}) GROUP BY video_id")
+
+
+LABEL_COUNTS_BY_VIDEO_SQL = _counts_sql("SELECT video_id, label FROM comment_feed")
+
+
+def _clean_and_count_sql() -> str:
+    return _counts_sql(
+        f"SELECT video_id, label FROM (SELECT video_id, label, {cleaned_sql('text')} AS t "
+        "FROM comment_feed) WHERE t <> ''")
+
+
+CLEAN_AND_COUNT_SQL = _clean_and_count_sql()

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from moderato.model import features, metrics, training
 from moderato.operators import cleaning
+from moderato.plans.text import cleaned_sql
 from moderato.session import scratch_path
 from moderato.sources.tables import read_table, table_path
 
@@ -188,3 +189,21 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
         T.StructField("accuracy", T.DoubleType()), T.StructField("macro_f1", T.DoubleType()),
     ])
     return spark.createDataFrame([row], schema)
+
+
+# Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
+
+def _prepared_sql() -> str:
+    return (
+        "SELECT t AS text, label_id, split FROM (SELECT "
+        f"{cleaned_sql('free_text')} AS t, label_id, CASE WHEN split IN ('train', 'dev') "
+        "THEN 'train' ELSE 'test' END AS split FROM labeled_corpus) WHERE t <> ''")
+
+
+PREPARE_CORPUS_SQL = _prepared_sql()
+UNION_SPLITS_SQL = ("SELECT free_text, label_id FROM labeled_corpus "
+                    "WHERE split IN ('train', 'dev')")
+INDEX_LABELS_SQL = (
+    "SELECT label_id, n, CAST(row_number() OVER (ORDER BY n DESC, label_id) - 1 AS INTEGER) "
+    f"AS label_index FROM (SELECT label_id, CAST(count(*) AS BIGINT) AS n FROM ({PREPARE_CORPUS_SQL}) "
+    "WHERE split = 'train' GROUP BY label_id)")

@@ -16,6 +16,10 @@ from moderato.sources.csv_files import CSV_OPTIONS
 
 PARTITION_COLUMNS = ["year", "month", "date"]
 
+# CSV lake files mark null with a NUL character, so an empty text stays empty
+# and a null stays null through the round trip.
+LAKE_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def write_daily_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole lake with files partitioned by year, month and date.
@@ -26,7 +30,7 @@ def write_daily_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> No
     writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
               .partitionBy(*PARTITION_COLUMNS).format(fmt))
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**LAKE_CSV_OPTIONS)
     writer.save(path)
 
 
@@ -34,7 +38,7 @@ def read_lake(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     """Read the whole lake with the partition columns as strings."""
     reader = spark.read.schema(LAKE_SCHEMA).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS, multiLine="true")
+        reader = reader.options(**LAKE_CSV_OPTIONS, multiLine="true")
     return reader.load(path)
 
 
