@@ -47,6 +47,34 @@ def vietnamese_alphabet() -> str:
 
 ALPHABET = vietnamese_alphabet()
 
+
+def _class_ranges(chars: set[str]) -> str:
+    """A regex character-class body listing ``chars`` as code-point ranges."""
+    points = sorted(ord(ch) for ch in chars)
+    parts, start, prev = [], None, None
+    for p in points + [None]:
+        if start is not None and (p is None or p != prev + 1):
+            parts.append(f"\\x{{{start:X}}}" if start == prev
+                         else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
+            start = None
+        if p is not None and start is None:
+            start = p
+        prev = p
+    return "".join(parts)
+
+
+def lowercase_alphabet_class(alphabet: str = ALPHABET) -> str:
+    """Class body for ``alphabet`` that is exact on lower-cased text.
+
+    It adds each letter's single-character upper case, which lower-cased text
+    never contains, so the class collapses into a few code-point ranges; Java
+    tests a character against ranges much faster than against many single
+    letters.
+    """
+    letters = set(alphabet)
+    letters |= {ch.upper() for ch in alphabet if len(ch.upper()) == 1}
+    return _class_ranges(letters)
+
 # White space stripped from both ends of exported text: the Unicode white space
 # characters plus the four separator controls U+001C to U+001F.
 EDGE_WHITESPACE = ("\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
@@ -104,7 +132,7 @@ def cleaned_text(c: Column | str, alphabet: str = ALPHABET) -> Column:
     out = strip_urls(out)
     out = strip_emails(out)
     out = lowercase_text(out)
-    out = keep_alphabet(out, alphabet)
+    out = F.regexp_replace(out, f"[^{lowercase_alphabet_class(alphabet)}]", " ")
     out = collapse_spaces(out)
     return trim_text(out)
 

@@ -21,8 +21,14 @@ def clean_text(df: DataFrame, col: str = "text", alphabet: str = ALPHABET) -> Da
     Mentions, hashtag signs, links and e-mail addresses go, text is
     lower-cased, characters outside the alphabet become spaces and spaces are
     tidied. Apply exactly once: the link rule is not idempotent.
+
+    The cleaned value is wrapped in a one-element array that is filtered and
+    exploded: a plain filter on the cleaned column would be pushed below the
+    projection with the whole regular-expression chain copied into it, so
+    every row would be cleaned twice.
     """
-    return drop_empty_text(df.withColumn(col, cleaned_text(col, alphabet)), col)
+    kept = F.filter(F.array(cleaned_text(col, alphabet)), lambda t: t != F.lit(""))
+    return df.withColumn(col, F.explode(kept))
 
 
 def canonical_columns(df: DataFrame) -> DataFrame:
