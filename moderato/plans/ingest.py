@@ -210,6 +210,12 @@ def ingest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(result.comments_path)
 
 
+def rejected_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows a load rejects, kept apart from the table, with their reason."""
+    result = load_from_tables(spark, tables_dir)
+    return spark.read.parquet(result.rejects_path)
+
+
 def prune_empty_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry after a load, without requested videos that have no comments."""
     result = load_from_tables(spark, tables_dir)
@@ -343,6 +349,22 @@ _ACCEPTED_SQL = (
     "(PARTITION BY video_id, update_at, author_id ORDER BY text, label) AS rn FROM n) "
     "WHERE rn = 1")
 INGEST_COMMENTS_SQL = f"{_STORE_SQL} UNION ALL SELECT * FROM ({_ACCEPTED_SQL})"
+REJECTED_COMMENTS_SQL = (
+    "WITH p AS (" + TO_COMMENT_ROWS_SQL + "), "
+    f"q AS (SELECT DISTINCT p.* FROM p WHERE p.video_id IN (SELECT video_id FROM ({REQUESTED_SQL}))), "
+    "c AS (SELECT video_id, max(timezone('UTC', update_at)) AS latest FROM comment_store "
+    "WHERE video_id IN (SELECT video_id FROM video_registry) GROUP BY video_id), "
+    "k AS (SELECT q.* FROM q LEFT JOIN c ON q.video_id = c.video_id "
+    "WHERE c.latest IS NULL OR q.update_at > c.latest), "
+    "s AS (SELECT DISTINCT video_id, timezone('UTC', update_at) AS update_at, author_id "
+    "FROM comment_store), "
+    "m AS (SELECT k.*, (k.update_at IS NULL OR k.author_id IS NULL) AS nk, "
+    "EXISTS (SELECT 1 FROM s WHERE s.video_id = k.video_id AND s.update_at = k.update_at "
+    "AND s.author_id = k.author_id) AS sk, row_number() OVER (PARTITION BY k.video_id, "
+    "k.update_at, k.author_id ORDER BY k.text, k.label) AS rn FROM k) "
+    "SELECT video_id, update_at, author_id, text, label, 'rejected' AS status, "
+    "CASE WHEN nk THEN 'null_key' WHEN sk THEN 'stored_key' ELSE 'duplicate_key' END AS reason "
+    "FROM m WHERE nk OR sk OR rn > 1")
 PRUNE_EMPTY_VIDEOS_SQL = (
     f"WITH loaded AS ({INGEST_COMMENTS_SQL}), reg AS ({UPSERT_VIDEOS_SQL}) "
     f"SELECT * FROM reg WHERE NOT (video_id IN (SELECT video_id FROM ({REQUESTED_SQL})) "

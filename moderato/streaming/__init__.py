@@ -4,6 +4,7 @@ from moderato.streaming.stream import (
     batch_sizes_stream,
     copy_stream,
     given_label_counts,
+    latest_counts,
     limit_files_per_batch,
     moderate_stream,
     moderated_counts,

@@ -43,6 +43,7 @@ CASES = [
     ("ingest_comments", ingest.ingest_comments, ingest.INGEST_COMMENTS_SQL),
     ("prune_empty_videos", ingest.prune_empty_videos, ingest.PRUNE_EMPTY_VIDEOS_SQL),
     ("ingest_counts", ingest.ingest_counts, ingest.INGEST_COUNTS_SQL),
+    ("rejected_comments", ingest.rejected_comments, ingest.REJECTED_COMMENTS_SQL),
     ("append_comments", ingest.append_comments, ingest.APPEND_COMMENTS_SQL),
     ("with_date_parts", lake.with_date_parts_job, lake.WITH_DATE_PARTS_SQL),
     ("write_daily_partitions", lake.write_daily_partitions, lake.WRITE_DAILY_PARTITIONS_SQL),
