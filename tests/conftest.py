@@ -39,15 +39,20 @@ def sf01(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def duck_views(tables_dir: str):
+    """A DuckDB connection with each input table as a view under its name."""
     import duckdb
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf01):
+    return duck_views(sf01)
+
+
 def norm(v):
     """Comparable form of a value: rounded floats, naive UTC datetimes, tuples."""
     if isinstance(v, float):

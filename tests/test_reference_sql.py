@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from moderato.plans import ingest, lake, links, moderation, text, training
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import duck_views, rows_of, sql_rows
 
 CASES = [
     ("clean_and_count", moderation.clean_and_count, moderation.CLEAN_AND_COUNT_SQL),
@@ -63,9 +63,15 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = f"{data_root}/{request.param}"
+    return path, duck_views(path)
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, sf01, duck, name, job, sql):
-    df = job(spark, sf01)
-    rel = duck.sql(sql)
-    assert df.columns == rel.columns
-    assert rows_of(df) == sql_rows(duck, sql)
+def test_job_equals_reference_sql(spark, tables, name, job, sql):
+    path, con = tables
+    df = job(spark, path)
+    assert df.columns == con.sql(sql).columns
+    assert rows_of(df) == sql_rows(con, sql)
