@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moderato.functions.text import sanitize_text as sanitize_expr
 from moderato.functions.times import day_part, month_part, year_part
 from moderato.operators import counts, ordering
-from moderato.plans.ingest import load_from_tables
+from moderato.plans.ingest import INGEST_COMMENTS_SQL, load_from_tables
 from moderato.plans.text import sanitized_sql
 from moderato.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA
 from moderato.session import scratch_path
@@ -148,3 +148,7 @@ COMMENTS_NEWEST_FIRST_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY update_at DESC, author_id) AS BIGINT) AS position, "
     f"update_at, author_id FROM ({COMMENTS_FOR_VIDEO_SQL})")
 SNAPSHOT_COMMENT_STORE_SQL = _STORE_SQL
+REFRESH_LAKE_SQL = (
+    f"SELECT video_id, update_at, author_id, {sanitized_sql('text')} AS text, label, "
+    "strftime(update_at, '%Y') AS year, strftime(update_at, '%m') AS month, "
+    f"strftime(update_at, '%d') AS date FROM ({INGEST_COMMENTS_SQL})")
