@@ -50,6 +50,12 @@ def label_decoder(labels: list[str], input_col: str = "prediction",
     return IndexToString(inputCol=input_col, outputCol=output_col, labels=labels)
 
 
+def index_labels(df: DataFrame, input_col: str = "label_id",
+                 output_col: str = "label_index") -> DataFrame:
+    """Add class indices by descending code frequency in ``df`` (ties by code)."""
+    return label_indexer(input_col, output_col).fit(df).transform(df)
+
+
 def tokenize(df: DataFrame, input_col: str = "text", output_col: str = "tokens") -> DataFrame:
     return tokenizer(input_col, output_col).transform(df)
 

@@ -115,6 +115,13 @@ def fit_tuned(train: DataFrame, **options) -> TuningResult:
                         bool(best.getFitIntercept()), scores)
 
 
+def tune_classifier(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERCEPTS,
+                    train_ratio: float = TRAIN_RATIO, seed: int = SEED, **options) -> TuningResult:
+    """Score each grid point on one seeded validation split and refit the best."""
+    return fit_tuned(train, reg_params=reg_params, fit_intercepts=fit_intercepts,
+                     train_ratio=train_ratio, seed=seed, **options)
+
+
 def fit_classifier(train: DataFrame, reg_param: float, fit_intercept: bool,
                    **options) -> PipelineModel:
     """Fit the pipeline with one regParam and fitIntercept setting."""

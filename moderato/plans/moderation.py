@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from moderato.model import serving
 from moderato.operators import cleaning, counts
 from moderato.plans.text import cleaned_sql
 from moderato.plans.training import trained_model
@@ -20,17 +20,8 @@ SCORED_COLUMNS = ["video_id", "update_at", "author_id", "text", "label"]
 
 
 def score_comments_with(df: DataFrame, model: PipelineModel) -> DataFrame:
-    """Clean each comment, predict its class code and add the three class flags.
-
-    The incoming placeholder ``label`` is replaced by the predicted class
-    code (0 clean, 1 offensive, 2 hate); rows whose text cleans to nothing are
-    dropped.
-    """
-    cleaned = cleaning.clean_text(df.select("video_id", "update_at", "author_id", "text"))
-    scored = model.transform(cleaned).select(
-        "video_id", "update_at", "author_id", "text",
-        F.col("predicted_label").cast("int").alias("label"))
-    return cleaning.with_label_flags(scored)
+    """Clean, classify and flag comments with ``model`` (see ``model.serving``)."""
+    return serving.score_comments(df, model)
 
 
 def count_flags(flagged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moderato.model import features, metrics, training
+from moderato.model import features, metrics, serving, training
 from moderato.operators import cleaning
 from moderato.plans.text import cleaned_sql
 from moderato.session import scratch_path
@@ -166,21 +166,22 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "reloaded_prediction")
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, tune and save the classifier, and report held-out quality."""
-    trained = trained_model(spark, tables_dir)
-    rows = prepared_corpus(spark, tables_dir)
-    counts = rows.groupBy().agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("split") == "test", 1)).alias("n_test")).first()
-    scored = _test_predictions(spark, tables_dir, trained.model).select(
-        F.col("label_id").cast("int").alias("truth"), F.col("prediction"))
+def evaluate_model(model: PipelineModel, tuning: training.TuningResult, train: DataFrame,
+                   test: DataFrame) -> DataFrame:
+    """One row: training and test row counts, chosen settings, test accuracy and macro F1.
+
+    Predictions are decoded to the original class codes before scoring; the
+    metrics are aggregates over the confusion table, so no row reaches the
+    driver.
+    """
+    spark = test.sparkSession
+    scored = serving.project_predictions(model.transform(test), keep_truth=True).select(
+        F.col("label_id").cast("int").alias("truth"), "prediction")
     confusion = metrics.confusion_counts(scored).persist()
     acc = metrics.accuracy(scored).first()
     macro = metrics.macro_f1(confusion).first()
     confusion.unpersist()
-    row = (int(counts["n_train"]), int(counts["n_test"]), trained.tuning.reg_param,
-           trained.tuning.fit_intercept,
+    row = (int(train.count()), int(acc["n"]), tuning.reg_param, tuning.fit_intercept,
            None if acc["accuracy"] is None else round(float(acc["accuracy"]), 6),
            None if macro["macro_f1"] is None else round(float(macro["macro_f1"]), 6))
     schema = T.StructType([
@@ -191,6 +192,21 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
+def train_and_evaluate_model(train: DataFrame, test: DataFrame, path: str) -> DataFrame:
+    """Fit the tuned classifier on ``train``, save it to ``path`` and report on ``test``."""
+    result = training.fit_tuned(train)
+    training.save_model(result.model, path)
+    return evaluate_model(result.model, result, train, test)
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, tune and save the classifier, and report held-out quality."""
+    trained = trained_model(spark, tables_dir)
+    rows = prepared_corpus(spark, tables_dir)
+    return evaluate_model(trained.model, trained.tuning, _split(rows, "train"),
+                          _split(rows, "test"))
+
+
 # Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
 
 def _prepared_sql() -> str:

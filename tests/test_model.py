@@ -102,3 +102,17 @@ def test_tuning_reports_four_points_and_refits(spark, sf01):
     report = training_plans.train_and_evaluate(spark, sf01).first()
     chosen = next(r for r in tuned if r.chosen)
     assert (report.reg_param, report.fit_intercept) == (chosen.reg_param, chosen.fit_intercept)
+
+
+def test_train_and_evaluate_beats_the_majority_class_on_held_out_rows(spark):
+    corpus = _separable_corpus(spark)
+    train, test = corpus.randomSplit([0.75, 0.25], seed=7)
+    path = scratch_path(spark, "test-model")
+    report = training_plans.train_and_evaluate_model(train, test, path).first()
+    shares = test.groupBy("label_id").count().collect()
+    majority = max(r["count"] for r in shares) / test.count()
+    assert report.n_test == test.count() and report.n_train == train.count()
+    assert report.accuracy > majority
+    reloaded = training.load_model(path)
+    assert sorted(training.predict_labels(reloaded, test, "p", ["text"]).collect()) == sorted(
+        training.predict_labels(training.load_model(path), test, "p", ["text"]).collect())
