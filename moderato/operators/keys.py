@@ -43,15 +43,19 @@ def latest_comment_time(comments: DataFrame) -> DataFrame:
     return comments.groupBy("video_id").agg(F.max("update_at").alias("latest"))
 
 
-def newer_than_stored(incoming: DataFrame, stored: DataFrame, videos: DataFrame) -> DataFrame:
+def newer_than_stored(incoming: DataFrame, stored: DataFrame, videos: DataFrame,
+                      latest: DataFrame | None = None) -> DataFrame:
     """Keep rows strictly later than their registered video's latest stored row.
 
     Rows of videos that are unregistered, or registered without stored
     comments, are all kept. Equal seconds and null times of a cut-off video
-    are dropped.
+    are dropped. ``latest`` may pass an already computed
+    ``latest_comment_time`` of ``stored`` (for at least the incoming videos),
+    so the stored table is not scanned again.
     """
-    cutoff = latest_comment_time(
-        stored.join(videos.select("video_id"), "video_id", "left_semi"))
+    if latest is None:
+        latest = latest_comment_time(stored)
+    cutoff = latest.join(videos.select("video_id"), "video_id", "left_semi")
     return (
         incoming.join(cutoff, "video_id", "left")
         .where(F.col("latest").isNull() | (F.col("update_at") > F.col("latest")))

@@ -62,28 +62,41 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
                   comments_path: str, registry_path: str, rejects_path: str,
                   run_at: dt.datetime | None = None, work_path: str | None = None
                   ) -> IngestResult:
-    """Run one incremental load against Parquet tables at the given paths."""
+    """Run one incremental load against Parquet tables at the given paths.
+
+    The stored table is scanned once for the latest comment time of each
+    requested video; that small table drives both the cutoff and the pruning
+    of the registry. Rows of a cut-off video are later than all its stored
+    rows, so stored keys are only read for requested videos that have stored
+    comments but no registry row, and not at all when there are none.
+    """
     work_path = work_path or scratch_path(spark, "ingest")
     stored = spark.read.parquet(comments_path)
     videos = spark.read.parquet(registry_path)
 
-    requested = keys.requested_ids(source_list)
+    requested_path, latest_path = f"{work_path}/requested", f"{work_path}/latest"
+    keys.requested_ids(source_list).write.mode("overwrite").parquet(requested_path)
+    requested = spark.read.parquet(requested_path)
+    keys.latest_comment_time(stored.join(requested, "video_id", "left_semi")).write.mode(
+        "overwrite").parquet(latest_path)
+    latest = spark.read.parquet(latest_path)
+
     incoming = incoming_comments(pages, requested)
-    cut = keys.newer_than_stored(incoming, stored, videos)
-    checked = keys.enforce_primary_key(cut, stored)
+    cut = keys.newer_than_stored(incoming, stored, videos, latest)
+    exposed = latest.select("video_id").join(videos.select("video_id"), "video_id", "left_anti")
+    exposed_stored = (stored.limit(0) if exposed.isEmpty()
+                      else stored.join(exposed, "video_id", "left_semi"))
     checked_path = f"{work_path}/checked"
-    requested_path = f"{work_path}/requested"
-    checked.write.mode("overwrite").parquet(checked_path)
-    requested.write.mode("overwrite").parquet(requested_path)
+    keys.enforce_primary_key(cut, exposed_stored).write.mode("overwrite").parquet(checked_path)
 
     checked = spark.read.parquet(checked_path)
-    requested = spark.read.parquet(requested_path)
     keys.rejected_rows(checked).write.mode("append").parquet(rejects_path)
-    append_rows(keys.accepted_rows(checked), comments_path)
+    accepted = keys.accepted_rows(checked)
+    append_rows(accepted, comments_path)
 
-    loaded = spark.read.parquet(comments_path)
+    with_comments = latest.select("video_id").unionByName(accepted.select("video_id"))
     registry = keys.prune_empty_videos(
-        keys.upsert_videos(videos, requested, run_at), loaded, requested)
+        keys.upsert_videos(videos, requested, run_at), with_comments, requested)
     staged_registry = f"{work_path}/registry"
     registry.write.mode("overwrite").parquet(staged_registry)
     write_snapshot(spark.read.parquet(staged_registry), registry_path)

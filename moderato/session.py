@@ -14,7 +14,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC times, adaptive execution with skew handling.
+# Settings every job assumes: UTC times, adaptive execution with skew handling, and
+# streaming state in RocksDB (off-heap, changelog checkpoints) so per-video running
+# counts scale past what fits in executor heaps. The state store provider of a
+# streaming checkpoint cannot change later, so new checkpoints get it.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
