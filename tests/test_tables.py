@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from moderato.operators import chains, counts, links, ordering
 from moderato.plans.lake import export_lake, lake_rows
-from moderato.schemas import COMMENT_SCHEMA
-from moderato.session import scratch_path
-from moderato.sources import csv_files, lake
+from moderato.schemas import COMMENT_SCHEMA, SOURCE_LIST_SCHEMA
+from moderato.session import local_path, scratch_path
+from moderato.sources import comment_table, csv_files, lake, source_list
 
 
 def _comments(spark):
@@ -103,3 +104,28 @@ def test_page_chains_follow_tokens_and_report_gaps(spark):
               for r in chains.page_chain_status(ordered).collect()}
     assert status == {"v1": (4, 4, True, None), "v2": (2, 1, False, "u1"),
                       "v3": (1, 0, False, None), "v4": (3, 3, False, "x1")}
+
+
+def test_catalog_tables_accept_appends_and_replace(spark):
+    location = scratch_path(spark, "test-db")
+    comment_table.create_tables(spark, "moderation_test", replace=True, location=location)
+    comment_table.append_comments(_comments(spark), "moderation_test.comments")
+    comment_table.append_comments(_comments(spark).limit(0), "moderation_test.comments")
+    assert comment_table.read_comments(spark, "moderation_test.comments").count() == 4
+    comment_table.create_tables(spark, "moderation_test", replace=True, location=location)
+    assert comment_table.read_comments(spark, "moderation_test.comments").count() == 0
+    assert spark.table("moderation_test.videos").columns == ["video_id", "last_update"]
+
+
+def test_source_list_round_trip_keeps_non_ascii_and_nulls(spark):
+    path = scratch_path(spark, "test-sources")
+    rows = [("https://www.example.com/@gổng", "https://short.example.com/ID"), (None, None),
+            ("https://www.example.com/channel/UC1", None)]
+    df = spark.createDataFrame(rows, SOURCE_LIST_SCHEMA)
+    source_list.append_source_list(df, path)
+    source_list.append_source_list(df, path)
+    back = sorted(source_list.read_source_list(spark, path).collect(), key=repr)
+    assert back == sorted([tuple(r) for r in rows] * 2, key=repr)
+    text_lines = "".join(open(f, encoding="utf-8").read()
+                         for f in glob.glob(local_path(path) + "/*.json"))
+    assert "gổng" in text_lines and '"share_url":null' in text_lines
