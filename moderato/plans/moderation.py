@@ -16,9 +16,6 @@ from moderato.plans.text import cleaned_sql
 from moderato.plans.training import trained_model
 from moderato.sources.tables import read_table
 
-SCORED_COLUMNS = ["video_id", "update_at", "author_id", "text", "label"]
-
-
 def score_comments_with(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Clean, classify and flag comments with ``model`` (see ``model.serving``)."""
     return serving.score_comments(df, model)
