@@ -14,7 +14,7 @@ from moderato.model import serving
 from moderato.operators import cleaning, counts
 from moderato.plans.text import cleaned_sql
 from moderato.plans.training import trained_model
-from moderato.sources.tables import read_table
+from moderato.sources.tables import read_table, spread_rows
 
 def score_comments_with(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Clean, classify and flag comments with ``model`` (see ``model.serving``)."""
@@ -38,14 +38,14 @@ def label_counts_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_and_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving path without a model: clean, flag the given label, count per video."""
-    feed = cleaning.clean_text(read_table(spark, tables_dir, "comment_feed"))
+    feed = cleaning.clean_text(spread_rows(read_table(spark, tables_dir, "comment_feed")))
     return count_flags(cleaning.with_label_flags(feed))
 
 
 def score_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows cleaned, classified by the trained model and flagged."""
     model = trained_model(spark, tables_dir).model
-    return score_comments_with(read_table(spark, tables_dir, "comment_feed"), model)
+    return score_comments_with(spread_rows(read_table(spark, tables_dir, "comment_feed")), model)
 
 
 def moderate_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

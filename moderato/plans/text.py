@@ -9,7 +9,7 @@ from moderato.functions import text as fn
 from moderato.model import features
 from moderato.operators import cleaning
 from moderato.schemas import COMMENT_KEY
-from moderato.sources.tables import read_table
+from moderato.sources.tables import read_table, spread_rows
 
 
 def _distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def drop_empty_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows with cleaned text; rows left empty are dropped."""
-    return cleaning.clean_text(read_table(spark, tables_dir, "comment_feed"))
+    return cleaning.clean_text(spread_rows(read_table(spark, tables_dir, "comment_feed")))
 
 
 def sanitize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def canonical_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored comments whose text survives cleaning, with their word tokens."""
-    store = cleaning.clean_text(read_table(spark, tables_dir, "comment_store"))
+    store = cleaning.clean_text(spread_rows(read_table(spark, tables_dir, "comment_store")))
     return features.tokenize(store, "text", "tokens").select(*COMMENT_KEY, "tokens")
 
 
