@@ -116,3 +116,15 @@ def test_train_and_evaluate_beats_the_majority_class_on_held_out_rows(spark):
     reloaded = training.load_model(path)
     assert sorted(training.predict_labels(reloaded, test, "p", ["text"]).collect()) == sorted(
         training.predict_labels(training.load_model(path), test, "p", ["text"]).collect())
+
+
+def test_unseen_class_code_is_an_error(spark):
+    train = spark.createDataFrame([("a", "0"), ("b", "1")], "text string, label_id string")
+    model = features.label_indexer().fit(train)
+    unseen = spark.createDataFrame([("c", "7")], "text string, label_id string")
+    try:
+        model.transform(unseen).collect()
+    except Exception as error:
+        assert "7" in str(error) or "Unseen" in str(error) or "unseen" in str(error)
+    else:
+        raise AssertionError("indexing an unseen class code should fail")
