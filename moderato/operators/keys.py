@@ -71,10 +71,11 @@ def enforce_primary_key(incoming: DataFrame, stored: DataFrame,
     Rejection reasons, in order: ``null_key`` (a key column is null),
     ``stored_key`` (the key is already in ``stored``), ``duplicate_key``
     (another incoming row with the key has a smaller text, then label).
-    Stored keys are matched with semi and anti joins, which never multiply
-    rows, so the stored table needs no de-duplication shuffle; it is first
-    narrowed to the videos of the batch. The per-key window is partitioned by
-    the whole key, so even a busy video is spread over many tasks.
+    Stored keys, narrowed to the videos of the batch, are de-duplicated and
+    left-joined on the full key: the de-duplication and the join share one
+    hash partitioning, and the incoming rows are read once. The per-key window
+    runs on that same partitioning, so even a busy video is spread over many
+    tasks.
     """
     key = key or COMMENT_KEY
     cols = incoming.columns
@@ -82,26 +83,21 @@ def enforce_primary_key(incoming: DataFrame, stored: DataFrame,
     for k in key:
         has_null_key = has_null_key | F.col(k).isNull()
     batch_videos = incoming.select("video_id").where(F.col("video_id").isNotNull()).distinct()
-    stored_keys = stored.select(*key).join(batch_videos, "video_id", "left_semi")
-
-    def with_reason(df: DataFrame, reason) -> DataFrame:
-        return df.select(
-            *cols,
-            F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias(
-                "status"),
-            reason.cast("string").alias("reason"))
-
-    null_keys = incoming.where(has_null_key)
-    valid = incoming.where(~has_null_key)
-    collisions = valid.join(stored_keys, key, "left_semi")
-    fresh = valid.join(stored_keys, key, "left_anti")
+    stored_keys = (stored.select(*key).join(batch_videos, "video_id", "left_semi")
+                   .groupBy(*key).agg(F.lit(True).alias("__stored")))
+    marked = incoming.withColumn("__null_key", has_null_key).join(stored_keys, key, "left")
     rank = F.row_number().over(
         Window.partitionBy(*key).orderBy(F.col("text").asc_nulls_last(),
                                          F.col("label").asc_nulls_last()))
-    return (
-        with_reason(null_keys, F.lit("null_key"))
-        .unionByName(with_reason(collisions, F.lit("stored_key")))
-        .unionByName(with_reason(fresh, F.when(rank > 1, F.lit("duplicate_key"))))
+    reason = (
+        F.when(F.col("__null_key"), F.lit("null_key"))
+        .when(F.col("__stored").isNotNull(), F.lit("stored_key"))
+        .when(rank > 1, F.lit("duplicate_key"))
+    )
+    return marked.select(
+        *cols,
+        F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        reason.alias("reason"),
     )
 
 
