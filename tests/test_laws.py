@@ -124,3 +124,16 @@ def test_tuning_split_share_on_the_corpus(spark, sf01):
     validate = sides.where("side = 'validate'").count()
     assert abs(validate / n - 0.2) <= max(0.01, 4 * math.sqrt(0.16 / n))
     assert sides.where("side = 'validate'").count() == validate
+
+
+def test_long_chains_and_cycles_match_the_walk(spark):
+    from moderato.operators import chains
+    rows = [("long", None, "t1")] + [("long", f"t{i}", f"t{i + 1}") for i in range(1, 300)]
+    rows += [("long", "t300", None), ("long", "t17", "t18"), ("long", "stray", "t5")]
+    rows += [("loop", None, "a"), ("loop", "a", "b"), ("loop", "b", "c"), ("loop", "c", "a")]
+    pages = spark.createDataFrame(rows, "video_id string, page_token string, nextPageToken string")
+    _, expected = _brute_force_chains(rows)
+    got = {(r.video_id, r.page_token): r.position
+           for r in chains.order_page_chains(pages.repartition(4)).collect()}
+    assert got == expected
+    assert got[("long", "t300")] == 300 and got[("long", "stray")] is None
