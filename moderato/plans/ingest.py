@@ -28,6 +28,7 @@ from moderato.functions import times
 from moderato.functions.urls import video_id_from_url as video_id_expr
 from moderato.operators import chains, keys, threads
 from moderato.operators.counts import ingest_counts as count_ingest
+from moderato.schemas import SOURCE_LIST_SCHEMA
 from moderato.session import scratch_path
 from moderato.sources.comment_table import append_comments as append_rows
 from moderato.sources.comment_table import write_snapshot
@@ -115,7 +116,7 @@ def load_from_tables(spark: SparkSession, tables_dir: str,
     read_table(spark, tables_dir, "comment_store").write.parquet(comments_path)
     read_table(spark, tables_dir, "video_registry").write.parquet(registry_path)
     pages = read_pages(spark, table_path(tables_dir, "comment_pages"), fmt="parquet")
-    return load_comments(spark, read_table(spark, tables_dir, "share_links"), pages,
+    return load_comments(spark, _share_links(spark, tables_dir), pages,
                          comments_path, registry_path, f"{work}/rejects", run_at,
                          f"{work}/staging")
 
@@ -123,8 +124,13 @@ def load_from_tables(spark: SparkSession, tables_dir: str,
 # Jobs over an input folder ------------------------------------------------------------
 
 
+def _share_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source links with their two columns declared, not taken from the file."""
+    return spark.read.schema(SOURCE_LIST_SCHEMA).parquet(table_path(tables_dir, "share_links"))
+
+
 def _requested(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keys.requested_ids(read_table(spark, tables_dir, "share_links"))
+    return keys.requested_ids(_share_links(spark, tables_dir))
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +143,7 @@ def _comment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def video_id_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct shared link with the video id it names."""
-    links = read_table(spark, tables_dir, "share_links").select("share_url").where(
+    links = _share_links(spark, tables_dir).select("share_url").where(
         F.col("share_url").isNotNull()).distinct()
     return links.select("share_url", video_id_expr("share_url").alias("video_id"))
 
@@ -206,15 +212,29 @@ def newer_than_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enforce_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct extracted rows marked accepted or rejected with a reason."""
-    return keys.enforce_primary_key(distinct_comments(spark, tables_dir),
-                                    read_table(spark, tables_dir, "comment_store"))
+    """Distinct extracted rows marked accepted or rejected with a reason.
+
+    The marked rows are written once; the rejected ones are also kept in their
+    own folder, apart from any comment table.
+    """
+    work = scratch_path(spark, "key-check")
+    keys.enforce_primary_key(distinct_comments(spark, tables_dir),
+                             read_table(spark, tables_dir, "comment_store")
+                             ).write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    keys.rejected_rows(checked).write.parquet(f"{work}/rejects")
+    return checked
 
 
 def upsert_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registry after registering and refreshing the requested videos."""
-    return keys.upsert_videos(read_table(spark, tables_dir, "video_registry"),
-                              _requested(spark, tables_dir), RUN_AT)
+    """The registry after registering and refreshing the requested videos.
+
+    The result is written as a new registry snapshot and read back.
+    """
+    path = scratch_path(spark, "registry")
+    write_snapshot(keys.upsert_videos(read_table(spark, tables_dir, "video_registry"),
+                                      _requested(spark, tables_dir), RUN_AT), path)
+    return spark.read.parquet(path)
 
 
 def ingest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
