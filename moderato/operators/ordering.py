@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderato.session import checkpoint_root
+from moderato.session import scratch_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -21,14 +21,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_index",
     """Add ``name``: the zero-based (or ``start``-based) position in ``order``.
 
     ``order`` must be a total order (a key) for the numbering to be
-    repeatable. The sorted frame is checkpointed to the session's checkpoint
-    folder so both passes (partition counts and rows) read the same data,
-    even when executors are lost in between.
+    repeatable. The sorted rows are written once as a Parquet table under the
+    session's checkpoint folder, so both passes (partition counts and rows)
+    read the same data even when executors are lost in between, and the
+    counting pass reads only the row-id column.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     cols = df.columns
-    sorted_df = df.sort(*order).withColumn("__mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    staged = scratch_path(spark, "numbered")
+    df.sort(*order).withColumn("__mid", F.monotonically_increasing_id()).write.parquet(staged)
+    sorted_df = spark.read.parquet(staged)
     with_part = sorted_df.withColumns({
         "__part": F.shiftright(F.col("__mid"), _ROW_BITS),
         "__local": F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
