@@ -28,7 +28,7 @@ from moderato.functions import times
 from moderato.functions.urls import video_id_from_url as video_id_expr
 from moderato.operators import chains, keys, threads
 from moderato.operators.counts import ingest_counts as count_ingest
-from moderato.schemas import SOURCE_LIST_SCHEMA
+from moderato.schemas import COMMENT_KEY, SOURCE_LIST_SCHEMA
 from moderato.session import scratch_path
 from moderato.sources.comment_table import append_comments as append_rows
 from moderato.sources.comment_table import write_snapshot
@@ -104,6 +104,26 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     return IngestResult(comments_path, registry_path, rejects_path, checked_path)
 
 
+def reappend_accepted(spark: SparkSession, checked_path: str, comments_path: str,
+                      work_path: str | None = None) -> int:
+    """Append the accepted rows of a load that did not all reach the table.
+
+    If a load stops during its append, part of the accepted rows may already
+    be stored and would advance the cutoff past the rest. Rerunning from the
+    written checked rows, through the key check alone, appends exactly the
+    accepted rows whose key is not stored yet. Returns how many were added.
+    """
+    work_path = work_path or scratch_path(spark, "reappend")
+    accepted = keys.accepted_rows(spark.read.parquet(checked_path))
+    stored_keys = spark.read.parquet(comments_path).select(*COMMENT_KEY)
+    accepted.join(stored_keys, COMMENT_KEY, "left_anti").write.parquet(work_path)
+    missing = spark.read.parquet(work_path)
+    added = missing.count()
+    if added:
+        append_rows(missing, comments_path)
+    return added
+
+
 def load_from_tables(spark: SparkSession, tables_dir: str,
                      run_at: dt.datetime = RUN_AT) -> IngestResult:
     """Copy the stored tables of ``tables_dir`` to new working tables and load into them.

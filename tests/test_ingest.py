@@ -110,3 +110,19 @@ def test_load_is_incremental_and_a_rerun_adds_nothing(spark):
     assert spark.read.parquet(comments).count() == 4
     rejected = spark.read.parquet(rejects).where(F.col("reason") == "duplicate_key").count()
     assert rejected == 1
+
+
+def test_interrupted_append_is_repaired_from_the_checked_rows(spark, sf01):
+    from moderato.plans.ingest import load_from_tables, reappend_accepted
+    result = load_from_tables(spark, sf01)
+    loaded = spark.read.parquet(result.comments_path)
+    accepted = keys.accepted_rows(spark.read.parquet(result.checked_path))
+    # A table that received only half of the accepted rows before the load stopped.
+    partial = scratch_path(spark, "test-partial")
+    stored = spark.read.parquet(f"{sf01}/comment_store.parquet")
+    half = accepted.where(F.hash("author_id") % 2 == 0)
+    stored.unionByName(half).write.parquet(partial)
+    added = reappend_accepted(spark, result.checked_path, partial)
+    assert added == accepted.count() - half.count()
+    assert sorted(spark.read.parquet(partial).collect()) == sorted(loaded.collect())
+    assert reappend_accepted(spark, result.checked_path, partial) == 0
