@@ -2,6 +2,7 @@
 
 from moderato.streaming.stream import (
     batch_sizes_stream,
+    cleaned_label_counts,
     copy_stream,
     given_label_counts,
     latest_counts,
