@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moderato.functions.text import sanitize_text as sanitize_expr
 from moderato.functions.times import day_part, month_part, year_part
@@ -72,6 +73,25 @@ def refresh_lake(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> Data
     return lake.read_lake(spark, path, fmt)
 
 
+def daily_counts(lake_df: DataFrame) -> DataFrame:
+    """Per dated partition of the lake: its comments and distinct videos.
+
+    Row counts are partial per task before the shuffle on the day; distinct
+    videos use Spark's two-level distinct aggregation (first per day and
+    video), so a busy day is spread over many tasks.
+    """
+    return lake_df.groupBy("year", "month", "date").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.countDistinct("video_id").alias("videos"))
+
+
+def lake_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments and distinct videos per day of the lake exported from the comment table."""
+    path = scratch_path(spark, "lake")
+    export_lake(_store(spark, tables_dir), path)
+    return daily_counts(lake.read_dated_partitions(spark, path))
+
+
 def with_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored comments numbered from zero in primary-key order."""
     return ordering.with_row_index(_store(spark, tables_dir))
@@ -152,3 +172,7 @@ REFRESH_LAKE_SQL = (
     f"SELECT video_id, update_at, author_id, {sanitized_sql('text')} AS text, label, "
     "strftime(update_at, '%Y') AS year, strftime(update_at, '%m') AS month, "
     f"strftime(update_at, '%d') AS date FROM ({INGEST_COMMENTS_SQL})")
+LAKE_DAILY_COUNTS_SQL = (
+    f"SELECT year, month, date, CAST(count(*) AS BIGINT) AS comments, "
+    f"CAST(count(DISTINCT video_id) AS BIGINT) AS videos FROM ({EXPORT_LAKE_SQL}) "
+    "WHERE year IS NOT NULL GROUP BY year, month, date")

@@ -49,6 +49,7 @@ CASES = [
     ("write_daily_partitions", lake.write_daily_partitions, lake.WRITE_DAILY_PARTITIONS_SQL),
     ("export_lake", lake.export_lake_job, lake.EXPORT_LAKE_SQL),
     ("refresh_lake", lake.refresh_lake, lake.REFRESH_LAKE_SQL),
+    ("lake_daily_counts", lake.lake_daily_counts, lake.LAKE_DAILY_COUNTS_SQL),
     ("with_row_index", lake.with_row_index, lake.WITH_ROW_INDEX_SQL),
     ("export_csv_snapshot", lake.export_csv_snapshot, lake.EXPORT_CSV_SNAPSHOT_SQL),
     ("profile_columns", lake.profile_columns, lake.PROFILE_COLUMNS_SQL),
