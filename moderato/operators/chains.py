@@ -67,12 +67,15 @@ def order_page_chains(pages: DataFrame) -> DataFrame:
             F.col("j_video").alias("video_id"), F.col("dst").alias("page_token"),
             (F.col("k_pos") + F.lit(step)).alias("position"))
         seen = _renamed(known, video_id="video_id", page_token="page_token")
-        fresh = reached.join(seen, ["video_id", "page_token"], "left_anti").checkpoint(eager=True)
+        # One join away from two checkpointed frames: cached, not checkpointed.
+        fresh = reached.join(seen, ["video_id", "page_token"], "left_anti").persist()
         if fresh.isEmpty():
+            fresh.unpersist()
             break
         known = _renamed(known, video_id="video_id", page_token="page_token",
                          position="position").unionByName(fresh).groupBy(
             "video_id", "page_token").agg(F.min("position").alias("position")).checkpoint(eager=True)
+        fresh.unpersist()
         a = _renamed(jump, a_video="j_video", src="src", mid="dst")
         b = _renamed(jump, b_video="j_video", mid2="src", dst="dst")
         jump = a.join(b, (F.col("a_video") == F.col("b_video")) & (F.col("mid") == F.col("mid2"))
