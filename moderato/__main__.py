@@ -3,7 +3,7 @@
     python -m moderato JOB TABLES_DIR OUTPUT [--format parquet]
     spark-submit moderato/__main__.py moderation.moderate_feed_batch /data/tables /data/out
 
-JOB is ``<module>.<function>`` under ``moderato.plans`` (for example
+OUTPUT must not exist yet. JOB is ``<module>.<function>`` under ``moderato.plans`` (for example
 ``ingest.ingest_comments`` or ``training.train_and_evaluate``); ``--list`` prints them.
 """
 
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     module_name, function_name = args.job.split(".")
     job = getattr(importlib.import_module(f"moderato.plans.{module_name}"), function_name)
     spark = build_session(f"moderato {args.job}")
-    writer = job(spark, args.tables_dir).write.mode("overwrite").format(args.format)
+    writer = job(spark, args.tables_dir).write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.save(args.output)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato.model import features
+from moderato.session import created_here
 
 REG_PARAMS = (0.1, 0.01)
 FIT_INTERCEPTS = (False, True)
@@ -141,8 +142,15 @@ def predict_labels(model: PipelineModel, df: DataFrame, output_col: str = "predi
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the fitted pipeline, replacing an earlier copy."""
-    model.write().overwrite().save(path)
+    """Persist the fitted pipeline.
+
+    An earlier copy in a folder made by this run is replaced; an existing
+    folder from elsewhere is never removed (the save fails instead).
+    """
+    writer = model.write()
+    if created_here(path):
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -29,7 +29,7 @@ from moderato.functions.urls import video_id_from_url as video_id_expr
 from moderato.operators import chains, keys, threads
 from moderato.operators.counts import ingest_counts as count_ingest
 from moderato.schemas import COMMENT_KEY, SOURCE_LIST_SCHEMA
-from moderato.session import scratch_path
+from moderato.session import save_mode, scratch_path
 from moderato.sources.comment_table import append_comments as append_rows
 from moderato.sources.comment_table import write_snapshot
 from moderato.sources.pages import read_comment_pages as read_pages
@@ -61,10 +61,16 @@ def incoming_comments(pages: DataFrame, requested: DataFrame) -> DataFrame:
 
 def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
                   comments_path: str, registry_path: str, rejects_path: str,
-                  run_at: dt.datetime | None = None, work_path: str | None = None
-                  ) -> IngestResult:
+                  run_at: dt.datetime | None = None, work_path: str | None = None,
+                  new_registry_path: str | None = None) -> IngestResult:
     """Run one incremental load against Parquet tables at the given paths.
 
+    Accepted rows are appended to ``comments_path`` and rejected rows to
+    ``rejects_path``; nothing stored is removed. The updated registry is
+    written as a new snapshot (``new_registry_path``, by default a new folder
+    under the checkpoint folder) whose path the result returns; the snapshot
+    at ``registry_path`` is left as it was.
+
     The stored table is scanned once for the latest comment time of each
     requested video; that small table drives both the cutoff and the pruning
     of the registry. Rows of a cut-off video are later than all its stored
@@ -72,14 +78,15 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     comments but no registry row, and not at all when there are none.
     """
     work_path = work_path or scratch_path(spark, "ingest")
+    new_registry_path = new_registry_path or scratch_path(spark, "registry")
     stored = spark.read.parquet(comments_path)
     videos = spark.read.parquet(registry_path)
 
     requested_path, latest_path = f"{work_path}/requested", f"{work_path}/latest"
-    keys.requested_ids(source_list).write.mode("overwrite").parquet(requested_path)
+    keys.requested_ids(source_list).write.mode(save_mode(requested_path)).parquet(requested_path)
     requested = spark.read.parquet(requested_path)
     keys.latest_comment_time(stored.join(requested, "video_id", "left_semi")).write.mode(
-        "overwrite").parquet(latest_path)
+        save_mode(latest_path)).parquet(latest_path)
     latest = spark.read.parquet(latest_path)
 
     incoming = incoming_comments(pages, requested)
@@ -88,7 +95,8 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     exposed_stored = (stored.limit(0) if exposed.isEmpty()
                       else stored.join(exposed, "video_id", "left_semi"))
     checked_path = f"{work_path}/checked"
-    keys.enforce_primary_key(cut, exposed_stored).write.mode("overwrite").parquet(checked_path)
+    keys.enforce_primary_key(cut, exposed_stored).write.mode(save_mode(checked_path)).parquet(
+        checked_path)
 
     checked = spark.read.parquet(checked_path)
     keys.rejected_rows(checked).write.mode("append").parquet(rejects_path)
@@ -98,10 +106,8 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     with_comments = latest.select("video_id").unionByName(accepted.select("video_id"))
     registry = keys.prune_empty_videos(
         keys.upsert_videos(videos, requested, run_at), with_comments, requested)
-    staged_registry = f"{work_path}/registry"
-    registry.write.mode("overwrite").parquet(staged_registry)
-    write_snapshot(spark.read.parquet(staged_registry), registry_path)
-    return IngestResult(comments_path, registry_path, rejects_path, checked_path)
+    write_snapshot(registry, new_registry_path)
+    return IngestResult(comments_path, new_registry_path, rejects_path, checked_path)
 
 
 def reappend_accepted(spark: SparkSession, checked_path: str, comments_path: str,
@@ -116,7 +122,8 @@ def reappend_accepted(spark: SparkSession, checked_path: str, comments_path: str
     work_path = work_path or scratch_path(spark, "reappend")
     accepted = keys.accepted_rows(spark.read.parquet(checked_path))
     stored_keys = spark.read.parquet(comments_path).select(*COMMENT_KEY)
-    accepted.join(stored_keys, COMMENT_KEY, "left_anti").write.parquet(work_path)
+    accepted.join(stored_keys, COMMENT_KEY, "left_anti").write.mode(save_mode(work_path)).parquet(
+        work_path)
     missing = spark.read.parquet(work_path)
     added = missing.count()
     if added:

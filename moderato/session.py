@@ -63,14 +63,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+# Folders this process created through scratch_path; only these may be replaced.
+_CREATED: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared checkpoint folder.
 
     Each call returns a distinct path, so concurrent or repeated runs never
-    overwrite each other's intermediate data.
+    overwrite each other's intermediate data. The library may later replace
+    what it writes there, and nothing else.
     """
     root = checkpoint_root(spark)
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _CREATED.add(path.rstrip("/"))
+    return path
+
+
+def created_here(path: str) -> bool:
+    """True if ``path`` lies in a folder this process made with ``scratch_path``."""
+    path = path.rstrip("/")
+    return any(path == p or path.startswith(p + "/") for p in _CREATED)
+
+
+def save_mode(path: str) -> str:
+    """Write mode for ``path``: replace only folders made in this run, else never.
+
+    A path given by a caller, a setting or the data is never removed: writing
+    to an existing one fails instead.
+    """
+    return "overwrite" if created_here(path) else "errorifexists"
 
 
 def local_path(path: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moderato.schemas import STREAM_SCHEMA
+from moderato.session import save_mode
 
 # Options shared by CSV readers and writers for a lossless round trip.
 CSV_OPTIONS = {
@@ -46,9 +47,12 @@ def read_comment_csv(spark: SparkSession, path: str, schema: T.StructType = STRE
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **overrides: str) -> None:
-    """Write headered UTF-8 CSV that ``read_comment_csv`` reads back intact."""
-    df.write.mode(mode).options(**{**CSV_OPTIONS, **overrides}).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str | None = None, **overrides: str) -> None:
+    """Write headered UTF-8 CSV that ``read_comment_csv`` reads back intact.
+
+    By default an existing folder is replaced only if this run created it.
+    """
+    df.write.mode(mode or save_mode(path)).options(**{**CSV_OPTIONS, **overrides}).csv(path)
 
 
 def export_csv_snapshot(df: DataFrame, path: str, index: bool = False) -> None:

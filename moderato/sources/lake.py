@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.schemas import LAKE_SCHEMA
+from moderato.session import save_mode
 from moderato.sources.csv_files import CSV_OPTIONS
 
 PARTITION_COLUMNS = ["year", "month", "date"]
@@ -22,12 +23,15 @@ LAKE_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_daily_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole lake with files partitioned by year, month and date.
+    """Write the whole lake, partitioned by year, month and date, to ``path``.
 
-    Rows are rebalanced by day before the write so each day is written by few
-    tasks (few files) while adaptive execution still splits a very large day.
+    A lake folder this run created is replaced as a whole; any other existing
+    folder is left alone and the write fails, so each export goes to a new
+    folder that readers then switch to. Rows are rebalanced by day before the
+    write so each day is written by few tasks (few files) while adaptive
+    execution still splits a very large day.
     """
-    writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
+    writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode(save_mode(path))
               .partitionBy(*PARTITION_COLUMNS).format(fmt))
     if fmt == "csv":
         writer = writer.options(**LAKE_CSV_OPTIONS)

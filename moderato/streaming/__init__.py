@@ -5,11 +5,11 @@ from moderato.streaming.stream import (
     cleaned_label_counts,
     copy_stream,
     given_label_counts,
-    latest_counts,
     limit_files_per_batch,
     moderate_stream,
     moderated_counts,
     read_comment_stream,
+    read_counts,
     read_dated_lake_stream,
     run_until_caught_up,
     running_label_counts,

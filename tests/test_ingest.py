@@ -99,7 +99,9 @@ def test_load_is_incremental_and_a_rerun_adds_nothing(spark):
         _page("empty", None, None, []),
     ], COMMENT_PAGE_SCHEMA)
     run_at = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
-    load_comments(spark, sources, pages, comments, registry, rejects, run_at)
+    first_load = load_comments(spark, sources, pages, comments, registry, rejects, run_at)
+    assert spark.read.parquet(registry).count() == 3  # the earlier snapshot is kept
+    registry = first_load.registry_path
     first = sorted((r.video_id, r.author_id, r.text) for r in spark.read.parquet(comments).collect())
     assert first == [("known", "UCa", "old"), ("known", "UCc", "newer"), ("new", "UCd", "dup"),
                      ("new", "UCe", "a")]

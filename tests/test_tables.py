@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
+from pyspark.ml import PipelineModel
+
 from pyspark.sql import functions as F
 
+from moderato.model.training import save_model
 from moderato.operators import chains, counts, links, ordering
 from moderato.plans.lake import export_lake, lake_rows
 from moderato.schemas import COMMENT_SCHEMA, SOURCE_LIST_SCHEMA
@@ -129,3 +133,16 @@ def test_source_list_round_trip_keeps_non_ascii_and_nulls(spark):
     text_lines = "".join(open(f, encoding="utf-8").read()
                          for f in glob.glob(local_path(path) + "/*.json"))
     assert "gổng" in text_lines and '"share_url":null' in text_lines
+
+
+def test_existing_folders_of_callers_are_never_replaced(spark, tmp_path):
+    target = tmp_path / "existing"
+    target.mkdir()
+    (target / "keep.txt").write_text("made up for the test")
+    with pytest.raises(Exception):
+        lake.write_daily_partitions(lake_rows(_comments(spark)), str(target))
+    with pytest.raises(Exception):
+        comment_table.write_snapshot(_comments(spark), str(target))
+    with pytest.raises(Exception):
+        save_model(PipelineModel(stages=[]), str(target))
+    assert (target / "keep.txt").read_text() == "made up for the test"
