@@ -1,6 +1,8 @@
-"""Composed jobs over a folder of input tables.
+"""Composed jobs, one module per area (ingest, lake, links, moderation, text, training).
 
-Every public function here takes ``(spark, tables_dir)``, reads the tables it
-needs from ``tables_dir`` (``<dir>/<name>.parquet``) and returns a DataFrame,
-so each job can be run, scheduled or tested the same way.
+Each module has the composed DataFrame jobs of its area (for example
+``ingest.load_comments``, ``lake.export_lake``, ``training.train_and_evaluate_model``)
+and jobs that take ``(spark, tables_dir)``, read the tables they need from
+``tables_dir`` (``<dir>/<name>.parquet``) and return a DataFrame, so each job
+can be run, scheduled (``python -m moderato``) or tested the same way.
 """
