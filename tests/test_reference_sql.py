@@ -65,7 +65,7 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(request, data_root):
     path = f"{data_root}/{request.param}"
     return path, duck_views(path)
