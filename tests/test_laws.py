@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from moderato.model import features
 from moderato.plans import ingest, moderation, text, training
+from moderato.plans.ingest import load_comments, load_from_tables
+from moderato.schemas import SOURCE_LIST_SCHEMA
+from moderato.sources.pages import read_comment_pages
+from moderato.sources.tables import table_path
 
 
 def _brute_force_chains(rows):
@@ -137,3 +141,17 @@ def test_long_chains_and_cycles_match_the_walk(spark):
            for r in chains.order_page_chains(pages.repartition(4)).collect()}
     assert got == expected
     assert got[("long", "t300")] == 300 and got[("long", "stray")] is None
+
+
+def test_loaded_table_keeps_keys_unique_and_a_second_load_adds_nothing(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        pages = read_comment_pages(spark, table_path(tables, "comment_pages"), fmt="parquet")
+        links = spark.read.schema(SOURCE_LIST_SCHEMA).parquet(table_path(tables, "share_links"))
+        result = load_from_tables(spark, tables)
+        loaded = spark.read.parquet(result.comments_path)
+        assert loaded.count() == loaded.select("video_id", "update_at", "author_id").distinct().count()
+        before = loaded.count()
+        again = load_comments(spark, links, pages, result.comments_path, result.registry_path,
+                              result.rejects_path)
+        assert spark.read.parquet(again.comments_path).count() == before
