@@ -33,6 +33,15 @@ def export_lake(comments: DataFrame, path: str, fmt: str = "parquet") -> None:
     lake.write_daily_partitions(lake_rows(comments), path, fmt)
 
 
+def append_to_lake(new_comments: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Add newly loaded comments to an existing lake, sanitized, in their own days.
+
+    The incremental form of ``export_lake``: after a load, appending only its
+    accepted rows costs the size of the load, not of the whole table.
+    """
+    lake.append_daily_partitions(lake_rows(new_comments), path, fmt)
+
+
 # Jobs over an input folder ------------------------------------------------------------
 
 

@@ -38,6 +38,19 @@ def write_daily_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> No
     writer.save(path)
 
 
+def append_daily_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Add rows to their day partitions of an existing lake; nothing is rewritten.
+
+    New files land only in the days the rows belong to, so a stream that
+    watches the lake picks them up without recounting older files.
+    """
+    writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode("append")
+              .partitionBy(*PARTITION_COLUMNS).format(fmt))
+    if fmt == "csv":
+        writer = writer.options(**LAKE_CSV_OPTIONS)
+    writer.save(path)
+
+
 def read_lake(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the whole lake with the partition columns as strings."""
     reader = spark.read.schema(LAKE_SCHEMA).format(fmt)
