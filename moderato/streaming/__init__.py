@@ -6,6 +6,7 @@ from moderato.streaming.stream import (
     copy_stream,
     given_label_counts,
     limit_files_per_batch,
+    moderate_lake,
     moderate_stream,
     moderated_counts,
     read_comment_stream,
