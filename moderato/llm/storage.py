@@ -31,7 +31,7 @@ def create_file(uri: str):
     """Open a new file for writing, with its folder."""
     system, path = resolve(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(path)
+    return system.open_output_stream(path, compression=None)  # written as it is, whatever its name
 
 
 def open_file(uri: str):
