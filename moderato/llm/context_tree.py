@@ -23,8 +23,8 @@ from moderato.llm.storage import stage
 from moderato.llm.tokens import text_slices
 from moderato.sources.tables import read_table
 
-DEPTH = 5
-CONTEXTS = 8192  # at most so many contexts of each depth are in the tree
+DEPTH = 6
+CONTEXTS = 131_072  # a context in the tree makes up at least one part in so many of the corpus
 FREQUENT_WORDS = 50_000
 END = b"\n"  # ends a text; words hold no white space
 _WORD, _GRAM = b"w", b"g"
@@ -62,29 +62,36 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions (heap order) from counts of next bytes."""
-    heap = np.zeros((len(counts), 512))
-    heap[:, 256:] = counts
-    for level in range(7, -1, -1):
-        first = 1 << level
-        heap[:, first:2 * first] = heap[:, 2 * first:4 * first:2] + heap[:, 2 * first + 1:4 * first:2]
+    """Zeros and ones of the binary decisions, in heap order, that lead to each counted symbol."""
+    width = counts.shape[1]
+    heap = np.zeros((len(counts), 2 * width))
+    heap[:, width:] = counts
+    for node in range(width - 1, 0, -1):
+        heap[:, node] = heap[:, 2 * node] + heap[:, 2 * node + 1]
     return heap[:, 2::2], heap[:, 3::2]
 
 
 @dataclass
 class ContextTree:
-    """Next-byte probabilities of every context in the tree, and the way to longer contexts."""
+    """Probabilities of the next symbol after every context, and the way to longer contexts.
 
-    log10: np.ndarray  # a row for each context, a column for each byte
-    longer: np.ndarray  # [context, byte before it] -> context; a context plus its count: stop there
+    A symbol is a byte; bytes too rare to have contexts share one, and are equally likely in it.
+    """
+
+    symbols: np.ndarray  # the symbol of each byte
+    log10: np.ndarray  # a row for each context, a column for each symbol
+    longer: np.ndarray  # [context, symbol before it] -> context; the last row: no longer one
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """Log10 probability of each text, given as words, with its end."""
         stream, at, sizes = _stream(texts)
+        stream = self.symbols[stream]
         context = np.zeros(len(at), np.int32)
+        step, none = context, len(self.log10)
         for back in range(1, DEPTH + 1):
-            context = self.longer[context, stream[at - back]]
-        values = self.log10[context % len(self.log10), stream[at]].astype(np.float64)
+            step = self.longer[step, stream[at - back]]
+            context = np.where(step < none, step, context)
+        values = self.log10[context, stream[at]].astype(np.float64)
         return np.add.reduceat(values, np.cumsum(sizes) - sizes) if len(texts) else values
 
 
@@ -94,50 +101,64 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     A context's number has its last byte lowest, so without its highest byte it is the shorter
     context. Counts of a context that none of its longer ones covers stand as one more of them.
     """
+    common = levels[1][0] if len(levels) > 1 else np.zeros(0, np.int64)
+    width = 1 << int(len(common)).bit_length()  # a power of two with room for the shared symbol
+    symbols = np.full(256, len(common), np.uint8 if len(common) < 256 else np.uint16)
+    symbols[common] = np.arange(len(common))
+    folded = []
+    for names, counts in levels:
+        table = np.zeros((len(names), width))
+        table[:, :len(common)] = counts[:, common]
+        table[:, len(common)] = counts.sum(axis=1, dtype=np.float64) - table.sum(axis=1)
+        folded.append((names, table))
+    levels = folded
+
     first = np.cumsum([0, *(len(names) for names, _ in levels)])
     n = int(first[-1])
-    longer = np.repeat(np.arange(2 * n, dtype=np.int32)[:, None], 256, axis=1)
-    longer[:n] += n
+    longer = np.full((n + 1, len(common) + 1), n, np.int32)
     parents = [np.zeros(0, np.int64)]
     for depth in range(1, len(levels)):
         names, shorter = levels[depth][0], levels[depth - 1][0]
         parent = np.searchsorted(shorter, names & ((1 << 8 * (depth - 1)) - 1))
-        longer[first[depth - 1] + parent, names >> 8 * (depth - 1)] = first[depth] + np.arange(len(names))
+        before = symbols[names >> 8 * (depth - 1)]
+        longer[first[depth - 1] + parent, before] = first[depth] + np.arange(len(names))
         parents.append(parent)
 
-    keep_here, below = [np.zeros(0)] * len(levels), None
+    # From the longest contexts up: how well does each explain the corpus, alone and split?
+    stay, below = [np.zeros(0)] * len(levels), np.zeros((0, width - 1))
     for depth in range(len(levels) - 1, -1, -1):
         names, counts = levels[depth]
         own = _log_kt(*_decisions(counts))
-        if below is None or not len(below):
-            keep_here[depth], below = np.ones_like(own), own
-            continue
-        split, rest = np.zeros_like(own), counts.astype(np.float64)
-        np.add.at(split, parents[depth + 1], below)
-        np.subtract.at(rest, parents[depth + 1], levels[depth + 1][1])
-        split += _log_kt(*_decisions(rest))
-        leaf = np.bincount(parents[depth + 1], minlength=len(names)) == 0
-        keep_here[depth] = np.where(leaf[:, None], 1, 1 / (1 + np.exp(np.clip(split - own, -700, 700))))
-        below = np.where(leaf[:, None], own, np.logaddexp(own, split) - math.log(2))
-
-    log10, before = np.zeros((n, 256), np.float32), None
-    byte = np.arange(256)
+        inner = np.zeros(len(names), bool)
+        if len(below):
+            inner[parents[depth + 1]] = True
+            split, rest = np.zeros_like(own), counts.copy()
+            np.add.at(split, parents[depth + 1], below)
+            np.subtract.at(rest, parents[depth + 1], levels[depth + 1][1])
+            split += _log_kt(*_decisions(np.maximum(rest, 0)))
+        else:
+            split = own
+        odds = np.exp(np.clip(split - own, -700, 700))
+        stay[depth] = np.where(inner[:, None], 1 / (1 + odds), 1)
+        below = np.where(inner[:, None], np.logaddexp(own, split) - math.log(2), own)
+
+    log10 = np.zeros((n, len(common) + 1), np.float32)
+    symbol, mixed, left = np.arange(len(common) + 1), np.zeros((1, 1)), np.ones((1, 1))
     for depth, (names, counts) in enumerate(levels):
+        if depth:  # what shorter contexts decided passes on, with the weight they left
+            mixed, left = mixed[parents[depth]], left[parents[depth]]
         zeros, ones = _decisions(counts)
         one = (ones + 0.5) / (zeros + ones + 1)
-        # Weights pass down: what the shorter contexts kept, and the rest for this one and longer.
-        mixed, left = (0, 1) if before is None else (before[0][parents[depth]], before[1][parents[depth]])
-        share = left * one
-        before = mixed + share * keep_here[depth], left * (1 - keep_here[depth])
-        chance, node = mixed + share, np.ones(256, np.int64)
-        total = np.zeros((len(names), 256))
-        for bit in range(7, -1, -1):
-            is_one = byte >> bit & 1
-            p = chance[:, node - 1]
-            total += np.log10(np.where(is_one, p, 1 - p))
+        chance = mixed + left * one
+        total, node = np.zeros((len(names), len(symbol))), np.ones(len(symbol), np.int64)
+        for bit in range(width.bit_length() - 2, -1, -1):
+            is_one = symbol >> bit & 1
+            total += np.log10(np.where(is_one, chance[:, node - 1], 1 - chance[:, node - 1]))
             node = 2 * node + is_one
         log10[first[depth]:first[depth + 1]] = total
-    return ContextTree(log10, longer)
+        mixed, left = mixed + left * one * stay[depth], left * (1 - stay[depth])
+    log10[:, -1] -= math.log10(max(1, 256 - len(common)))
+    return ContextTree(symbols, log10, longer)
 
 
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -179,8 +200,8 @@ def _counts(keys, n) -> pa.RecordBatch:
 def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
     """The context tree of ``corpus_counts``.
 
-    A context is in the tree if it makes up at least 1 / ``contexts`` of the corpus, which no
-    more than ``contexts`` of a depth can do.
+    A context is in the tree if it makes up at least 1 / ``contexts`` of the corpus. No more than
+    ``contexts`` of a depth can do so, which bounds what is sent to the tasks.
     """
     grams = counts.where(F.substring("key", 1, 1) == F.lit(_GRAM))
     total = grams.agg(F.sum("n")).first()[0] or 0
@@ -232,23 +253,23 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
             texts = batch.column(2).cast(pa.binary()).to_pylist()
             for part in text_slices(texts):
                 split = [words_of(t) for t in texts[part]]
-                found = []
+                found, words, times, ends = [], [], [], [0]
                 for some in split:
-                    values = [logs[w] for w in some if w in logs]
-                    rare = Counter(w for w in some if w not in logs)
-                    if END in logs:
-                        values.append(logs[END])
-                    else:
-                        rare[END] += 1
-                    found.append((len(some) + 1, len(values), math.fsum(values),
-                                  [{"word": w, "n": n} for w, n in rare.items()]))
-                sizes, n_known, log_counts, rare = zip(*found)
+                    tokens = [*some, END]
+                    values = [logs[w] for w in tokens if w in logs]
+                    rare = Counter(w for w in tokens if w not in logs)
+                    words.extend(rare)
+                    times.extend(rare.values())
+                    ends.append(len(words))
+                    found.append((len(tokens), len(values), math.fsum(values)))
+                sizes, n_known, log_counts = zip(*found)
+                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "n"]))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + len(split))),
                     *(c[part.start:part.stop] for c in batch.columns[:2]),
                     pa.array(sizes, pa.int64()), pa.array(n_known, pa.int64()),
-                    pa.array(log_counts, pa.float64()), pa.array(tree.score(split)),
-                    pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+                    pa.array(log_counts, pa.float64()), pa.array(tree.score(split)), rare],
                     ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "rare"])
                 row += len(split)
 
