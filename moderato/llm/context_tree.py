@@ -29,6 +29,7 @@ FREQUENT_WORDS = 50_000
 END = b"\n"  # ends a text; words hold no white space
 _WORD, _GRAM = b"w", b"g"
 _HELD_WORDS = 400_000
+_ROWS = 2048
 _SCORE = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, " \
          "log_counts double, score double, rare array<struct<word: binary, n: long>>"
 
@@ -95,24 +96,26 @@ class ContextTree:
         return np.add.reduceat(values, np.cumsum(sizes) - sizes) if len(texts) else values
 
 
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weight the tree from the contexts of each depth (sorted numbers) and their next bytes.
+def _explained(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of the counted symbols for each binary decision; a few rows at a time."""
+    return np.concatenate([_log_kt(*_decisions(np.maximum(counts[i:i + _ROWS], 0)))
+                           for i in range(0, max(1, len(counts)), _ROWS)])
+
+
+def symbol_table(common: np.ndarray) -> tuple[np.ndarray, int]:
+    """The symbol of every byte, the last one shared, and the power of two that has room for all."""
+    symbols = np.full(256, len(common), np.int16)
+    symbols[common] = np.arange(len(common))
+    return symbols, 1 << int(len(common)).bit_length()
+
+
+def build_tree(common: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
+    """Weight the tree from the contexts of each depth (sorted numbers) and their next symbols.
 
     A context's number has its last byte lowest, so without its highest byte it is the shorter
     context. Counts of a context that none of its longer ones covers stand as one more of them.
     """
-    common = levels[1][0] if len(levels) > 1 else np.zeros(0, np.int64)
-    width = 1 << int(len(common)).bit_length()  # a power of two with room for the shared symbol
-    symbols = np.full(256, len(common), np.uint8 if len(common) < 256 else np.uint16)
-    symbols[common] = np.arange(len(common))
-    folded = []
-    for names, counts in levels:
-        table = np.zeros((len(names), width))
-        table[:, :len(common)] = counts[:, common]
-        table[:, len(common)] = counts.sum(axis=1, dtype=np.float64) - table.sum(axis=1)
-        folded.append((names, table))
-    levels = folded
-
+    symbols, width = symbol_table(common)
     first = np.cumsum([0, *(len(names) for names, _ in levels)])
     n = int(first[-1])
     longer = np.full((n + 1, len(common) + 1), n, np.int32)
@@ -128,18 +131,18 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     stay, below = [np.zeros(0)] * len(levels), np.zeros((0, width - 1))
     for depth in range(len(levels) - 1, -1, -1):
         names, counts = levels[depth]
-        own = _log_kt(*_decisions(counts))
+        own = _explained(counts)
         inner = np.zeros(len(names), bool)
         if len(below):
             inner[parents[depth + 1]] = True
             split, rest = np.zeros_like(own), counts.copy()
             np.add.at(split, parents[depth + 1], below)
             np.subtract.at(rest, parents[depth + 1], levels[depth + 1][1])
-            split += _log_kt(*_decisions(np.maximum(rest, 0)))
+            split += _explained(rest)
         else:
             split = own
         odds = np.exp(np.clip(split - own, -700, 700))
-        stay[depth] = np.where(inner[:, None], 1 / (1 + odds), 1)
+        stay[depth] = np.where(inner[:, None], 1 / (1 + odds), 1).astype(np.float32)
         below = np.where(inner[:, None], np.logaddexp(own, split) - math.log(2), own)
 
     log10 = np.zeros((n, len(common) + 1), np.float32)
@@ -208,6 +211,10 @@ def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
     code = F.conv(F.hex(F.substring("key", 2, DEPTH)), 16, 10).cast("long")
     runs = grams.select(code.alias("code"), F.conv(F.hex(F.substring("key", DEPTH + 2, 1)), 16, 10)
                         .cast("int").alias("next"), "n")
+    least = max(2, total / contexts)
+    common = np.sort(runs.groupBy("next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                     .toPandas()["next"].to_numpy(np.int64))
+    symbols, width = symbol_table(common)
     levels = []
     for depth in range(DEPTH, -1, -1):
         runs = runs.groupBy((F.col("code") % (1 << 8 * depth)).alias("code"), "next") \
@@ -216,15 +223,15 @@ def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
             runs = stage(runs, "context-counts")
         frequent = runs.groupBy("code").agg(
             F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("nexts")) \
-            .where(F.col("total") >= max(2, total / contexts)) \
+            .where(F.col("total") >= least) \
             .select("code", F.explode("nexts").alias("next")).select("code", "next.*").toPandas()
         names, row = np.unique(frequent["code"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((len(names), 256), np.float32)
-        table[row, frequent["next"]] = frequent["n"]
+        table = np.zeros((len(names), width))
+        np.add.at(table, (row, symbols[frequent["next"]]), frequent["n"])
         levels.insert(0, (names, table))
     if not len(levels[0][0]):  # nothing learnt: every byte is as likely
-        levels = [(np.zeros(1, np.int64), np.zeros((1, 256), np.float32))]
-    return build_tree(levels)
+        levels = [(np.zeros(1, np.int64), np.zeros((1, width)))]
+    return build_tree(common, levels)
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encode_text, part = encoder(tokenizer_json, "<u4").encode, TaskContext.get().partitionId()
+        encode_text, part = encoder(tokenizer_json, 4).encode, TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             doc_ids, texts = (c.to_pylist() for c in batch.columns)

@@ -33,16 +33,15 @@ _ENCODED = "doc_id long, n_tokens long, payload binary, checkpoints binary"
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_json: str, end_id: int | None = None,
-                       id_col: str = "doc_id", text_col: str = "text",
-                       dtype: str = "uint16") -> DataFrame:
-    """``doc_id, ids``: every whole text's token ids as little-endian ``dtype`` integers.
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, ids``: every whole text's token ids as little-endian unsigned 16-bit integers.
 
     A null text counts as empty; ``end_id`` is appended to every document.
     """
-    end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
+    end = b"" if end_id is None else np.array([end_id], "<u2").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_json, dtype).encode
+        encode_text = encoder(tokenizer_json, 2).encode
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in text_slices(texts):

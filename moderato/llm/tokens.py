@@ -1,19 +1,27 @@
-"""Tokenizing whole texts inside tasks, with an encoding cache per worker."""
+"""Tokenizing whole texts inside tasks, with a cache of encoded words in every worker."""
 
 from __future__ import annotations
 
+import array
 import functools
+import json
 import os
 import re
 from collections.abc import Iterator
 
-import numpy as np
+import regex
 
-# Unicode white space, as the tokenizers' split patterns understand \s.
-_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_CHUNKS = 400_000
+_CACHED_WORDS = 200_000
 _BATCH_CHARS = 8_000_000
+# How byte-level tokenizers split a text if their file names no pattern of its own.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A space that belongs to a longer run of white space instead of the word after it.
+_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
+# Byte-level vocabularies write printable Latin-1 characters as themselves, other bytes from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+_SPACE_NAME = chr(_BYTE_NAMES[0x20])
+_MARKS = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,38 +35,73 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-class ChunkEncoder(dict):
-    """Token ids of texts as little-endian bytes, remembering each chunk's encoding.
+class WordEncoder(dict):
+    """Token ids of texts as little-endian bytes, remembering how each word is encoded.
 
-    A chunk is a run of white space and the word after it. The tokenizers used here
-    never merge across the end of a word, so a text's ids are those of its chunks.
+    Byte-level tokenizers merge nothing across the end of a word, so a text's ids are those of
+    its words with the space before each. The tokenizer's model is asked for new words only.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str):
+    def __init__(self, tokenizer_json: str, width: int):
         super().__init__()
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._dtype = np.dtype(dtype)
-        if self._tokenizer.get_vocab_size() > np.iinfo(self._dtype).max + 1:
-            raise ValueError(f"{dtype} can't hold the ids of this tokenizer")
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        data = self[chunk] = np.array(ids, self._dtype).tobytes()
+        if self._tokenizer.get_vocab_size() > 1 << 8 * width:
+            raise ValueError(f"ids of this tokenizer need more than {width} bytes")
+        self._type = {2: "H", 4: "I"}[width]
+        spec = json.loads(tokenizer_json)
+        steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
+        split = [s for s in steps if s["type"] == "Split"]
+        if steps[-1]["type"] != "ByteLevel" or len(steps) != 1 + len(split):
+            raise ValueError("only byte-level tokenizers are supported")
+        # A pattern of its own finds the pieces to keep, and white space is in none of them.
+        self._pieces = regex.compile(split[0]["pattern"]["Regex"] if split else _BYTE_LEVEL).findall
+        self._space = "" if split else " "
+        self._older: dict[str, bytes] = {}
+        self._marks = functools.lru_cache(10_000)(lambda marks: self._ids([marks]))
+        self._normalizer, self._model = self._tokenizer.normalizer, self._tokenizer.model
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        tokenize = self._model.tokenize
+        names = [p.replace(" ", _SPACE_NAME) if p.isascii() and p.isprintable()
+                 else p.encode().decode("latin-1").translate(_BYTE_NAMES) for p in pieces]
+        return array.array(self._type, [t.id for name in names for t in tokenize(name)]).tobytes()
+
+    def _encode(self, text: str) -> bytes:
+        return self._ids(self._pieces(self._normalizer.normalize_str(text) if self._normalizer else text))
+
+    def __missing__(self, word: str) -> bytes:
+        if data := self._older.get(word):
+            self[word] = data
+            return data
+        # Most words are letters, perhaps with marks after them: each is a piece of its own.
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha() or self._normalizer and not letters.isascii():
+            data = self._encode(self._space + word)
+        elif letters != word:
+            data = self[letters] + self._marks(word[len(letters):])
+        else:
+            data = self._ids([self._space + (word.lower() if self._normalizer else word)])
+        self[word] = data
         return data
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; null counts as empty."""
-        if len(self) > _CACHED_CHUNKS:
+        if not text:
+            return b""
+        if self._space and _SPACE_IN_RUN.search(text):
+            return self._encode(text)
+        if len(self) > _CACHED_WORDS:  # words met since the last time stay known
+            self._older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text or "")))
+        first, *words = text.split(" ")
+        return self._encode(first) + b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str, dtype: str) -> ChunkEncoder:
-    """One encoder per worker process, kept from task to task."""
-    return ChunkEncoder(tokenizer_json, dtype)
+def encoder(tokenizer_json: str, width: int) -> WordEncoder:
+    """One encoder of ids of ``width`` bytes per worker process, kept from task to task."""
+    return WordEncoder(tokenizer_json, width)
 
 
 def text_slices(texts: list[str | None]) -> Iterator[slice]:
