@@ -29,6 +29,7 @@ from moderato.sources.tables import read_table
 
 MAGIC = b"HUFTOK\x00\x01"
 _READ_BYTES = 4 << 20
+_ENCODE_BYTES = 1 << 20
 _ENCODED = "doc_id long, n_tokens long, payload binary, checkpoints binary"
 
 
@@ -59,8 +60,9 @@ def token_counts(tokens: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2")
-            counts += np.bincount(ids, minlength=size)
+            documents = batch.column(0).to_pylist()
+            for part in text_slices(documents, _ENCODE_BYTES):
+                counts += np.bincount(np.frombuffer(b"".join(documents[part]), "<u2"), minlength=size)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
@@ -88,16 +90,19 @@ def write_token_files(tokens: DataFrame, folder: str, vocabulary: int) -> DataFr
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(lengths)
         for batch in batches:
-            ids = batch.column(1).to_pylist()
-            sizes = np.array([len(x) // 2 for x in ids], np.int64)
-            data, n_bytes, checkpoints = coder.encode(np.frombuffer(b"".join(ids), "<u2"), sizes)
-            ends, blocks = np.cumsum(n_bytes), np.cumsum(-(-sizes // coder.block))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes),
-                pa.array([data[b - n:b] for b, n in zip(ends, n_bytes)], pa.binary()),
-                pa.array([x.astype("<u4").tobytes() for x in np.split(checkpoints, blocks[:-1])]
-                         if len(sizes) else [], pa.binary()),
-            ], ["doc_id", "n_tokens", "payload", "checkpoints"])
+            documents = batch.column(1).to_pylist()
+            for part in text_slices(documents, _ENCODE_BYTES):
+                ids = documents[part]
+                sizes = np.array([len(x) // 2 for x in ids], np.int64)
+                data, n_bytes, checkpoints = coder.encode(
+                    np.frombuffer(b"".join(ids), "<u2"), sizes)
+                ends, blocks = np.cumsum(n_bytes), np.cumsum(-(-sizes // coder.block))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[part.start:part.stop], pa.array(sizes),
+                    pa.array([data[b - n:b] for b, n in zip(ends, n_bytes)], pa.binary()),
+                    pa.array([x.astype("<u4").tobytes()
+                              for x in np.split(checkpoints, blocks[:-1])], pa.binary()),
+                ], ["doc_id", "n_tokens", "payload", "checkpoints"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

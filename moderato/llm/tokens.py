@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import regex
 
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 300_000
 _BATCH_CHARS = 8_000_000
 # How byte-level tokenizers split a text if their file names no pattern of its own.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -104,12 +104,12 @@ def encoder(tokenizer_json: str, width: int) -> WordEncoder:
     return WordEncoder(tokenizer_json, width)
 
 
-def text_slices(texts: list[str | None]) -> Iterator[slice]:
-    """Split a batch so that each slice holds a bounded number of characters (or one text)."""
+def text_slices(texts: list[str | bytes | None], most: int = _BATCH_CHARS) -> Iterator[slice]:
+    """Split a batch so that no slice holds more than ``most`` characters, unless in one text."""
     start = size = 0
     for i, text in enumerate(texts):
         n = len(text or "")
-        if size and size + n > _BATCH_CHARS:
+        if size and size + n > most:
             yield slice(start, i)
             start, size = i, 0
         size += n
