@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import regex
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
 _BATCH_CHARS = 8_000_000
 # How byte-level tokenizers split a text if their file names no pattern of its own.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
