@@ -23,13 +23,14 @@ from moderato.llm.storage import stage
 from moderato.llm.tokens import text_slices
 from moderato.sources.tables import read_table
 
-DEPTH = 6
+DEPTH = 5
 CONTEXTS = 131_072  # a context in the tree makes up at least one part in so many of the corpus
 FREQUENT_WORDS = 50_000
 END = b"\n"  # ends a text; words hold no white space
-_WORD, _GRAM = b"w", b"g"
 _HELD_WORDS = 400_000
 _ROWS = 2048
+_SLICE = 2_000_000
+_HELD_RUNS = 2_000_000
 _SCORE = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, " \
          "log_counts double, score double, rare array<struct<word: binary, n: long>>"
 
@@ -165,39 +166,46 @@ def build_tree(common: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]])
 
 
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``key, n``: how often each word and each run of ``DEPTH`` + 1 bytes occurs; stored."""
+    """``word, run, n``: how often each word, and each run of ``DEPTH`` + 1 bytes, occurs; stored.
+
+    A row has either a word or a run, a number with the last byte lowest.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
+        runs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             texts = batch.column(0).cast(pa.binary()).to_pylist()
-            for part in text_slices(texts):
+            for part in text_slices(texts, _SLICE):
                 words = [words_of(t) for t in texts[part]]
                 for some in words:
                     seen.update(some)
                 seen[END] += len(words)
                 stream, at, _ = _stream(words)
-                grams = np.zeros(len(at), np.uint64)
+                new = np.zeros(len(at), np.int64)
                 for back in range(DEPTH, -1, -1):
-                    grams = grams << np.uint64(8) | stream[at - back]
-                grams, n = np.unique(grams, return_counts=True)
-                keys = np.zeros((len(grams), DEPTH + 2), np.uint8)
-                keys[:, 0] = _GRAM[0]
-                keys[:, 1:] = grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -DEPTH - 1:]
-                yield _counts(pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(DEPTH + 2), len(keys), [None, pa.py_buffer(keys.tobytes())])
-                    .cast(pa.binary()), n)
+                    new = new << 8 | stream[at - back]
+                new, n = np.unique(new, return_counts=True)
+                runs, place = np.unique(np.concatenate([runs, new]), return_inverse=True)
+                times = np.bincount(place, np.concatenate([times, n])).astype(np.int64)
                 if len(seen) > _HELD_WORDS:
-                    yield _counts([_WORD + w for w in seen], list(seen.values()))
+                    yield _counts(list(seen), None, list(seen.values()))
                     seen.clear()
-        yield _counts([_WORD + w for w in seen], list(seen.values()))
+                if len(runs) > _HELD_RUNS:
+                    yield _counts(None, runs, times)
+                    runs, times = runs[:0], times[:0]
+        yield _counts(list(seen), None, list(seen.values()))
+        yield _counts(None, runs, times)
 
-    return stage(docs.select(F.col(text_col).cast("string")).mapInArrow(count, "key binary, n long")
-                 .groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts")
+    return stage(docs.select(F.col(text_col).cast("string"))
+                 .mapInArrow(count, "word binary, run long, n long")
+                 .groupBy("word", "run").agg(F.sum("n").alias("n")), "corpus-counts")
 
 
-def _counts(keys, n) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(n, pa.int64())], ["key", "n"])
+def _counts(words, runs, n) -> pa.RecordBatch:
+    columns = [pa.nulls(len(n), t) if c is None else pa.array(c, t)
+               for c, t in ((words, pa.binary()), (runs, pa.int64()), (n, pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, ["word", "run", "n"])
 
 
 def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
@@ -206,11 +214,9 @@ def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
     A context is in the tree if it makes up at least 1 / ``contexts`` of the corpus. No more than
     ``contexts`` of a depth can do so, which bounds what is sent to the tasks.
     """
-    grams = counts.where(F.substring("key", 1, 1) == F.lit(_GRAM))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    code = F.conv(F.hex(F.substring("key", 2, DEPTH)), 16, 10).cast("long")
-    runs = grams.select(code.alias("code"), F.conv(F.hex(F.substring("key", DEPTH + 2, 1)), 16, 10)
-                        .cast("int").alias("next"), "n")
+    runs = counts.where("run is not null").select(
+        F.shiftright("run", 8).alias("code"), (F.col("run") % 256).cast("int").alias("next"), "n")
+    total = runs.agg(F.sum("n")).first()[0] or 0
     least = max(2, total / contexts)
     common = np.sort(runs.groupBy("next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
                      .toPandas()["next"].to_numpy(np.int64))
@@ -241,8 +247,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
     ``counts`` comes from ``corpus_counts`` of the rows that aren't held out. Both scores are log10
     probabilities of the text's words and its end; a null text has only the end.
     """
-    words = counts.where(F.substring("key", 1, 1) == F.lit(_WORD)) \
-        .select(F.expr("substring(key, 2)").alias("word"), "n")
+    words = counts.where("word is not null").select("word", "n")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # No more than FREQUENT_WORDS words can be this frequent; they never leave the tasks.
     least = max(2, train_tokens // FREQUENT_WORDS + 1)
@@ -258,7 +263,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             texts = batch.column(2).cast(pa.binary()).to_pylist()
-            for part in text_slices(texts):
+            for part in text_slices(texts, _SLICE):
                 split = [words_of(t) for t in texts[part]]
                 found, words, times, ends = [], [], [], [0]
                 for some in split:
