@@ -18,7 +18,7 @@ MENTION_PATTERN = r"@\w{1,15}"
 # A hashtag: '#' directly followed by ASCII word characters (kept).
 HASHTAG_PATTERN = r"#(\w+)"
 # A link: a scheme prefix or a 'www' plus any character, then a tail of URL characters.
-URL_PATTERN = (r"(?:(?:https?|ftp|file):/{2,3})+[-\w+&@#/%=~|$?!:,.]*"
+URL_PATTERN = (r"(?:https?|ftp|file):/{2,3}[-\w+&@#/%=~|$?!:,.]*"
                r"|(?:www.)+[-\w+&@#/%=~|$?!:,.]*")
 # An e-mail address: local part, '@', domain, '.', letters.
 EMAIL_PATTERN = r"[\w.-]+@[\w.-]+\.[a-zA-Z]+"

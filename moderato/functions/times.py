@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # The API's update time after its trailing 'Z' is dropped:
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of 1 to 6 digits.
-API_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+API_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def parse_feed_time(c: Column | str) -> Column:
     """Parse a stream time ``yyyy-MM-dd HH:mm:ss`` (UTC) or give null."""
     s = _col(c)
     return F.when(
-        s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
         F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
     )
 

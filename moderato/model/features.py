@@ -5,21 +5,10 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 NUM_FEATURES = 1 << 16
 MIN_DOC_FREQ = 5
 
-# The storage form of an ML vector, as written by to_json.
-_VECTOR_STRUCT = T.StructType([
-    T.StructField("v", T.StructType([
-        T.StructField("type", T.ByteType()),
-        T.StructField("size", T.IntegerType()),
-        T.StructField("indices", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ])),
-])
-
 
 def tokenizer(input_col: str = "text", output_col: str = "tokens") -> Tokenizer:
     """Lower-case and split at white space; no segmentation or stop words."""
@@ -69,13 +58,11 @@ def vector_entries(vector_col: str, index_name: str = "bucket",
                    value_name: str = "value"):
     """Column of (index, value) structs of a sparse or dense ML vector.
 
-    The vector is rendered through its storage struct on the JVM side, so no
-    Python runs per row; dense vectors list every position.
+    Reads the vector's storage struct; dense vectors list every position.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_STRUCT)
-    indices = F.coalesce(parsed["v"]["indices"],
-                         F.sequence(F.lit(0), F.size(parsed["v"]["values"]) - 1))
-    return F.arrays_zip(indices.alias(index_name), parsed["v"]["values"].alias(value_name))
+    stored = F.unwrap_udt(F.col(vector_col))
+    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
+    return F.arrays_zip(indices.alias(index_name), stored["values"].alias(value_name))
 
 
 def explode_vector(df: DataFrame, vector_col: str, keep: list[str],

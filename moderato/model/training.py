@@ -34,7 +34,7 @@ def classifier(reg_param: float = 0.01, fit_intercept: bool = True,
     return LogisticRegression(featuresCol="features", labelCol=label_col,
                               predictionCol="prediction", regParam=reg_param,
                               elasticNetParam=0.0, fitIntercept=fit_intercept,
-                              standardization=True, maxIter=100, tol=1e-6, family="auto")
+                              standardization=True, maxIter=100, tol=1e-6, family="multinomial")
 
 
 def f1_evaluator(label_col: str = "label_index") -> MulticlassClassificationEvaluator:

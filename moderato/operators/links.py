@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An opening anchor tag; quoted attribute values may contain '>'.
-ANCHOR_TAG_PATTERN = r"""<a\s(?:[^>"']|"[^"]*"|'[^']*')*>"""
+ANCHOR_TAG_PATTERN = r"""<a\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # The id attribute that marks the title anchor of a listing entry.
 TITLE_ANCHOR_ID = 'id="video-title"'
 # Default site prefix of channel links and of relative video links.
@@ -24,10 +24,13 @@ def _quote_regex(text: str) -> str:
 
 
 def video_links(html: Column | str, anchor_id: str = TITLE_ANCHOR_ID) -> Column:
-    """Hrefs of anchors carrying ``anchor_id``, in document order."""
+    """Hrefs of anchors with the attribute ``anchor_id``, in document order.
+
+    Anchors without an href are skipped.
+    """
     h = F.col(html) if isinstance(html, str) else html
     tags = F.regexp_extract_all(h, F.lit(ANCHOR_TAG_PATTERN), 0)
-    marked = F.filter(tags, lambda t: F.instr(t, anchor_id) > 0)
+    marked = F.filter(tags, lambda t: t.rlike(r"\s" + _quote_regex(anchor_id)) & t.rlike(r'\shref="'))
     return F.transform(marked, lambda t: F.regexp_extract(t, r'\shref="([^"]*)"', 1))
 
 

@@ -75,7 +75,8 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     requested video; that small table drives both the cutoff and the pruning
     of the registry. Rows of a cut-off video are later than all its stored
     rows, so stored keys are only read for requested videos that have stored
-    comments but no registry row, and not at all when there are none.
+    comments but no registry row. Rows without a whole key pass the cutoff, so
+    that the key check rejects them and they are kept with the reason.
     """
     work_path = work_path or scratch_path(spark, "ingest")
     new_registry_path = new_registry_path or scratch_path(spark, "registry")
@@ -90,10 +91,11 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     latest = spark.read.parquet(latest_path)
 
     incoming = incoming_comments(pages, requested)
-    cut = keys.newer_than_stored(incoming, stored, videos, latest)
+    keyless = F.greatest(*(F.col(c).isNull() for c in COMMENT_KEY))
+    cut = keys.newer_than_stored(incoming.where(~keyless), stored, videos, latest) \
+        .unionByName(incoming.where(keyless))
     exposed = latest.select("video_id").join(videos.select("video_id"), "video_id", "left_anti")
-    exposed_stored = (stored.limit(0) if exposed.isEmpty()
-                      else stored.join(exposed, "video_id", "left_semi"))
+    exposed_stored = stored.join(exposed, "video_id", "left_semi")
     checked_path = f"{work_path}/checked"
     keys.enforce_primary_key(cut, exposed_stored).write.mode(save_mode(checked_path)).parquet(
         checked_path)
@@ -415,7 +417,8 @@ REJECTED_COMMENTS_SQL = (
     "c AS (SELECT video_id, max(timezone('UTC', update_at)) AS latest FROM comment_store "
     "WHERE video_id IN (SELECT video_id FROM video_registry) GROUP BY video_id), "
     "k AS (SELECT q.* FROM q LEFT JOIN c ON q.video_id = c.video_id "
-    "WHERE c.latest IS NULL OR q.update_at > c.latest), "
+    "WHERE c.latest IS NULL OR q.update_at > c.latest OR q.update_at IS NULL "
+    "OR q.author_id IS NULL), "
     "s AS (SELECT DISTINCT video_id, timezone('UTC', update_at) AS update_at, author_id "
     "FROM comment_store), "
     "m AS (SELECT k.*, (k.update_at IS NULL OR k.author_id IS NULL) AS nk, "

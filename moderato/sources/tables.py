@@ -12,17 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A large table already scans as many splits as it has row groups and is
-    returned unchanged, so this adds no shuffle at scale. A small table stored
-    as one Parquet row group scans as one task; spreading its rows round-robin
-    lets CPU-heavy text and model work use every core.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
