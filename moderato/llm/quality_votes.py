@@ -75,7 +75,7 @@ class QualityModel:
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         near_cosines = np.take_along_axis(cosines, near, axis=1).astype(np.float64)
         # Relative to the farthest of them, so that close neighbours tell in dense regions too.
-        votes = np.clip(near_cosines, 1e-6, 1) ** 64
+        votes = np.clip(near_cosines, 1e-4, 1) ** 64  # 0 would leave no votes
         return (votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1)
 
 
