@@ -17,7 +17,7 @@ COSINE = 0.95
 SAMPLE_ROWS = 20_000
 VECTORS_PER_CELL = 500
 MOST_CELLS = 1024
-_BLOCK = 1024
+_BLOCK = 2048
 
 
 def fit_cells(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -37,13 +37,17 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndar
     """True for the cells where each vector is compared.
 
     Besides the nearest one (h), a vector v belongs to every cell c with
-    v.h - v.c <= r |h - c| / 2, where r is the distance of unit vectors at the threshold. Of two
-    vectors that close, at least one meets this for the other's nearest cell: none is missed.
+    v.h - v.c <= s r |h - c|, where r is the distance of unit vectors at the threshold. With
+    s = 1/2, at least one of two vectors that close is always in the other's nearest cell. That
+    allows for a difference that points straight from one centre to the other; in d dimensions its
+    share of that direction has a deviation of 1 / sqrt(d). s = 2 / sqrt(d) covers four of them,
+    which misses about one in 30,000 of the pairs right at the threshold and fewer of closer ones.
     """
     near = vectors @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * (centres @ centres.T), 0))
-    reach = np.sqrt(2 - 2 * cosine) / 2 * apart[home]
+    share = min(0.5, 2 / np.sqrt(vectors.shape[1]))
+    reach = share * np.sqrt(2 - 2 * cosine) * apart[home]
     return near.max(axis=1, keepdims=True) - near <= reach + 1e-9
 
 
