@@ -6,19 +6,22 @@ The load is one batch plan over all requested videos:
 2. comment rows from the pages of requested videos, exact repeats removed;
 3. a strict cutoff at each registered video's latest stored comment;
 4. a primary-key check that accepts one row per new key and rejects the rest;
-5. the accepted rows are appended, rejected rows kept apart with a reason;
+5. the accepted rows are written to a new folder of the table, rejected rows
+   to a folder of their own, with a reason;
 6. the registry gets new ids and a refreshed poll time, and requested videos
    still without comments are removed from it.
 
-The checked rows are written out before anything is appended, because their
-plan reads the table being appended to. A rerun on the same inputs appends
-nothing: every row it could add is now at or before its video's cutoff or
-has a stored key.
+A load only reads what is stored. Its result names the folders that make up
+the tables afterwards; a load that stops on the way leaves them as they were,
+so running it again gives what an undisturbed run gives. A further load of the
+same pages adds nothing: every row it could add is at or before its video's
+cutoff or has a stored key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +31,10 @@ from moderato.functions import times
 from moderato.functions.urls import video_id_from_url as video_id_expr
 from moderato.operators import chains, keys, threads
 from moderato.operators.counts import ingest_counts as count_ingest
-from moderato.schemas import COMMENT_KEY, SOURCE_LIST_SCHEMA
+from moderato.schemas import COMMENT_COLUMNS, COMMENT_KEY, SOURCE_LIST_SCHEMA
 from moderato.session import save_mode, scratch_path
 from moderato.sources.comment_table import append_comments as append_rows
-from moderato.sources.comment_table import write_snapshot
+from moderato.sources.comment_table import read_comments, write_snapshot
 from moderato.sources.pages import read_comment_pages as read_pages
 from moderato.sources.tables import read_table, table_path
 
@@ -39,13 +42,14 @@ from moderato.sources.tables import read_table, table_path
 RUN_AT = dt.datetime(2024, 7, 5, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-@dataclass
+@dataclass(frozen=True)
 class IngestResult:
-    """Where a load left its outputs."""
-    comments_path: str
+    """The folders that hold the tables after a load, and what the load added."""
+
+    comments_paths: tuple[str, ...]
     registry_path: str
     rejects_path: str
-    checked_path: str
+    accepted_path: str
 
 
 def requested_pages(pages: DataFrame, requested: DataFrame) -> DataFrame:
@@ -60,16 +64,15 @@ def incoming_comments(pages: DataFrame, requested: DataFrame) -> DataFrame:
 
 
 def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
-                  comments_path: str, registry_path: str, rejects_path: str,
-                  run_at: dt.datetime | None = None, work_path: str | None = None,
-                  new_registry_path: str | None = None) -> IngestResult:
-    """Run one incremental load against Parquet tables at the given paths.
+                  comments_paths: Sequence[str], registry_path: str,
+                  run_at: dt.datetime | None = None, load_path: str | None = None) -> IngestResult:
+    """Run one incremental load on top of the comment table in ``comments_paths``.
 
-    Accepted rows are appended to ``comments_path`` and rejected rows to
-    ``rejects_path``; nothing stored is removed. The updated registry is
-    written as a new snapshot (``new_registry_path``, by default a new folder
-    under the checkpoint folder) whose path the result returns; the snapshot
-    at ``registry_path`` is left as it was.
+    Everything is written below ``load_path``, by default a new folder under the
+    checkpoint folder: the accepted rows (``comments``), the rejected rows with
+    their reason (``rejects``) and the updated registry (``videos``). Pass the
+    paths of the result to the next load. To merge many small folders, write
+    ``read_comments`` of them as a new snapshot.
 
     The stored table is scanned once for the latest comment time of each
     requested video; that small table drives both the cutoff and the pruning
@@ -78,17 +81,17 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     comments but no registry row. Rows without a whole key pass the cutoff, so
     that the key check rejects them and they are kept with the reason.
     """
-    work_path = work_path or scratch_path(spark, "ingest")
-    new_registry_path = new_registry_path or scratch_path(spark, "registry")
-    stored = spark.read.parquet(comments_path)
-    videos = spark.read.parquet(registry_path)
+    load_path = load_path or scratch_path(spark, "load")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = f"{load_path}/{name}"
+        df.write.mode(save_mode(path)).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
-    requested_path, latest_path = f"{work_path}/requested", f"{work_path}/latest"
-    keys.requested_ids(source_list).write.mode(save_mode(requested_path)).parquet(requested_path)
-    requested = spark.read.parquet(requested_path)
-    keys.latest_comment_time(stored.join(requested, "video_id", "left_semi")).write.mode(
-        save_mode(latest_path)).parquet(latest_path)
-    latest = spark.read.parquet(latest_path)
+    stored = read_comments(spark, *comments_paths)
+    videos = spark.read.parquet(registry_path)
+    requested = write(keys.requested_ids(source_list), "requested")
+    latest = write(keys.latest_comment_time(stored.join(requested, "video_id", "left_semi")), "latest")
 
     incoming = incoming_comments(pages, requested)
     keyless = F.greatest(*(F.col(c).isNull() for c in COMMENT_KEY))
@@ -96,58 +99,23 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
         .unionByName(incoming.where(keyless))
     exposed = latest.select("video_id").join(videos.select("video_id"), "video_id", "left_anti")
     exposed_stored = stored.join(exposed, "video_id", "left_semi")
-    checked_path = f"{work_path}/checked"
-    keys.enforce_primary_key(cut, exposed_stored).write.mode(save_mode(checked_path)).parquet(
-        checked_path)
-
-    checked = spark.read.parquet(checked_path)
-    keys.rejected_rows(checked).write.mode("append").parquet(rejects_path)
-    accepted = keys.accepted_rows(checked)
-    append_rows(accepted, comments_path)
+    checked = write(keys.enforce_primary_key(cut, exposed_stored), "checked")
 
+    write(keys.rejected_rows(checked), "rejects")
+    accepted = write(keys.accepted_rows(checked).select(*COMMENT_COLUMNS), "comments")
     with_comments = latest.select("video_id").unionByName(accepted.select("video_id"))
-    registry = keys.prune_empty_videos(
-        keys.upsert_videos(videos, requested, run_at), with_comments, requested)
-    write_snapshot(registry, new_registry_path)
-    return IngestResult(comments_path, new_registry_path, rejects_path, checked_path)
-
-
-def reappend_accepted(spark: SparkSession, checked_path: str, comments_path: str,
-                      work_path: str | None = None) -> int:
-    """Append the accepted rows of a load that did not all reach the table.
-
-    If a load stops during its append, part of the accepted rows may already
-    be stored and would advance the cutoff past the rest. Rerunning from the
-    written checked rows, through the key check alone, appends exactly the
-    accepted rows whose key is not stored yet. Returns how many were added.
-    """
-    work_path = work_path or scratch_path(spark, "reappend")
-    accepted = keys.accepted_rows(spark.read.parquet(checked_path))
-    stored_keys = spark.read.parquet(comments_path).select(*COMMENT_KEY)
-    accepted.join(stored_keys, COMMENT_KEY, "left_anti").write.mode(save_mode(work_path)).parquet(
-        work_path)
-    missing = spark.read.parquet(work_path)
-    added = missing.count()
-    if added:
-        append_rows(missing, comments_path)
-    return added
+    write(keys.prune_empty_videos(
+        keys.upsert_videos(videos, requested, run_at), with_comments, requested), "videos")
+    return IngestResult((*comments_paths, f"{load_path}/comments"), f"{load_path}/videos",
+                        f"{load_path}/rejects", f"{load_path}/comments")
 
 
 def load_from_tables(spark: SparkSession, tables_dir: str,
                      run_at: dt.datetime = RUN_AT) -> IngestResult:
-    """Copy the stored tables of ``tables_dir`` to new working tables and load into them.
-
-    The input folder is never written: the comment table and registry are
-    first copied under the session's checkpoint folder.
-    """
-    work = scratch_path(spark, "comment-db")
-    comments_path, registry_path = f"{work}/comments", f"{work}/videos"
-    read_table(spark, tables_dir, "comment_store").write.parquet(comments_path)
-    read_table(spark, tables_dir, "video_registry").write.parquet(registry_path)
-    pages = read_pages(spark, table_path(tables_dir, "comment_pages"), fmt="parquet")
-    return load_comments(spark, _share_links(spark, tables_dir), pages,
-                         comments_path, registry_path, f"{work}/rejects", run_at,
-                         f"{work}/staging")
+    """Load the landed pages of ``tables_dir`` on top of its stored tables, which stay as they are."""
+    return load_comments(spark, _share_links(spark, tables_dir), _pages(spark, tables_dir),
+                         [table_path(tables_dir, "comment_store")],
+                         table_path(tables_dir, "video_registry"), run_at)
 
 
 # Jobs over an input folder ------------------------------------------------------------
@@ -268,8 +236,7 @@ def upsert_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comment table after an incremental load of the landed pages."""
-    result = load_from_tables(spark, tables_dir)
-    return spark.read.parquet(result.comments_path)
+    return read_comments(spark, *load_from_tables(spark, tables_dir).comments_paths)
 
 
 def rejected_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,21 +256,18 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = load_from_tables(spark, tables_dir)
     requested = _requested(spark, tables_dir)
     fetched = threads.drop_incomplete_threads(threads.flatten_threads(_pages(spark, tables_dir)))
-    inserted = keys.accepted_rows(spark.read.parquet(result.checked_path))
-    stored = spark.read.parquet(result.comments_path)
+    inserted = read_comments(spark, result.accepted_path)
+    stored = read_comments(spark, *result.comments_paths)
     return count_ingest(requested, fetched, inserted, stored)
 
 
 def append_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comment table after appending the new keyed rows of the landed pages."""
-    work = scratch_path(spark, "comment-table")
-    read_table(spark, tables_dir, "comment_store").write.parquet(work)
-    stored = spark.read.parquet(work)
-    checked = keys.enforce_primary_key(distinct_comments(spark, tables_dir), stored)
-    staged = f"{work}-batch"
-    keys.accepted_rows(checked).write.parquet(staged)
-    append_rows(spark.read.parquet(staged), work)
-    return spark.read.parquet(work)
+    stored_path, added_path = table_path(tables_dir, "comment_store"), scratch_path(spark, "comments")
+    checked = keys.enforce_primary_key(distinct_comments(spark, tables_dir),
+                                       read_comments(spark, stored_path))
+    append_rows(keys.accepted_rows(checked), added_path)
+    return read_comments(spark, stored_path, added_path)
 
 
 def order_page_chains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from moderato.plans.text import sanitized_sql
 from moderato.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA
 from moderato.session import scratch_path
 from moderato.sources import csv_files, lake
+from moderato.sources.comment_table import read_comments
 from moderato.sources.tables import read_table
 
 
@@ -78,7 +79,7 @@ def refresh_lake(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> Data
     """Load new comments, then rebuild the lake from the loaded table, read back."""
     result = load_from_tables(spark, tables_dir)
     path = scratch_path(spark, "lake")
-    export_lake(spark.read.parquet(result.comments_path), path, fmt)
+    export_lake(read_comments(spark, *result.comments_paths), path, fmt)
     return lake.read_lake(spark, path, fmt)
 
 

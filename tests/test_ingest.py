@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from moderato.functions.times import parse_comment_time
@@ -78,7 +79,7 @@ def _page(video, token, nxt, items):
 def test_load_is_incremental_and_a_rerun_adds_nothing(spark):
     from moderato.schemas import COMMENT_PAGE_SCHEMA, SOURCE_LIST_SCHEMA
     root = scratch_path(spark, "test-ingest")
-    comments, registry, rejects = f"{root}/c", f"{root}/v", f"{root}/r"
+    comments, registry = f"{root}/c", f"{root}/v"
     spark.createDataFrame([("known", _t(10, 0, 0), "UCa", "old", 0)], COMMENT_SCHEMA) \
         .write.parquet(comments)
     spark.createDataFrame([("known", _t(12, 0, 0)), ("idle", _t(1, 0, 0)),
@@ -99,32 +100,44 @@ def test_load_is_incremental_and_a_rerun_adds_nothing(spark):
         _page("empty", None, None, []),
     ], COMMENT_PAGE_SCHEMA)
     run_at = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
-    first_load = load_comments(spark, sources, pages, comments, registry, rejects, run_at)
+    first_load = load_comments(spark, sources, pages, [comments], registry, run_at)
     assert spark.read.parquet(registry).count() == 3  # the earlier snapshot is kept
-    registry = first_load.registry_path
-    first = sorted((r.video_id, r.author_id, r.text) for r in spark.read.parquet(comments).collect())
+    assert spark.read.parquet(comments).count() == 1  # and so is the stored table
+    registry, comments = first_load.registry_path, first_load.comments_paths
+    first = sorted((r.video_id, r.author_id, r.text) for r in spark.read.parquet(*comments).collect())
     assert first == [("known", "UCa", "old"), ("known", "UCc", "newer"), ("new", "UCd", "dup"),
                      ("new", "UCe", "a")]
     reg = {r.video_id: r.last_update for r in spark.read.parquet(registry).collect()}
     assert set(reg) == {"known", "new", "idle"}
     assert reg["known"] == reg["new"] == dt.datetime(2024, 7, 5)
-    load_comments(spark, sources, pages, comments, registry, rejects, run_at)
-    assert spark.read.parquet(comments).count() == 4
-    rejected = spark.read.parquet(rejects).where(F.col("reason") == "duplicate_key").count()
-    assert rejected == 1
-
-
-def test_interrupted_append_is_repaired_from_the_checked_rows(spark, sf01):
-    from moderato.plans.ingest import load_from_tables, reappend_accepted
-    result = load_from_tables(spark, sf01)
-    loaded = spark.read.parquet(result.comments_path)
-    accepted = keys.accepted_rows(spark.read.parquet(result.checked_path))
-    # A table that received only half of the accepted rows before the load stopped.
-    partial = scratch_path(spark, "test-partial")
-    stored = spark.read.parquet(f"{sf01}/comment_store.parquet")
-    half = accepted.where(F.hash("author_id") % 2 == 0)
-    stored.unionByName(half).write.parquet(partial)
-    added = reappend_accepted(spark, result.checked_path, partial)
-    assert added == accepted.count() - half.count()
-    assert sorted(spark.read.parquet(partial).collect()) == sorted(loaded.collect())
-    assert reappend_accepted(spark, result.checked_path, partial) == 0
+    again = load_comments(spark, sources, pages, comments, registry, run_at)
+    assert spark.read.parquet(*again.comments_paths).count() == 4
+    rejected = spark.read.parquet(first_load.rejects_path)
+    assert rejected.where(F.col("reason") == "duplicate_key").count() == 1
+
+
+@pytest.mark.parametrize("stopped_at", ["rejects", "comments", "videos"])
+def test_a_load_run_again_after_a_stop_equals_an_undisturbed_one(spark, sf01, monkeypatch, stopped_at):
+    from pyspark.sql import DataFrameWriter
+
+    from moderato.plans.ingest import load_from_tables
+
+    def contents(result):
+        return [sorted(spark.read.parquet(*paths).collect(), key=repr) for paths in
+                (result.comments_paths, [result.rejects_path], [result.registry_path])]
+
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if path.endswith("/" + stopped_at):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load_from_tables(spark, sf01)
+    first, second = (contents(load_from_tables(spark, sf01)) for _ in range(2))
+    assert first == second
+    assert len(first[0]) > spark.read.parquet(f"{sf01}/comment_store.parquet").count()
+

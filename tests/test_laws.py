@@ -149,9 +149,8 @@ def test_loaded_table_keeps_keys_unique_and_a_second_load_adds_nothing(spark, da
         pages = read_comment_pages(spark, table_path(tables, "comment_pages"), fmt="parquet")
         links = spark.read.schema(SOURCE_LIST_SCHEMA).parquet(table_path(tables, "share_links"))
         result = load_from_tables(spark, tables)
-        loaded = spark.read.parquet(result.comments_path)
+        loaded = spark.read.parquet(*result.comments_paths)
         assert loaded.count() == loaded.select("video_id", "update_at", "author_id").distinct().count()
         before = loaded.count()
-        again = load_comments(spark, links, pages, result.comments_path, result.registry_path,
-                              result.rejects_path)
-        assert spark.read.parquet(again.comments_path).count() == before
+        again = load_comments(spark, links, pages, result.comments_paths, result.registry_path)
+        assert spark.read.parquet(*again.comments_paths).count() == before

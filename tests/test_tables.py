@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from moderato.model.training import save_model
-from moderato.operators import chains, counts, keys, links, ordering
+from moderato.operators import chains, counts, links, ordering
 from moderato.plans.ingest import load_from_tables
 from moderato.plans.lake import append_to_lake, export_lake, lake_rows
 from moderato.schemas import COMMENT_SCHEMA, SOURCE_LIST_SCHEMA
@@ -153,8 +153,7 @@ def test_appending_a_load_to_the_lake_equals_a_full_export(spark, sf01):
     result = load_from_tables(spark, sf01)
     incremental, full = scratch_path(spark, "test-lake"), scratch_path(spark, "test-lake")
     export_lake(spark.read.parquet(f"{sf01}/comment_store.parquet"), incremental, fmt="csv")
-    append_to_lake(keys.accepted_rows(spark.read.parquet(result.checked_path)), incremental,
-                   fmt="csv")
-    export_lake(spark.read.parquet(result.comments_path), full, fmt="csv")
+    append_to_lake(spark.read.parquet(result.accepted_path), incremental, fmt="csv")
+    export_lake(spark.read.parquet(*result.comments_paths), full, fmt="csv")
     assert sorted(lake.read_lake(spark, incremental, "csv").collect()) == sorted(
         lake.read_lake(spark, full, "csv").collect())
