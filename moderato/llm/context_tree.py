@@ -9,44 +9,70 @@ baseline: add-one probabilities of words.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.llm.sampling import held_out
 from moderato.llm.storage import stage
-from moderato.llm.tokens import text_slices
 from moderato.sources.tables import read_table
 
 DEPTH = 5
 CONTEXTS = 131_072  # a context in the tree makes up at least one part in so many of the corpus
-FREQUENT_WORDS = 50_000
-END = b"\n"  # ends a text; words hold no white space
-_HELD_WORDS = 400_000
+FREQUENT_WORDS = 500_000
+END = "\n"  # ends a text; words hold no white space
+_LEAD = 7  # ends before each text: with a byte itself, the eight bytes of an integer
+_SLICE = 4_000_000
+_STEP = 1 << 17
 _ROWS = 2048
-_SLICE = 2_000_000
-_HELD_RUNS = 2_000_000
+_HELD = 2_000_000
+_COUNTED = pa.struct([("values", pa.string()), ("counts", pa.int64())])
 _SCORE = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, " \
-         "log_counts double, score double, rare array<struct<word: binary, n: long>>"
+         "log_counts double, score double, rare array<binary>"
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """A UTF-8 text's words: A-Z in lower case, parted by ASCII white space."""
-    return (text or b"").lower().split()
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """All words of the texts, how many each text has, and the texts with single spaces.
+
+    ASCII white space parts words, and A-Z become lower case. A null text has no words.
+    """
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    lists = pc.ascii_split_whitespace(texts)
+    sizes = pc.if_else(pc.equal(texts, ""), 0, pc.list_value_length(lists))
+    words = lists.flatten()
+    return (words.filter(pc.not_equal(words, "")), sizes.to_numpy(zero_copy_only=False).astype(np.int64),
+            pc.binary_join(lists, " "))
+
+
+def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose texts have about ``_SLICE`` bytes together, or a longer one."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
-def _stream(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as bytes, each after ``DEPTH`` ends; where their own bytes are; their sizes."""
-    data = [b" ".join(words) + END for words in texts]
-    stream = np.frombuffer(b"".join(END * DEPTH + d for d in data), np.uint8)
-    sizes = np.array([len(d) for d in data], np.int64)
-    starts = np.cumsum(sizes + DEPTH) - sizes
-    return stream, np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), sizes
+def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as bytes, each between ``_LEAD`` ends and one; which bytes are theirs; their starts."""
+    framed = pc.binary_join_element_wise(END * _LEAD, texts, END, "")
+    ends = np.cumsum(pc.binary_length(framed).to_numpy(), dtype=np.int64)
+    starts = np.concatenate([[0], ends[:-1]])
+    own = np.ones(ends[-1], bool)
+    own[starts[:, None] + np.arange(_LEAD)] = False
+    return np.frombuffer(framed.buffers()[2], np.uint8)[:ends[-1]], own, starts
+
+
+def byte_runs(texts: pa.Array) -> np.ndarray:
+    """Each byte with the ``DEPTH`` before it, as a number with the last byte lowest."""
+    stream, own, _ = _stream(texts)
+    eight = np.ndarray((len(stream) - _LEAD,), ">u8", stream, strides=(1,))
+    return eight[own[_LEAD:]].astype(np.int64) & ((1 << 8 * (DEPTH + 1)) - 1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -82,19 +108,21 @@ class ContextTree:
 
     symbols: np.ndarray  # the symbol of each byte
     log10: np.ndarray  # a row for each context, a column for each symbol
-    longer: np.ndarray  # [context, symbol before it] -> context; the last row: no longer one
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text, given as words, with its end."""
-        stream, at, sizes = _stream(texts)
-        stream = self.symbols[stream]
-        context = np.zeros(len(at), np.int32)
-        step, none = context, len(self.log10)
-        for back in range(1, DEPTH + 1):
-            step = self.longer[step, stream[at - back]]
-            context = np.where(step < none, step, context)
-        values = self.log10[context, stream[at]].astype(np.float64)
-        return np.add.reduceat(values, np.cumsum(sizes) - sizes) if len(texts) else values
+    longer: np.ndarray  # [context, symbol before it] -> context, of a higher number; 0: none
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """Log10 probability of each text, as ``split_words`` gives it, with its end."""
+        stream, own, starts = _stream(texts)
+        symbols, width = self.symbols[stream], self.log10.shape[1]
+        longer, log10, values = self.longer.ravel(), self.log10.ravel(), np.zeros(len(stream))
+        for first in range(_LEAD, len(stream), _STEP):
+            last = min(first + _STEP, len(stream))
+            context = step = np.ones(last - first, np.int32)
+            for back in range(1, DEPTH + 1):
+                step = longer.take(step * width + symbols[first - back:last - back])
+                context = np.maximum(context, step)
+            values[first:last] = log10.take(context * width + symbols[first:last])
+        return np.add.reduceat(values * own, starts)
 
 
 def _explained(counts: np.ndarray) -> np.ndarray:
@@ -105,7 +133,7 @@ def _explained(counts: np.ndarray) -> np.ndarray:
 
 def symbol_table(common: np.ndarray) -> tuple[np.ndarray, int]:
     """The symbol of every byte, the last one shared, and the power of two that has room for all."""
-    symbols = np.full(256, len(common), np.int16)
+    symbols = np.full(256, len(common), np.int32)
     symbols[common] = np.arange(len(common))
     return symbols, 1 << int(len(common)).bit_length()
 
@@ -117,9 +145,8 @@ def build_tree(common: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]])
     context. Counts of a context that none of its longer ones covers stand as one more of them.
     """
     symbols, width = symbol_table(common)
-    first = np.cumsum([0, *(len(names) for names, _ in levels)])
-    n = int(first[-1])
-    longer = np.full((n + 1, len(common) + 1), n, np.int32)
+    first = np.cumsum([1, *(len(names) for names, _ in levels)])  # the empty context is number 1
+    longer = np.zeros((first[-1], len(common) + 1), np.int32)
     parents = [np.zeros(0, np.int64)]
     for depth in range(1, len(levels)):
         names, shorter = levels[depth][0], levels[depth - 1][0]
@@ -146,7 +173,7 @@ def build_tree(common: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]])
         stay[depth] = np.where(inner[:, None], 1 / (1 + odds), 1).astype(np.float32)
         below = np.where(inner[:, None], np.logaddexp(own, split) - math.log(2), own)
 
-    log10 = np.zeros((n, len(common) + 1), np.float32)
+    log10 = np.zeros(longer.shape, np.float32)
     symbol, mixed, left = np.arange(len(common) + 1), np.zeros((1, 1)), np.ones((1, 1))
     for depth, (names, counts) in enumerate(levels):
         if depth:  # what shorter contexts decided passes on, with the weight they left
@@ -172,40 +199,35 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        runs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        words, runs = [], []
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary()).to_pylist()
-            for part in text_slices(texts, _SLICE):
-                words = [words_of(t) for t in texts[part]]
-                for some in words:
-                    seen.update(some)
-                seen[END] += len(words)
-                stream, at, _ = _stream(words)
-                new = np.zeros(len(at), np.int64)
-                for back in range(DEPTH, -1, -1):
-                    new = new << 8 | stream[at - back]
-                new, n = np.unique(new, return_counts=True)
-                runs, place = np.unique(np.concatenate([runs, new]), return_inverse=True)
-                times = np.bincount(place, np.concatenate([times, n])).astype(np.int64)
-                if len(seen) > _HELD_WORDS:
-                    yield _counts(list(seen), None, list(seen.values()))
-                    seen.clear()
-                if len(runs) > _HELD_RUNS:
-                    yield _counts(None, runs, times)
-                    runs, times = runs[:0], times[:0]
-        yield _counts(list(seen), None, list(seen.values()))
-        yield _counts(None, runs, times)
+            for part in _slices(batch, 0):
+                found, _, texts = split_words(part.column(0))
+                words += [found.value_counts(), pa.array([(END, len(texts))], _COUNTED)]
+                runs.append(pa.StructArray.from_arrays(
+                    map(pa.array, np.unique(byte_runs(texts), return_counts=True)), ["values", "counts"]))
+                if sum(map(len, words)) + sum(map(len, runs)) > _HELD:
+                    yield from _summed(words, runs)
+                    words, runs = [], []
+        yield from _summed(words, runs)
 
     return stage(docs.select(F.col(text_col).cast("string"))
                  .mapInArrow(count, "word binary, run long, n long")
                  .groupBy("word", "run").agg(F.sum("n").alias("n")), "corpus-counts")
 
 
-def _counts(words, runs, n) -> pa.RecordBatch:
-    columns = [pa.nulls(len(n), t) if c is None else pa.array(c, t)
-               for c, t in ((words, pa.binary()), (runs, pa.int64()), (n, pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, ["word", "run", "n"])
+def _summed(words: list[pa.StructArray], runs: list[pa.StructArray]) -> Iterator[pa.RecordBatch]:
+    """One row for each word and each run that were counted in parts."""
+    for parts, column in ((words, "word"), (runs, "run")):
+        if parts:
+            sums = pa.table({"key": pa.chunked_array([p.field(0) for p in parts]),
+                             "n": pa.chunked_array([p.field(1) for p in parts])}) \
+                .group_by("key", use_threads=False).aggregate([("n", "sum")])
+            none = pa.nulls(len(sums))
+            yield from pa.table({
+                "word": (sums["key"] if column == "word" else none).cast(pa.binary()),
+                "run": (sums["key"] if column == "run" else none).cast(pa.int64()),
+                "n": sums["n_sum"]}).to_batches(max_chunksize=100_000)
 
 
 def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
@@ -248,50 +270,46 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
     probabilities of the text's words and its end; a null text has only the end.
     """
     words = counts.where("word is not null").select("word", "n")
-    train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    is_end = F.col("word") == F.lit(END).cast("binary")
+    train_tokens, distinct, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+        F.coalesce(F.sum(F.when(is_end, F.col("n"))), F.lit(0))).first()
     # No more than FREQUENT_WORDS words can be this frequent; they never leave the tasks.
     least = max(2, train_tokens // FREQUENT_WORDS + 1)
-    frequent = words.where(F.col("n") >= least).toPandas()
+    frequent = words.where((F.col("n") >= least) & ~is_end).toPandas()
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(
-        (fit_tree(counts), dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))))
+    model = spark.sparkContext.broadcast((
+        fit_tree(counts), pa.array(frequent["word"], pa.binary()).cast(pa.string()),
+        np.append(np.log10(frequent["n"].to_numpy(np.float64) + 1), 0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        tree, known = model.value
-        logs = {word: math.log10(n + 1) for word, n in known.items()}
+        tree, known, logs = model.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = batch.column(2).cast(pa.binary()).to_pylist()
-            for part in text_slices(texts, _SLICE):
-                split = [words_of(t) for t in texts[part]]
-                found, words, times, ends = [], [], [], [0]
-                for some in split:
-                    tokens = [*some, END]
-                    values = [logs[w] for w in tokens if w in logs]
-                    rare = Counter(w for w in tokens if w not in logs)
-                    words.extend(rare)
-                    times.extend(rare.values())
-                    ends.append(len(words))
-                    found.append((len(tokens), len(values), math.fsum(values)))
-                sizes, n_known, log_counts = zip(*found)
-                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                    [pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "n"]))
+            for part in _slices(batch, 2):
+                words, sizes, texts = split_words(part.column(2))
+                found = pc.index_in(words, value_set=known)
+                text, n = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+                is_rare = found.is_null()
+                n_rare = np.bincount(text[is_rare.to_numpy(zero_copy_only=False)], minlength=n)
+                log_counts = np.bincount(text, logs[found.fill_null(len(known)).to_numpy()], n)
+                rare = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), words.filter(is_rare).cast(pa.binary()))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(split))),
-                    *(c[part.start:part.stop] for c in batch.columns[:2]),
-                    pa.array(sizes, pa.int64()), pa.array(n_known, pa.int64()),
-                    pa.array(log_counts, pa.float64()), pa.array(tree.score(split)), rare],
+                    pa.array(np.arange(row, row + n)), part.column(0), part.column(1),
+                    pa.array(sizes + 1), pa.array(sizes - n_rare + (ends > 0)),
+                    pa.array(log_counts + math.log10(ends + 1)), pa.array(tree.score(texts)), rare],
                     ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "rare"])
-                row += len(split)
+                row += n
 
     doc_id = F.col(id_col).cast("long")
     scored = stage(docs.select(doc_id, held_out(doc_id, folds), F.col(text_col).cast("string"))
                    .mapInArrow(score, _SCORE), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
-    looked_up = rare.join(words.where(F.col("n") < least), "word") \
-        .groupBy("row").agg(F.sum("times").alias("rare_known"),
-                            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
+    looked_up = scored.select("row", F.explode("rare").alias("word")) \
+        .join(words.where(F.col("n") < least), "word") \
+        .groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"),
+                            F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     zero = F.lit(0)
     return scored.drop("rare").join(looked_up, "row", "left").select(
         "doc_id", "held_out", "n_tokens",

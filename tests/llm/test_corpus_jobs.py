@@ -266,3 +266,13 @@ def test_every_participant_gets_a_perspective(spark):
         "<|im_start|>user name=bob_lee\nYo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
         "<|im_start|>user\n?<|im_end|>\n")
     assert [ann.text[m.start:m.start + m.length] for m in ann.mask] == ["Hi<|im_end|>", "<|im_end|>"]
+
+
+def test_words_are_parted_by_ascii_space_alone():
+    import pyarrow as pa
+    rows = [None, "", " \t ", "A  b\x0b\x0cÉ c\x1cd\r\n", "x"]
+    words, sizes, texts = context_tree.split_words(pa.array(rows, pa.string()))
+    expected = [(r or "").encode().lower().split() for r in rows]
+    assert [w.encode() for w in words.to_pylist()] == [w for t in expected for w in t]
+    assert sizes.tolist() == [len(t) for t in expected]
+    assert [t.encode() for t in texts.to_pylist()] == [b" ".join(t) for t in expected]
