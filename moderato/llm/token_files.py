@@ -30,7 +30,6 @@ from moderato.sources.tables import read_table
 MAGIC = b"HUFTOK\x00\x01"
 _READ_BYTES = 4 << 20
 _ENCODE_BYTES = 1 << 20
-_ENCODED = "doc_id long, n_tokens long, payload binary, checkpoints binary"
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_json: str, end_id: int | None = None,
@@ -87,38 +86,27 @@ def write_token_files(tokens: DataFrame, folder: str, vocabulary: int) -> DataFr
     """
     lengths = code_lengths(token_counts(tokens, vocabulary)).tobytes()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(lengths)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+        coder, partition, path, footer = _coder(lengths), TaskContext.get().partitionId(), None, []
         for batch in batches:
             documents = batch.column(1).to_pylist()
             for part in text_slices(documents, _ENCODE_BYTES):
+                if path is None:
+                    path = f"{folder}/tokens-{partition:06d}-{uuid.uuid4().hex[:8]}.huf"
+                    out = create_file(path)
+                    out.write(MAGIC)
                 ids = documents[part]
                 sizes = np.array([len(x) // 2 for x in ids], np.int64)
                 data, n_bytes, checkpoints = coder.encode(
                     np.frombuffer(b"".join(ids), "<u2"), sizes)
-                ends, blocks = np.cumsum(n_bytes), np.cumsum(-(-sizes // coder.block))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[part.start:part.stop], pa.array(sizes),
-                    pa.array([data[b - n:b] for b, n in zip(ends, n_bytes)], pa.binary()),
+                out.write(data)
+                blocks = np.cumsum(-(-sizes // coder.block))
+                footer.append(pa.RecordBatch.from_arrays([
+                    batch.column(0)[part.start:part.stop], pa.array(sizes), pa.array(n_bytes),
                     pa.array([x.astype("<u4").tobytes()
                               for x in np.split(checkpoints, blocks[:-1])], pa.binary()),
-                ], ["doc_id", "n_tokens", "payload", "checkpoints"])
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        partition, path, footer = TaskContext.get().partitionId(), None, []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if path is None:
-                path = f"{folder}/tokens-{partition:06d}-{uuid.uuid4().hex[:8]}.huf"
-                out = create_file(path)
-                out.write(MAGIC)
-            payload = batch.column(2).to_pylist()
-            out.write(b"".join(payload))
-            footer.append(pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(x) for x in payload], pa.int64()),
-                 batch.column(3)], ["doc_id", "n_tokens", "n_bytes", "checkpoints"]))
+                ], ["doc_id", "n_tokens", "n_bytes", "checkpoints"]))
         if path is None:
             return
         table = pa.Table.from_batches(footer).replace_schema_metadata({"code_lengths": lengths})
@@ -131,7 +119,8 @@ def write_token_files(tokens: DataFrame, folder: str, vocabulary: int) -> DataFr
             "part": partition, "path": path, "n_docs": table.num_rows,
             "n_tokens": sum(table["n_tokens"].to_pylist())}])
 
-    files = tokens.select("doc_id", "ids").mapInArrow(encode, _ENCODED) \
+    # Ids are coded after the exchange: before it, the sampling of its ranges would code them too.
+    files = tokens.select("doc_id", "ids") \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id") \
         .mapInArrow(write, "part long, path string, n_docs long, n_tokens long")
     return stage(files, "token-file-list")
