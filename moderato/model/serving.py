@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moderato.functions.text import cleaned_text
 from moderato.operators import cleaning
 
 
@@ -32,3 +33,15 @@ def score_comments(df: DataFrame, model: PipelineModel) -> DataFrame:
     """
     cleaned = cleaning.clean_text(df.select("video_id", "update_at", "author_id", "text"))
     return cleaning.with_label_flags(project_predictions(model.transform(cleaned)))
+
+
+def label_comments(comments: DataFrame, model: PipelineModel) -> DataFrame:
+    """Comments with their predicted class code as ``label``, and all else as it was.
+
+    No row is dropped: a comment whose text is null or cleans to nothing keeps its label.
+    """
+    cleaned = comments.select(
+        F.struct(*comments.columns).alias("comment"), F.coalesce(cleaned_text("text"), F.lit("")).alias("text"))
+    label = F.when(F.col("text") != "", F.col("predicted_label").cast("int")).otherwise(F.col("comment.label"))
+    return model.transform(cleaned).select(
+        *[label.alias(c) if c == "label" else F.col("comment")[c].alias(c) for c in comments.columns])

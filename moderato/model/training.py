@@ -10,12 +10,13 @@ as frequency ranks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +60,6 @@ def feature_stages(num_features: int = features.NUM_FEATURES,
     ]
 
 
-def tuned_estimator(reg_params=REG_PARAMS, fit_intercepts=FIT_INTERCEPTS,
-                    train_ratio: float = TRAIN_RATIO, seed: int = SEED,
-                    parallelism: int = 4, num_features: int = features.NUM_FEATURES,
-                    min_doc_freq: int = features.MIN_DOC_FREQ) -> Pipeline:
-    """Feature stages then a train-validation split over the grid, refitting the best."""
-    lr = classifier()
-    tvs = TrainValidationSplit(estimator=lr, estimatorParamMaps=param_grid(
-        lr, reg_params, fit_intercepts), evaluator=f1_evaluator(), trainRatio=train_ratio,
-        seed=seed, parallelism=parallelism)
-    return Pipeline(stages=feature_stages(num_features, min_doc_freq) + [tvs])
-
-
 def fixed_estimator(reg_param: float, fit_intercept: bool,
                     num_features: int = features.NUM_FEATURES,
                     min_doc_freq: int = features.MIN_DOC_FREQ) -> Pipeline:
@@ -93,27 +82,35 @@ class TuningResult:
     scores: list[tuple[float, bool, float]]
 
 
-def fit_tuned(train: DataFrame, **options) -> TuningResult:
-    """Fit the tuned pipeline on cleaned rows (``text``, ``label_id``).
+def fit_tuned(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERCEPTS,
+              train_ratio: float = TRAIN_RATIO, seed: int = SEED, parallelism: int = 4,
+              num_features: int = features.NUM_FEATURES,
+              min_doc_freq: int = features.MIN_DOC_FREQ) -> TuningResult:
+    """Choose settings on the sides of ``tuning_split``, then fit them on all cleaned rows.
 
-    The training rows are cached for the duration of the fit, as every grid
-    point and the final refit read them.
+    Of equally good settings the first of the grid is taken. Features are computed once
+    and cached, as every grid point and the final fit read them.
     """
-    cached = train.select("text", "label_id").persist()
+    rows = tuning_split(train.select("text", "label_id"), 1 - train_ratio, seed)
+    stages = Pipeline(stages=feature_stages(num_features, min_doc_freq)).fit(rows)
+    data = stages.transform(rows).select("features", "label_index", "side").persist()
+    lr, evaluator = classifier(), f1_evaluator()
+    grid = param_grid(lr, reg_params, fit_intercepts)
+
+    def score(params) -> float:
+        fitted = lr.fit(data.where("side = 'fit'"), params)
+        return float(evaluator.evaluate(fitted.transform(data.where("side = 'validate'"))))
+
     try:
-        fitted = tuned_estimator(**options).fit(cached)
+        with ThreadPool(parallelism) as pool:
+            f1 = pool.map(score, grid)
+        best = max(range(len(grid)), key=lambda i: (f1[i], -i))
+        model = lr.fit(data, grid[best])
     finally:
-        cached.unpersist()
-    tvs_model = fitted.stages[-1]
-    assert isinstance(tvs_model, TrainValidationSplitModel)
-    best = tvs_model.bestModel
-    grid = tvs_model.getEstimatorParamMaps()
-    scores = []
-    for params, metric in zip(grid, tvs_model.validationMetrics):
-        values = {p.name: v for p, v in params.items()}
-        scores.append((float(values["regParam"]), bool(values["fitIntercept"]), float(metric)))
-    return TuningResult(with_decoder(fitted), float(best.getRegParam()),
-                        bool(best.getFitIntercept()), scores)
+        data.unpersist()
+    settings = [(float(p[lr.regParam]), bool(p[lr.fitIntercept])) for p in grid]
+    return TuningResult(with_decoder(PipelineModel(stages=[*stages.stages, model])),
+                        *settings[best], [(*s, f) for s, f in zip(settings, f1)])
 
 
 def tune_classifier(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERCEPTS,
@@ -162,8 +159,8 @@ def tuning_split(df: DataFrame, validation_ratio: float = 1 - TRAIN_RATIO,
                  seed: int = SEED) -> DataFrame:
     """Tag each row 'fit' or 'validate' by a seeded random split.
 
-    Uses the same split primitive as the train-validation tuner, so a rerun
-    with the same seed and input gives the same sides.
+    ``fit_tuned`` chooses settings on these sides; a rerun with the same seed and
+    input gives the same ones.
     """
     fit, validate = df.randomSplit([1 - validation_ratio, validation_ratio], seed)
     return fit.withColumn("side", F.lit("fit")).unionByName(

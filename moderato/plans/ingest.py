@@ -34,7 +34,8 @@ from moderato.operators.counts import ingest_counts as count_ingest
 from moderato.schemas import COMMENT_COLUMNS, COMMENT_KEY, SOURCE_LIST_SCHEMA
 from moderato.session import save_mode, scratch_path
 from moderato.sources.comment_table import append_comments as append_rows
-from moderato.sources.comment_table import read_comments, write_snapshot
+from moderato.sources.comment_table import create_tables as create_database
+from moderato.sources.comment_table import read_comments, require_key, write_snapshot
 from moderato.sources.pages import read_comment_pages as read_pages
 from moderato.sources.tables import read_table, table_path
 
@@ -281,6 +282,28 @@ def page_chain_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chains.page_chain_status(chains.order_page_chains(_pages(spark, tables_dir)))
 
 
+def stored_by_video(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per video of either table: its registration, and how many comments are stored up to when."""
+    stored = comments.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("stored"), F.max("update_at").alias("latest_comment"))
+    return videos.withColumn("registered", F.lit(True)).join(stored, "video_id", "full").select(
+        "video_id", F.coalesce("registered", F.lit(False)).alias("registered"), "last_update",
+        F.coalesce("stored", F.lit(0)).alias("stored"), "latest_comment")
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new database filled with the stored comments and the registry, reported by video."""
+    location = scratch_path(spark, "comment-database")
+    database = location.rpartition("/")[2].replace("-", "_")
+    create_database(spark, database, location=location)
+    for name, source, key in (("comments", "comment_store", COMMENT_KEY),
+                              ("videos", "video_registry", ["video_id"])):
+        table = f"{database}.{name}"
+        read_table(spark, tables_dir, source).select(*spark.table(table).columns).write.insertInto(table)
+        require_key(spark.table(table), key)
+    return stored_by_video(spark.table(f"{database}.comments"), spark.table(f"{database}.videos"))
+
+
 # Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
 
 def video_id_sql(c: str) -> str:
@@ -409,3 +432,9 @@ INGEST_COUNTS_SQL = (
 APPEND_COMMENTS_SQL = (
     f"{_STORE_SQL} UNION ALL SELECT video_id, update_at, author_id, text, label FROM "
     f"({ENFORCE_PRIMARY_KEY_SQL}) WHERE status = 'accepted'")
+CREATE_TABLES_SQL = (
+    "SELECT coalesce(v.video_id, c.video_id) AS video_id, v.video_id IS NOT NULL AS registered, "
+    "timezone('UTC', v.last_update) AS last_update, CAST(coalesce(c.stored, 0) AS BIGINT) AS stored, "
+    "c.latest_comment FROM video_registry v FULL JOIN (SELECT video_id, count(*) AS stored, "
+    "max(timezone('UTC', update_at)) AS latest_comment FROM comment_store GROUP BY video_id) c "
+    "ON v.video_id = c.video_id")

@@ -8,14 +8,21 @@ aggregate on ``video_id``.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from moderato.model import serving
 from moderato.operators import cleaning, counts
+from moderato.plans.lake import export_lake
 from moderato.plans.text import cleaned_sql
 from moderato.plans.training import trained_model
+from moderato.schemas import COMMENT_COLUMNS
+from moderato.session import scratch_path
+from moderato.sources.comment_table import read_comments, write_snapshot
+from moderato.sources.lake import read_dated_partitions
 from moderato.sources.tables import read_table
 
+
 def score_comments_with(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Clean, classify and flag comments with ``model`` (see ``model.serving``)."""
     return serving.score_comments(df, model)
@@ -53,6 +60,35 @@ def moderate_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_flags(score_comments(spark, tables_dir))
 
 
+def label_comment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored comment table with predicted labels, written anew and read back."""
+    path = scratch_path(spark, "labeled-comments")
+    comments = read_table(spark, tables_dir, "comment_store").select(*COMMENT_COLUMNS)
+    write_snapshot(serving.label_comments(comments, trained_model(spark, tables_dir).model), path)
+    return read_comments(spark, path)
+
+
+def counts_by_day(flagged: DataFrame) -> DataFrame:
+    """Each video's counts so far, as they stood after every day on which it had comments.
+
+    Days are counted first, so the running sum sees one row per video and day.
+    """
+    names = ("hate", "offensive", "clean")
+    daily = flagged.groupBy(F.to_date("update_at").alias("day"), "video_id").agg(
+        *[F.sum(c).alias(c) for c in names])
+    so_far = Window.partitionBy("video_id").orderBy("day")
+    return daily.select("day", "video_id", *[F.sum(c).over(so_far).alias(c) for c in names]) \
+        .withColumn("total", F.col("hate") + F.col("offensive") + F.col("clean"))
+
+
+def replay_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated comment lake classified, with each video's counts so far after every day."""
+    path = scratch_path(spark, "lake")
+    export_lake(read_table(spark, tables_dir, "comment_store"), path)
+    return counts_by_day(score_comments_with(
+        read_dated_partitions(spark, path), trained_model(spark, tables_dir).model))
+
+
 # Reference SQL (DuckDB) over the input tables, for tests of the jobs above.
 
 def _flag_sql(code: int) -> str:

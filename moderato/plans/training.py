@@ -114,7 +114,7 @@ def tune_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation weighted F1 of each grid point, and the chosen one."""
     result = trained_model(spark, tables_dir).tuning
     best = max(range(len(result.scores)), key=lambda i: (result.scores[i][2], -i))
-    rows = [(r, b, round(s, 6), i == best) for i, (r, b, s) in enumerate(result.scores)]
+    rows = [(r, b, s, i == best) for i, (r, b, s) in enumerate(result.scores)]
     schema = "reg_param double, fit_intercept boolean, weighted_f1 double, chosen boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -178,12 +178,13 @@ def evaluate_model(model: PipelineModel, tuning: training.TuningResult, train: D
     scored = serving.project_predictions(model.transform(test), keep_truth=True).select(
         F.col("label_id").cast("int").alias("truth"), "prediction")
     confusion = metrics.confusion_counts(scored).persist()
-    acc = metrics.accuracy(scored).first()
+    acc = confusion.agg(F.sum("n").alias("n"), (F.sum(F.when(F.col("truth") == F.col("prediction"), F.col("n"))
+                        .otherwise(0)) / F.sum("n")).alias("accuracy")).first()
     macro = metrics.macro_f1(confusion).first()
     confusion.unpersist()
-    row = (int(train.count()), int(acc["n"]), tuning.reg_param, tuning.fit_intercept,
-           None if acc["accuracy"] is None else round(float(acc["accuracy"]), 6),
-           None if macro["macro_f1"] is None else round(float(macro["macro_f1"]), 6))
+    row = (int(train.count()), int(acc["n"] or 0), tuning.reg_param, tuning.fit_intercept,
+           acc["accuracy"],
+           macro["macro_f1"])
     schema = T.StructType([
         T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
         T.StructField("reg_param", T.DoubleType()), T.StructField("fit_intercept", T.BooleanType()),

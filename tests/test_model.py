@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from moderato.model import features, metrics, training
+from moderato.model.serving import label_comments
+from moderato.plans import moderation
 from moderato.plans import training as training_plans
+from moderato.plans.lake import export_lake
+from moderato.schemas import COMMENT_SCHEMA
 from moderato.session import scratch_path
+from moderato.sources.lake import read_dated_partitions
+from moderato.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def test_term_frequency_sums_to_token_count_and_matches_hashing(spark):
@@ -113,9 +122,10 @@ def test_train_and_evaluate_beats_the_majority_class_on_held_out_rows(spark):
     majority = max(r["count"] for r in shares) / test.count()
     assert report.n_test == test.count() and report.n_train == train.count()
     assert report.accuracy > majority
-    reloaded = training.load_model(path)
-    assert sorted(training.predict_labels(reloaded, test, "p", ["text"]).collect()) == sorted(
-        training.predict_labels(training.load_model(path), test, "p", ["text"]).collect())
+    fitted, copy = training.fit_classifier(train, 0.01, True), scratch_path(spark, "test-copy")
+    training.save_model(fitted, copy)
+    assert rows_of(training.predict_labels(training.load_model(copy), test, "p", ["text"])) == rows_of(
+        training.predict_labels(fitted, test, "p", ["text"]))
 
 
 def test_unseen_class_code_is_an_error(spark):
@@ -128,3 +138,41 @@ def test_unseen_class_code_is_an_error(spark):
         assert "7" in str(error) or "Unseen" in str(error) or "unseen" in str(error)
     else:
         raise AssertionError("indexing an unseen class code should fail")
+
+
+def test_settings_are_scored_on_the_tuning_split(spark, sf01):
+    rows = training.tuning_split(training_plans.prepared_corpus(spark, sf01).where("split = 'train'")
+                                 .select("text", "label_id")).persist()
+    result = training_plans.trained_model(spark, sf01).tuning
+    data = PipelineModel(stages=result.model.stages[:-2]).transform(rows)
+    reg_param, fit_intercept, expected = result.scores[0]
+    fitted = training.classifier(reg_param, fit_intercept).fit(data.where("side = 'fit'"))
+    f1 = training.f1_evaluator().evaluate(fitted.transform(data.where("side = 'validate'")))
+    assert f1 == pytest.approx(expected, abs=1e-4)
+    assert (result.reg_param, result.fit_intercept) == max(result.scores, key=lambda s: s[2])[:2]
+
+
+def test_labeling_changes_labels_alone(spark, sf01):
+    stored = read_table(spark, sf01, "comment_store")
+    odd = spark.createDataFrame([("v", None, "a", None, None), ("v", None, "b", "!!", 7)], COMMENT_SCHEMA)
+    comments = stored.select(*odd.columns).unionByName(odd)
+    model = training_plans.trained_model(spark, sf01).model
+    labeled = label_comments(comments, model)
+    assert rows_of(labeled.drop("label")) == rows_of(comments.drop("label"))
+    assert rows_of(label_comments(labeled, model)) == rows_of(labeled)
+    assert {r.author_id: r.label for r in labeled.where("video_id = 'v'").collect()} == {"a": None, "b": 7}
+
+
+def test_replay_ends_with_the_counts_of_all_days(spark, sf01):
+    days = moderation.replay_by_day(spark, sf01).collect()
+    last = {}
+    for r in sorted(days, key=lambda r: r.day):
+        before = last.get(r.video_id)
+        assert before is None or (r.total > before.total and r.hate >= before.hate and r.clean >= before.clean)
+        last[r.video_id] = r
+    path = scratch_path(spark, "lake")
+    export_lake(read_table(spark, sf01, "comment_store"), path)
+    whole = moderation.count_flags(moderation.score_comments_with(
+        read_dated_partitions(spark, path), training_plans.trained_model(spark, sf01).model)).collect()
+    assert {(r.video_id, r.hate, r.offensive, r.clean, r.total) for r in whole} == {
+        (r.video_id, r.hate, r.offensive, r.clean, r.total) for r in last.values()}

@@ -8,6 +8,7 @@ from moderato.plans import ingest, lake, links, moderation, text, training
 from tests.conftest import duck_views, rows_of, sql_rows
 
 CASES = [
+    ("create_tables", ingest.create_tables, ingest.CREATE_TABLES_SQL),
     ("clean_and_count", moderation.clean_and_count, moderation.CLEAN_AND_COUNT_SQL),
     ("with_label_flags", moderation.with_label_flags, moderation.WITH_LABEL_FLAGS_SQL),
     ("label_counts_by_video", moderation.label_counts_by_video,

@@ -17,6 +17,7 @@ from moderato.plans.lake import append_to_lake, export_lake, lake_rows
 from moderato.schemas import COMMENT_SCHEMA, SOURCE_LIST_SCHEMA
 from moderato.session import local_path, scratch_path
 from moderato.sources import comment_table, csv_files, lake, source_list
+from moderato.sources.comment_table import require_key
 
 
 def _comments(spark):
@@ -157,3 +158,11 @@ def test_appending_a_load_to_the_lake_equals_a_full_export(spark, sf01):
     export_lake(spark.read.parquet(*result.comments_paths), full, fmt="csv")
     assert sorted(lake.read_lake(spark, incremental, "csv").collect()) == sorted(
         lake.read_lake(spark, full, "csv").collect())
+
+
+def test_keys_must_be_filled_and_unique(spark):
+    rows = [("a", 1), ("a", 2), ("b", 1)]
+    require_key(spark.createDataFrame(rows, "k string, n int"), ["k", "n"])
+    for bad in ([*rows, ("a", 1)], [*rows, (None, 1)]):
+        with pytest.raises(ValueError):
+            require_key(spark.createDataFrame(bad, "k string, n int"), ["k", "n"])
