@@ -42,7 +42,15 @@ def link_members(members: DataFrame, compare: Compare) -> DataFrame:
                 F.explode(F.sequence(F.lit(0), F.col("g.blocks") - 1)).alias("other")) \
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")) \
         .select("grp", "low", "high", "own", "node", "weight", "all", "payload")
+    return link_units(units, compare)
 
+
+def link_units(units: DataFrame, compare: Compare) -> DataFrame:
+    """``node, root, n_links`` from ``grp, low, high, own, node, weight, all, payload``; stored.
+
+    Rows with equal ``grp, low, high`` are one unit: its members whose ``own`` block is ``low`` are
+    compared with those of ``high``. Pairs with an earlier common group in ``all`` add no links.
+    """
     def compare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for rows in _units(batches):
@@ -84,6 +92,8 @@ def _link_unit(rows: dict[bytes, tuple], compare: Compare, out: list[tuple]) ->
     nodes = sorted(rows)
     left, right, (grp, *_), weights, groups, payloads = zip(*(rows[n] for n in nodes))
     left, right = np.flatnonzero(left), np.flatnonzero(right)
+    if not (len(left) and len(right)):
+        return
     weights = np.array(weights, np.float64)
     linked = compare([payloads[i] for i in left], [payloads[i] for i in right])
     linked = linked & (left[:, None] != right[None, :])

@@ -194,6 +194,20 @@ def test_pairs_at_the_threshold_share_a_cell():
     assert cells.sum(axis=1).mean() < 8  # far from a comparison with everything
 
 
+def test_links_across_cell_borders_are_found(spark, monkeypatch):
+    """Differences that point straight from one centre to another are the hardest to cover."""
+    centres = np.eye(64)[:3]
+    monkeypatch.setattr(vector_dedup, "fit_cells", lambda *_: centres)
+    angle = math.acos(0.951) / 2
+    pairs = [(a, b, math.pi / 4 + side * angle) for a, b in ((0, 1), (1, 2), (2, 0)) for side in (-1, 1)]
+    vectors = np.array([math.cos(t) * centres[a] + math.sin(t) * centres[b] for a, b, t in pairs])
+    for kind in ("float", "double"):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                      f"vec_id long, embedding array<{kind}>")
+        found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.similar_vectors(table).collect()}
+        assert found == {i: (1, i - i % 2) for i in range(6)}
+
+
 def test_context_tree_scores(spark, docs, texts):
     counts = context_tree.corpus_counts(docs)
     rows = context_tree.score_texts(docs, counts).collect()
