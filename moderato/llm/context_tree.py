@@ -4,6 +4,9 @@ A byte is eight binary decisions. For each of them, every context (the bytes bef
 ``DEPTH`` of them) has a Krichevsky-Trofimov estimate, and context-tree weighting mixes the
 estimates of all depths by how well each explained the corpus. Beside it stands a plain
 baseline: add-one probabilities of words.
+
+Contexts of up to ``SHORT`` bytes are few, whatever the corpus. The longer ones that end alike are
+a branch; tasks weight whole branches, so the tree as a whole is never in one place.
 """
 
 from __future__ import annotations
@@ -23,17 +26,21 @@ from moderato.llm.storage import stage
 from moderato.sources.tables import read_table
 
 DEPTH = 5
-CONTEXTS = 131_072  # a context in the tree makes up at least one part in so many of the corpus
+SHORT = 2
+LEAST = 2  # a context in the tree occurs so often, whatever the size of the corpus
 FREQUENT_WORDS = 500_000
+FREQUENT_RUNS = 1_000_000  # their scores are sent to all tasks; those of others are joined
 END = "\n"  # ends a text; words hold no white space
 _LEAD = 7  # ends before each text: with a byte itself, the eight bytes of an integer
 _SLICE = 4_000_000
-_STEP = 1 << 17
 _ROWS = 2048
+_BRANCH_RUNS = 10_000
 _HELD = 2_000_000
+_LONG = range(SHORT + 1, DEPTH + 1)
+Level = tuple[np.ndarray, np.ndarray]  # sorted contexts, and a row of counts for each
 _COUNTED = pa.struct([("values", pa.string()), ("counts", pa.int64())])
 _SCORE = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, " \
-         "log_counts double, score double, rare array<binary>"
+         "log_counts double, score double, rare array<binary>, rare_runs array<long>"
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
@@ -58,19 +65,19 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as bytes, each between ``_LEAD`` ends and one; which bytes are theirs; their starts."""
+def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as bytes, each between ``_LEAD`` ends and one; which bytes are theirs."""
     framed = pc.binary_join_element_wise(END * _LEAD, texts, END, "")
     ends = np.cumsum(pc.binary_length(framed).to_numpy(), dtype=np.int64)
     starts = np.concatenate([[0], ends[:-1]])
     own = np.ones(ends[-1], bool)
     own[starts[:, None] + np.arange(_LEAD)] = False
-    return np.frombuffer(framed.buffers()[2], np.uint8)[:ends[-1]], own, starts
+    return np.frombuffer(framed.buffers()[2], np.uint8)[:ends[-1]], own
 
 
 def byte_runs(texts: pa.Array) -> np.ndarray:
     """Each byte with the ``DEPTH`` before it, as a number with the last byte lowest."""
-    stream, own, _ = _stream(texts)
+    stream, own = _stream(texts)
     eight = np.ndarray((len(stream) - _LEAD,), ">u8", stream, strides=(1,))
     return eight[own[_LEAD:]].astype(np.int64) & ((1 << 8 * (DEPTH + 1)) - 1)
 
@@ -99,32 +106,6 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heap[:, 2::2], heap[:, 3::2]
 
 
-@dataclass
-class ContextTree:
-    """Probabilities of the next symbol after every context, and the way to longer contexts.
-
-    A symbol is a byte; bytes too rare to have contexts share one, and are equally likely in it.
-    """
-
-    symbols: np.ndarray  # the symbol of each byte
-    log10: np.ndarray  # a row for each context, a column for each symbol
-    longer: np.ndarray  # [context, symbol before it] -> context, of a higher number; 0: none
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each text, as ``split_words`` gives it, with its end."""
-        stream, own, starts = _stream(texts)
-        symbols, width = self.symbols[stream], self.log10.shape[1]
-        longer, log10, values = self.longer.ravel(), self.log10.ravel(), np.zeros(len(stream))
-        for first in range(_LEAD, len(stream), _STEP):
-            last = min(first + _STEP, len(stream))
-            context = step = np.ones(last - first, np.int32)
-            for back in range(1, DEPTH + 1):
-                step = longer.take(step * width + symbols[first - back:last - back])
-                context = np.maximum(context, step)
-            values[first:last] = log10.take(context * width + symbols[first:last])
-        return np.add.reduceat(values * own, starts)
-
-
 def _explained(counts: np.ndarray) -> np.ndarray:
     """Log-probability of the counted symbols for each binary decision; a few rows at a time."""
     return np.concatenate([_log_kt(*_decisions(np.maximum(counts[i:i + _ROWS], 0)))
@@ -133,63 +114,159 @@ def _explained(counts: np.ndarray) -> np.ndarray:
 
 def symbol_table(common: np.ndarray) -> tuple[np.ndarray, int]:
     """The symbol of every byte, the last one shared, and the power of two that has room for all."""
-    symbols = np.full(256, len(common), np.int32)
+    symbols = np.full(256, len(common), np.int64)
     symbols[common] = np.arange(len(common))
     return symbols, 1 << int(len(common)).bit_length()
 
 
-def build_tree(common: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weight the tree from the contexts of each depth (sorted numbers) and their next symbols.
+def _levels(runs: np.ndarray, n: np.ndarray, symbols: np.ndarray, width: int, depths: range) -> list[Level]:
+    """The contexts of each depth that are in the tree, and how often each symbol follows them.
 
     A context's number has its last byte lowest, so without its highest byte it is the shorter
-    context. Counts of a context that none of its longer ones covers stand as one more of them.
+    context. The empty context is always in the tree.
     """
-    symbols, width = symbol_table(common)
-    first = np.cumsum([1, *(len(names) for names, _ in levels)])  # the empty context is number 1
-    longer = np.zeros((first[-1], len(common) + 1), np.int32)
-    parents = [np.zeros(0, np.int64)]
-    for depth in range(1, len(levels)):
-        names, shorter = levels[depth][0], levels[depth - 1][0]
-        parent = np.searchsorted(shorter, names & ((1 << 8 * (depth - 1)) - 1))
-        before = symbols[names >> 8 * (depth - 1)]
-        longer[first[depth - 1] + parent, before] = first[depth] + np.arange(len(names))
-        parents.append(parent)
-
-    # From the longest contexts up: how well does each explain the corpus, alone and split?
-    stay, below = [np.zeros(0)] * len(levels), np.zeros((0, width - 1))
-    for depth in range(len(levels) - 1, -1, -1):
-        names, counts = levels[depth]
+    levels = []
+    for depth in depths:
+        names, row = np.unique(runs >> 8 & _mask(depth), return_inverse=True)
+        counts = np.bincount(row * width + symbols[runs & 255], n, len(names) * width).reshape(-1, width)
+        kept = counts.sum(axis=1) >= (LEAST if depth else 0)
+        levels.append((names[kept], counts[kept]))
+    return levels
+
+
+def _mask(depth: int) -> int:
+    return (1 << 8 * depth) - 1
+
+
+def _parents(levels: list[Level], depths: range) -> list[np.ndarray]:
+    """The places of the shorter contexts in the level before, for each level; none for the first."""
+    return [np.zeros(0, np.int64)] + [
+        np.searchsorted(shorter, names & _mask(depth))
+        for depth, (shorter, _), (names, _) in zip(depths, levels, levels[1:])]
+
+
+def _sum_rows(places: np.ndarray, n: int, *tables: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which of ``n`` places have rows, and each table's sums of them."""
+    order = np.argsort(places, kind="stable")
+    filled, first = np.unique(places[order], return_index=True)
+    out = [np.zeros(n, bool), *(np.zeros((n, t.shape[1])) for t in tables)]
+    out[0][filled] = True
+    for total, table in zip(out[1:], tables):
+        if len(filled):
+            total[filled] = np.add.reduceat(table[order], first, axis=0)
+    return tuple(out)
+
+
+def _weigh(levels: list[Level], parents: list[np.ndarray],
+           longer: tuple[np.ndarray, ...] | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The weight of each context against its longer ones, and how well the first level explains.
+
+    From the longest contexts up: how well does each explain the corpus, alone and split? Counts
+    of a context that none of its longer ones covers stand as one more of them. ``longer`` has, for
+    the last level, which contexts have longer ones, what these explain and their counts.
+    """
+    stay, below = [np.zeros(0)] * len(levels), np.zeros(0)
+    for i in range(len(levels) - 1, -1, -1):
+        counts = levels[i][1]
         own = _explained(counts)
-        inner = np.zeros(len(names), bool)
-        if len(below):
-            inner[parents[depth + 1]] = True
-            split, rest = np.zeros_like(own), counts.copy()
-            np.add.at(split, parents[depth + 1], below)
-            np.subtract.at(rest, parents[depth + 1], levels[depth + 1][1])
-            split += _explained(rest)
-        else:
-            split = own
-        odds = np.exp(np.clip(split - own, -700, 700))
-        stay[depth] = np.where(inner[:, None], 1 / (1 + odds), 1).astype(np.float32)
-        below = np.where(inner[:, None], np.logaddexp(own, split) - math.log(2), own)
-
-    log10 = np.zeros(longer.shape, np.float32)
-    symbol, mixed, left = np.arange(len(common) + 1), np.zeros((1, 1)), np.ones((1, 1))
-    for depth, (names, counts) in enumerate(levels):
-        if depth:  # what shorter contexts decided passes on, with the weight they left
-            mixed, left = mixed[parents[depth]], left[parents[depth]]
+        stay[i], below = np.ones_like(own), own
+        if longer is not None and longer[0].any():
+            inner, split, covered = longer
+            split = split[inner] + _explained(counts[inner] - covered[inner])
+            stay[i][inner] = 1 / (1 + np.exp(np.clip(split - own[inner], -700, 700)))
+            below = own.copy()
+            below[inner] = np.logaddexp(own[inner], split) - math.log(2)
+        if i:
+            longer = _sum_rows(parents[i], len(levels[i - 1][0]), below, counts)
+    return stay, below
+
+
+def _mix(levels: list[Level], parents: list[np.ndarray], stay: list[np.ndarray], mixed: np.ndarray,
+         left: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each context's chances of a one, and what the last level passes on to longer contexts.
+
+    What shorter contexts decided is in ``mixed``, a row for each context of the first level, and
+    the weight they left in ``left``.
+    """
+    chances = []
+    for i, (_, counts) in enumerate(levels):
+        if i:
+            mixed, left = mixed[parents[i]], left[parents[i]]
         zeros, ones = _decisions(counts)
         one = (ones + 0.5) / (zeros + ones + 1)
-        chance = mixed + left * one
-        total, node = np.zeros((len(names), len(symbol))), np.ones(len(symbol), np.int64)
-        for bit in range(width.bit_length() - 2, -1, -1):
-            is_one = symbol >> bit & 1
-            total += np.log10(np.where(is_one, chance[:, node - 1], 1 - chance[:, node - 1]))
+        chances.append(mixed + left * one)
+        mixed, left = mixed + left * one * stay[i], left * (1 - stay[i])
+    return chances, mixed, left
+
+
+@dataclass
+class ShortContexts:
+    """The tree down to contexts of ``SHORT`` bytes, and what it passes on to the longer ones.
+
+    A symbol is a byte; bytes that occur less than ``LEAST`` times share one, equally likely in it.
+    """
+
+    symbols: np.ndarray  # the symbol of each byte
+    width: int
+    levels: list[Level]
+    chances: list[np.ndarray]
+    mixed: np.ndarray
+    left: np.ndarray
+
+    def score(self, runs: np.ndarray, n: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each ``wanted`` run, given all runs of its branch."""
+        levels = _levels(runs, n, self.symbols, self.width, _LONG)
+        parents = _parents(levels, _LONG)
+        stay, _ = _weigh(levels, parents)
+        above = np.searchsorted(self.levels[-1][0], levels[0][0] & _mask(SHORT))
+        chances, _, _ = _mix(levels, parents, stay, self.mixed[above], self.left[above])
+        runs = runs[wanted]
+        symbol, values = self.symbols[runs & 255], np.zeros(len(runs))
+        for depth, ((names, _), chance) in enumerate(zip(self.levels + levels, self.chances + chances)):
+            if len(names):
+                code = runs >> 8 & _mask(depth)
+                row = np.minimum(np.searchsorted(names, code), len(names) - 1)
+                found = names[row] == code
+                values[found] = self._log10(chance, row[found], symbol[found])
+        return values
+
+    def _log10(self, chance: np.ndarray, row: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        total, node = np.zeros(len(row)), np.ones(len(row), np.int64)
+        for bit in range(self.width.bit_length() - 2, -1, -1):
+            is_one, one = symbol >> bit & 1, chance[row, node - 1]
+            total += np.log10(np.where(is_one, one, 1 - one))
             node = 2 * node + is_one
-        log10[first[depth]:first[depth + 1]] = total
-        mixed, left = mixed + left * one * stay[depth], left * (1 - stay[depth])
-    log10[:, -1] -= math.log10(max(1, 256 - len(common)))
-    return ContextTree(symbols, log10, longer)
+        shared = self.symbols.max()
+        n_shared = np.count_nonzero(self.symbols == shared)
+        return total - np.where(symbol == shared, math.log10(n_shared), 0)
+
+
+def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of some whole branches at a time, from rows sorted by branch, the first column."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        size += batch.num_rows
+        if size >= _BRANCH_RUNS:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            starts = np.flatnonzero(np.diff(columns[0])) + 1
+            done = 0
+            while len(starts) and starts[-1] > done:
+                # As many branches as fit, but at least one.
+                end = starts[max(np.searchsorted(starts, done + _BRANCH_RUNS, "right") - 1,
+                                 np.searchsorted(starts, done, "right"))]
+                yield [c[done:end] for c in columns[1:]]
+                done = end
+            held, size = [[c[done:] for c in columns]], len(columns[0]) - done
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)][1:]
+
+
+def _by_branch(runs: DataFrame) -> DataFrame:
+    """``branch, run, n, wanted``, dealt out by the ``SHORT`` last bytes of the context."""
+    code = F.shiftright("run", 8)
+    return runs.select((code % (1 << 8 * (SHORT + 1))).alias("branch"), "run", "n", "wanted") \
+        .repartition(F.col("branch") % (1 << 8 * SHORT)).sortWithinPartitions("branch")
 
 
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -230,36 +307,55 @@ def _summed(words: list[pa.StructArray], runs: list[pa.StructArray]) -> Iterator
                 "n": sums["n_sum"]}).to_batches(max_chunksize=100_000)
 
 
-def fit_tree(counts: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
-    """The context tree of ``corpus_counts``.
+def fit_tree(runs: DataFrame) -> ShortContexts:
+    """The short contexts of the tree of all ``run, n``, weighted against all the longer ones."""
+    short = runs.groupBy((F.col("run") % (1 << 8 * (SHORT + 1))).alias("run")) \
+        .agg(F.sum("n").alias("n")).toPandas()
+    codes, n = short["run"].to_numpy(np.int64), short["n"].to_numpy(np.float64)
+    symbols, width = symbol_table(np.flatnonzero(np.bincount(codes & 255, n, 256) >= LEAST))
+    depths = range(SHORT + 1)
+    levels = _levels(codes, n, symbols, width, depths)
+    if not len(codes):  # nothing learnt: every byte is as likely
+        levels[0] = (np.zeros(1, np.int64), np.zeros((1, width)))
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n, _ in _branches(batches):
+            longer = _levels(codes, n, symbols, width, _LONG)
+            _, below = _weigh(longer, _parents(longer, _LONG))
+            names, row = np.unique(longer[0][0] & _mask(SHORT), return_inverse=True)
+            _, split, covered = _sum_rows(row, len(names), below, longer[0][1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.int64()), *(pa.array([r.tobytes() for r in t], pa.binary())
+                                                for t in (split, covered))], ["code", "split", "covered"])
+
+    found = _by_branch(runs.withColumn("wanted", F.lit(False))) \
+        .mapInArrow(explain, "code long, split binary, covered binary").toPandas()
+    tables = [np.frombuffer(b"".join(found[c]), np.float64).reshape(len(found), size)
+              for c, size in (("split", width - 1), ("covered", width))]
+    places = np.searchsorted(levels[-1][0], found["code"].to_numpy(np.int64))
+    parents = _parents(levels, depths)
+    stay, _ = _weigh(levels, parents, _sum_rows(places, len(levels[-1][0]), *tables))
+    return ShortContexts(symbols, width, levels, *_mix(levels, parents, stay, np.zeros((1, 1)), np.ones((1, 1))))
+
+
+def score_runs(runs: DataFrame, tree: ShortContexts) -> DataFrame:
+    """``run, value`` of the ``wanted`` rows of ``run, n, wanted``: log10 probabilities; stored."""
+    shared = runs.sparkSession.sparkContext.broadcast(tree)
 
-    A context is in the tree if it makes up at least 1 / ``contexts`` of the corpus. No more than
-    ``contexts`` of a depth can do so, which bounds what is sent to the tasks.
-    """
-    runs = counts.where("run is not null").select(
-        F.shiftright("run", 8).alias("code"), (F.col("run") % 256).cast("int").alias("next"), "n")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    least = max(2, total / contexts)
-    common = np.sort(runs.groupBy("next").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                     .toPandas()["next"].to_numpy(np.int64))
-    symbols, width = symbol_table(common)
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        runs = runs.groupBy((F.col("code") % (1 << 8 * depth)).alias("code"), "next") \
-            .agg(F.sum("n").alias("n"))
-        if depth == DEPTH - 1:
-            runs = stage(runs, "context-counts")
-        frequent = runs.groupBy("code").agg(
-            F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("nexts")) \
-            .where(F.col("total") >= least) \
-            .select("code", F.explode("nexts").alias("next")).select("code", "next.*").toPandas()
-        names, row = np.unique(frequent["code"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((len(names), width))
-        np.add.at(table, (row, symbols[frequent["next"]]), frequent["n"])
-        levels.insert(0, (names, table))
-    if not len(levels[0][0]):  # nothing learnt: every byte is as likely
-        levels = [(np.zeros(1, np.int64), np.zeros((1, width)))]
-    return build_tree(common, levels)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n, wanted in _branches(batches):
+            if wanted.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(codes[wanted]), pa.array(shared.value.score(codes, n, wanted))], ["run", "value"])
+
+    return stage(_by_branch(runs).mapInArrow(score, "run long, value double"), "run-scores")
+
+
+def _least_frequent(runs: DataFrame, most: int) -> int:
+    """The lowest count that no more than ``most`` runs reach."""
+    sizes = runs.groupBy("n").agg(F.count(F.lit(1)).alias("runs")).toPandas().sort_values("n", ascending=False)
+    few = sizes["n"][sizes["runs"].cumsum() <= most]
+    return int(few.min()) if len(few) else int(sizes["n"].max() if len(sizes) else 0) + 1
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -276,15 +372,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
         F.coalesce(F.sum(F.when(is_end, F.col("n"))), F.lit(0))).first()
     # No more than FREQUENT_WORDS words can be this frequent; they never leave the tasks.
     least = max(2, train_tokens // FREQUENT_WORDS + 1)
-    frequent = words.where((F.col("n") >= least) & ~is_end).toPandas()
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast((
-        fit_tree(counts), pa.array(frequent["word"], pa.binary()).cast(pa.string()),
-        np.append(np.log10(frequent["n"].to_numpy(np.float64) + 1), 0)))
+    frequent = words.where((F.col("n") >= least) & ~is_end).toArrow()
+    runs = counts.where("run is not null").select("run", "n")
+    tree = fit_tree(runs)
+    often = score_runs(runs.withColumn("wanted", F.col("n") >= _least_frequent(runs, FREQUENT_RUNS)), tree).toArrow()
+    model = docs.sparkSession.sparkContext.broadcast((
+        often["run"].to_numpy(), np.append(often["value"].to_numpy(), 0), frequent["word"].combine_chunks().cast(pa.string()),
+        np.append(np.log10(frequent["n"].to_numpy() + 1.0), 0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        tree, known, logs = model.value
+        known_runs, values, known, logs = model.value
+        known_runs = pa.array(known_runs)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in _slices(batch, 2):
@@ -296,11 +395,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
                 log_counts = np.bincount(text, logs[found.fill_null(len(known)).to_numpy()], n)
                 rare = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), words.filter(is_rare).cast(pa.binary()))
+                own_runs = pa.array(byte_runs(texts))
+                place = pc.index_in(own_runs, value_set=known_runs)
+                first = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64))
+                is_new = place.is_null()
+                new_before = np.append(0, np.cumsum(is_new.to_numpy(zero_copy_only=False)))
+                rare_runs = pa.ListArray.from_arrays(pa.array(new_before[first], pa.int32()), own_runs.filter(is_new))
+                scores = np.add.reduceat(values[place.fill_null(len(known_runs)).to_numpy()], first[:-1])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + n)), part.column(0), part.column(1),
                     pa.array(sizes + 1), pa.array(sizes - n_rare + (ends > 0)),
-                    pa.array(log_counts + math.log10(ends + 1)), pa.array(tree.score(texts)), rare],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "rare"])
+                    pa.array(log_counts + math.log10(ends + 1)), pa.array(scores), rare, rare_runs],
+                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score", "rare", "rare_runs"])
                 row += n
 
     doc_id = F.col(id_col).cast("long")
@@ -310,14 +416,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
         .join(words.where(F.col("n") < least), "word") \
         .groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"),
                             F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+    others = scored.select("row", F.explode("rare_runs").alias("run"))
+    wanted = others.select("run").distinct().select("run", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted"))
+    run_logs = others.join(score_runs(runs.withColumn("wanted", F.lit(False)).union(wanted), tree), "run") \
+        .groupBy("row").agg(F.sum("value").alias("run_logs"))
     zero = F.lit(0)
-    return scored.drop("rare").join(looked_up, "row", "left").select(
+    return scored.drop("rare", "rare_runs").join(looked_up, "row", "left").join(run_logs, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
          - F.col("n_tokens") * math.log10(train_tokens + distinct + 1)).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("run_logs", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

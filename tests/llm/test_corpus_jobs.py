@@ -222,6 +222,21 @@ def test_context_tree_scores(spark, docs, texts):
     assert longest.score > -0.5 * len(texts[4][1])  # random bytes would take 2.4 for each
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    """Passages of random letters that occur four times in a million letters are still recognized."""
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passages, other = [noise(25_000) for _ in range(10)], noise(300)
+    passage, rows = passages[0][:300], [(i, passages[i % 10]) for i in range(40)]
+    counts = context_tree.corpus_counts(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = spark.createDataFrame([(1, passage), (2, other), (3, None), (4, "É" + passage)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in context_tree.score_texts(asked, counts).collect()}
+    assert scores[1] > 0.2 * scores[2]
+    monkeypatch.setattr(context_tree, "FREQUENT_RUNS", 50)  # how scores reach the tasks changes nothing
+    again = {r.doc_id: r.score for r in context_tree.score_texts(asked, counts).collect()}
+    assert again == pytest.approx(scores)
+
+
 def test_languages_switch_within_a_text(spark):
     rng = random.Random(2)
     pick = lambda parts: "".join(rng.choice(parts) for _ in range(3))
