@@ -20,8 +20,9 @@ HASHTAG_PATTERN = r"#(\w+)"
 # A link: a scheme prefix or a 'www' plus any character, then a tail of URL characters.
 URL_PATTERN = (r"(?:https?|ftp|file):/{2,3}[-\w+&@#/%=~|$?!:,.]*"
                r"|(?:www.)+[-\w+&@#/%=~|$?!:,.]*")
-# An e-mail address: local part, '@', domain, '.', letters.
-EMAIL_PATTERN = r"[\w.-]+@[\w.-]+\.[a-zA-Z]+"
+# An e-mail address: local part, '@', domain, '.', letters. It starts where a run of such characters
+# starts or the last address ended, and the local part is never tried again shorter: linear time.
+EMAIL_PATTERN = r"(?:\G|(?<![\w.-]))[\w.-]++@[\w.-]+\.[a-zA-Z]+"
 
 # Vowels of the Vietnamese alphabet and the five tone marks they may carry
 # (acute, grave, hook above, tilde, dot below).

@@ -17,11 +17,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.model import features
-from moderato.session import created_here
+from moderato.sources import versions
 
 REG_PARAMS = (0.1, 0.01)
 FIT_INTERCEPTS = (False, True)
@@ -80,6 +80,7 @@ class TuningResult:
     reg_param: float
     fit_intercept: bool
     scores: list[tuple[float, bool, float]]
+    n_rows: int
 
 
 def fit_tuned(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERCEPTS,
@@ -94,6 +95,7 @@ def fit_tuned(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERC
     rows = tuning_split(train.select("text", "label_id"), 1 - train_ratio, seed)
     stages = Pipeline(stages=feature_stages(num_features, min_doc_freq)).fit(rows)
     data = stages.transform(rows).select("features", "label_index", "side").persist()
+    n_rows = data.count()
     lr, evaluator = classifier(), f1_evaluator()
     grid = param_grid(lr, reg_params, fit_intercepts)
 
@@ -110,7 +112,7 @@ def fit_tuned(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERC
         data.unpersist()
     settings = [(float(p[lr.regParam]), bool(p[lr.fitIntercept])) for p in grid]
     return TuningResult(with_decoder(PipelineModel(stages=[*stages.stages, model])),
-                        *settings[best], [(*s, f) for s, f in zip(settings, f1)])
+                        *settings[best], [(*s, f) for s, f in zip(settings, f1)], n_rows)
 
 
 def tune_classifier(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERCEPTS,
@@ -139,20 +141,19 @@ def predict_labels(model: PipelineModel, df: DataFrame, output_col: str = "predi
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the fitted pipeline.
+    """Persist the fitted pipeline at ``path`` in place of an earlier one.
 
-    An earlier copy in a folder made by this run is replaced; an existing
-    folder from elsewhere is never removed (the save fails instead).
+    ``load_model`` finds the earlier model until this one is complete, also if
+    the save stops on the way.
     """
-    writer = model.write()
-    if created_here(path):
-        writer = writer.overwrite()
-    writer.save(path)
+    version = versions.new_version(path)
+    model.write().save(version)
+    versions.publish(SparkSession.active(), version)
 
 
 def load_model(path: str) -> PipelineModel:
-    """Restore a fitted pipeline (once, at the start of a scoring job)."""
-    return PipelineModel.load(path)
+    """Restore the current fitted pipeline (once, at the start of a scoring job)."""
+    return PipelineModel.load(versions.resolve(SparkSession.active(), path))
 
 
 def tuning_split(df: DataFrame, validation_ratio: float = 1 - TRAIN_RATIO,

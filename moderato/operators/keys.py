@@ -43,6 +43,11 @@ def latest_comment_time(comments: DataFrame) -> DataFrame:
     return comments.groupBy("video_id").agg(F.max("update_at").alias("latest"))
 
 
+def merge_latest(latest: DataFrame, more: DataFrame) -> DataFrame:
+    """The latest time per video of two tables of ``latest_comment_time``."""
+    return latest.unionByName(more).groupBy("video_id").agg(F.max("latest").alias("latest"))
+
+
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, videos: DataFrame,
                       latest: DataFrame | None = None) -> DataFrame:
     """Keep rows strictly later than their registered video's latest stored row.

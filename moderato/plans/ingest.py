@@ -16,13 +16,18 @@ the tables afterwards; a load that stops on the way leaves them as they were,
 so running it again gives what an undisturbed run gives. A further load of the
 same pages adds nothing: every row it could add is at or before its video's
 cutoff or has a stored key.
+
+Loads hand on the latest comment time of every video, so a further load reads
+no stored comments for its cutoffs, and they merge the folders that earlier
+loads left. ``open_tables`` and ``load_into`` keep all this under one path for
+loads by separate applications.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +36,12 @@ from moderato.functions import times
 from moderato.functions.urls import video_id_from_url as video_id_expr
 from moderato.operators import chains, keys, threads
 from moderato.operators.counts import ingest_counts as count_ingest
-from moderato.schemas import COMMENT_COLUMNS, COMMENT_KEY, SOURCE_LIST_SCHEMA
+from moderato.schemas import COMMENT_COLUMNS, COMMENT_KEY, LOAD_TIME, SOURCE_LIST_SCHEMA
 from moderato.session import save_mode, scratch_path
+from moderato.sources import versions
 from moderato.sources.comment_table import append_comments as append_rows
 from moderato.sources.comment_table import create_tables as create_database
-from moderato.sources.comment_table import read_comments, require_key, write_snapshot
+from moderato.sources.comment_table import merge_folders, read_comments, require_key, write_snapshot
 from moderato.sources.pages import read_comment_pages as read_pages
 from moderato.sources.tables import read_table, table_path
 
@@ -49,8 +55,9 @@ class IngestResult:
 
     comments_paths: tuple[str, ...]
     registry_path: str
-    rejects_path: str
-    accepted_path: str
+    rejects_path: str | None = None
+    accepted_path: str | None = None
+    latest_path: str | None = None
 
 
 def requested_pages(pages: DataFrame, requested: DataFrame) -> DataFrame:
@@ -66,21 +73,22 @@ def incoming_comments(pages: DataFrame, requested: DataFrame) -> DataFrame:
 
 def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
                   comments_paths: Sequence[str], registry_path: str,
-                  run_at: dt.datetime | None = None, load_path: str | None = None) -> IngestResult:
+                  run_at: dt.datetime | None = None, load_path: str | None = None,
+                  latest_path: str | None = None) -> IngestResult:
     """Run one incremental load on top of the comment table in ``comments_paths``.
 
     Everything is written below ``load_path``, by default a new folder under the
-    checkpoint folder: the accepted rows (``comments``), the rejected rows with
-    their reason (``rejects``) and the updated registry (``videos``). Pass the
-    paths of the result to the next load. To merge many small folders, write
-    ``read_comments`` of them as a new snapshot.
-
-    The stored table is scanned once for the latest comment time of each
-    requested video; that small table drives both the cutoff and the pruning
-    of the registry. Rows of a cut-off video are later than all its stored
-    rows, so stored keys are only read for requested videos that have stored
-    comments but no registry row. Rows without a whole key pass the cutoff, so
-    that the key check rejects them and they are kept with the reason.
+    checkpoint folder: the accepted rows with the run time as ``loaded_at``
+    (``comments``), the rejected rows with their reason (``rejects``), the updated
+    registry (``videos``) and the latest comment time of every video (``latest``).
+    Pass the paths of the result to the next load.
+
+    Only a load without ``latest_path`` scans the stored comments for the latest
+    times, which drive the cutoff and the pruning of the registry. Rows of a
+    cut-off video are later than all its stored rows, so stored keys are only read
+    if requested videos have stored comments but no registry row. Rows without a
+    whole key pass the cutoff, so that the key check rejects them and they are kept
+    with the reason.
     """
     load_path = load_path or scratch_path(spark, "load")
 
@@ -92,23 +100,62 @@ def load_comments(spark: SparkSession, source_list: DataFrame, pages: DataFrame,
     stored = read_comments(spark, *comments_paths)
     videos = spark.read.parquet(registry_path)
     requested = write(keys.requested_ids(source_list), "requested")
-    latest = write(keys.latest_comment_time(stored.join(requested, "video_id", "left_semi")), "latest")
+    known = spark.read.parquet(latest_path) if latest_path else write(keys.latest_comment_time(stored), "stored-latest")
+    latest = known.join(requested, "video_id", "left_semi")
 
     incoming = incoming_comments(pages, requested)
     keyless = F.greatest(*(F.col(c).isNull() for c in COMMENT_KEY))
     cut = keys.newer_than_stored(incoming.where(~keyless), stored, videos, latest) \
         .unionByName(incoming.where(keyless))
     exposed = latest.select("video_id").join(videos.select("video_id"), "video_id", "left_anti")
-    exposed_stored = stored.join(exposed, "video_id", "left_semi")
+    exposed_stored = stored.limit(0) if exposed.isEmpty() else stored.join(exposed, "video_id", "left_semi")
     checked = write(keys.enforce_primary_key(cut, exposed_stored), "checked")
 
     write(keys.rejected_rows(checked), "rejects")
-    accepted = write(keys.accepted_rows(checked).select(*COMMENT_COLUMNS), "comments")
+    accepted = write(keys.accepted_rows(checked).select(
+        *COMMENT_COLUMNS, times.run_time_literal(run_at).alias(LOAD_TIME)), "comments")
     with_comments = latest.select("video_id").unionByName(accepted.select("video_id"))
     write(keys.prune_empty_videos(
         keys.upsert_videos(videos, requested, run_at), with_comments, requested), "videos")
-    return IngestResult((*comments_paths, f"{load_path}/comments"), f"{load_path}/videos",
-                        f"{load_path}/rejects", f"{load_path}/comments")
+    write(keys.merge_latest(known, keys.latest_comment_time(accepted)), "latest")
+    comments = merge_folders(spark, [*comments_paths, f"{load_path}/comments"], f"{load_path}/merged")
+    return IngestResult(comments, f"{load_path}/videos", f"{load_path}/rejects", f"{load_path}/comments",
+                        f"{load_path}/latest")
+
+
+def open_tables(spark: SparkSession, root: str, comments_paths: Sequence[str], registry_path: str) -> None:
+    """Begin a series of loads under ``root`` with the tables as they are stored."""
+    _publish_tables(spark, versions.new_version(root), IngestResult(tuple(comments_paths), registry_path))
+
+
+def current_tables(spark: SparkSession, root: str) -> IngestResult:
+    """The tables after the last complete load into ``root``."""
+    found = spark.read.schema(_TABLES_SCHEMA).json(f"{versions.resolve(spark, root)}/tables").first()
+    return IngestResult(**{**found.asDict(), "comments_paths": tuple(found["comments_paths"])})
+
+
+def load_into(spark: SparkSession, root: str, source_list: DataFrame, pages: DataFrame,
+              run_at: dt.datetime | None = None) -> IngestResult:
+    """One load on top of the current tables of ``root``, which then become those after the load.
+
+    Loads may come from separate applications, one at a time. A load that stops on the way
+    changes nothing: run it again.
+    """
+    tables, load_path = current_tables(spark, root), versions.new_version(root)
+    result = load_comments(spark, source_list, pages, tables.comments_paths, tables.registry_path, run_at,
+                           load_path, tables.latest_path)
+    _publish_tables(spark, load_path, result)
+    return result
+
+
+_TABLES_SCHEMA = ("comments_paths array<string>, registry_path string, rejects_path string, accepted_path string, "
+                  "latest_path string")
+
+
+def _publish_tables(spark: SparkSession, load_path: str, tables: IngestResult) -> None:
+    row = [getattr(tables, f.name) for f in fields(tables)]
+    spark.createDataFrame([(list(row[0]), *row[1:])], _TABLES_SCHEMA).write.json(f"{load_path}/tables")
+    versions.publish(spark, load_path)
 
 
 def load_from_tables(spark: SparkSession, tables_dir: str,

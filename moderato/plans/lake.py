@@ -72,7 +72,7 @@ def export_lake_job(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> D
     """The whole comment table exported to a headered CSV lake, read back."""
     path = scratch_path(spark, "lake")
     export_lake(_store(spark, tables_dir), path, fmt)
-    return lake.read_lake(spark, path, fmt)
+    return lake.read_lake(spark, path, fmt, multi_line=False)
 
 
 def refresh_lake(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> DataFrame:
@@ -80,7 +80,7 @@ def refresh_lake(spark: SparkSession, tables_dir: str, fmt: str = "csv") -> Data
     result = load_from_tables(spark, tables_dir)
     path = scratch_path(spark, "lake")
     export_lake(read_comments(spark, *result.comments_paths), path, fmt)
-    return lake.read_lake(spark, path, fmt)
+    return lake.read_lake(spark, path, fmt, multi_line=False)
 
 
 def daily_counts(lake_df: DataFrame) -> DataFrame:

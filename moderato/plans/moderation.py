@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moderato.functions.times import utc_wall_clock
 from moderato.model import serving
 from moderato.operators import cleaning, counts
 from moderato.plans.lake import export_lake
@@ -68,13 +69,19 @@ def label_comment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_comments(spark, path)
 
 
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every video the ten stored comments that a moderator should read first."""
+    return serving.most_likely_hateful(read_table(spark, tables_dir, "comment_store"),
+                                       trained_model(spark, tables_dir).model)
+
+
 def counts_by_day(flagged: DataFrame) -> DataFrame:
     """Each video's counts so far, as they stood after every day on which it had comments.
 
     Days are counted first, so the running sum sees one row per video and day.
     """
     names = ("hate", "offensive", "clean")
-    daily = flagged.groupBy(F.to_date("update_at").alias("day"), "video_id").agg(
+    daily = flagged.groupBy(F.to_date(utc_wall_clock("update_at")).alias("day"), "video_id").agg(
         *[F.sum(c).alias(c) for c in names])
     so_far = Window.partitionBy("video_id").orderBy("day")
     return daily.select("day", "video_id", *[F.sum(c).over(so_far).alias(c) for c in names]) \

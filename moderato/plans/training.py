@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from moderato.model import features, metrics, serving, training
 from moderato.operators import cleaning
 from moderato.plans.text import cleaned_sql
+from moderato.schemas import CLASS_NAMES
 from moderato.session import scratch_path
 from moderato.sources.tables import read_table, table_path
 
@@ -166,8 +167,7 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "reloaded_prediction")
 
 
-def evaluate_model(model: PipelineModel, tuning: training.TuningResult, train: DataFrame,
-                   test: DataFrame) -> DataFrame:
+def evaluate_model(model: PipelineModel, tuning: training.TuningResult, test: DataFrame) -> DataFrame:
     """One row: training and test row counts, chosen settings, test accuracy and macro F1.
 
     Predictions are decoded to the original class codes before scoring; the
@@ -182,7 +182,7 @@ def evaluate_model(model: PipelineModel, tuning: training.TuningResult, train: D
                         .otherwise(0)) / F.sum("n")).alias("accuracy")).first()
     macro = metrics.macro_f1(confusion).first()
     confusion.unpersist()
-    row = (int(train.count()), int(acc["n"] or 0), tuning.reg_param, tuning.fit_intercept,
+    row = (tuning.n_rows, int(acc["n"] or 0), tuning.reg_param, tuning.fit_intercept,
            acc["accuracy"],
            macro["macro_f1"])
     schema = T.StructType([
@@ -194,18 +194,55 @@ def evaluate_model(model: PipelineModel, tuning: training.TuningResult, train: D
 
 
 def train_and_evaluate_model(train: DataFrame, test: DataFrame, path: str) -> DataFrame:
-    """Fit the tuned classifier on ``train``, save it to ``path`` and report on ``test``."""
+    """Fit the tuned classifier on ``train``, make it the model at ``path`` and report on ``test``.
+
+    The report is also added to those of earlier models (``model_reports``).
+    """
     result = training.fit_tuned(train)
+    report = evaluate_model(result.model, result, test)
     training.save_model(result.model, path)
-    return evaluate_model(result.model, result, train, test)
+    report.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{path}/reports")
+    return report
+
+
+def model_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The evaluation of every model that was saved at ``path``, with the time."""
+    return spark.read.parquet(f"{path}/reports")
+
+
+def compare_models(comments: DataFrame, old: PipelineModel, new: PipelineModel) -> DataFrame:
+    """Per video: comments of each class by either model, and how many change class."""
+    code = F.col("predicted_label").cast("int")
+    before = old.transform(cleaning.clean_text(comments.select("video_id", "text"))).select(
+        "video_id", "text", code.alias("before"))
+    both = new.transform(before).select("video_id", "before", code.alias("now"))
+    classes = sorted(CLASS_NAMES.items(), reverse=True)
+    return both.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(F.col("before") == c).alias(f"{name}_before") for c, name in classes],
+        *[F.count_if(F.col("now") == c).alias(name) for c, name in classes],
+        F.count_if(F.col("before") != F.col("now")).alias("changed"))
+
+
+def retrain_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How stored comments change class when the model is trained again with the dev rows.
+
+    The second model replaces the first at one path; either is loaded from there.
+    """
+    corpus, path = read_table(spark, tables_dir, "labeled_corpus"), scratch_path(spark, "retrained")
+    test = _split(corpus_rows(corpus), "test")
+    models = []
+    for splits in (TRAIN_SPLITS[:1], TRAIN_SPLITS):
+        train = _split(corpus_rows(corpus.where(F.col("split").isin(*splits))), "train")
+        train_and_evaluate_model(train, test, path)
+        models.append(training.load_model(path))
+    return compare_models(read_table(spark, tables_dir, "comment_store"), *models)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, tune and save the classifier, and report held-out quality."""
     trained = trained_model(spark, tables_dir)
-    rows = prepared_corpus(spark, tables_dir)
-    return evaluate_model(trained.model, trained.tuning, _split(rows, "train"),
-                          _split(rows, "test"))
+    return evaluate_model(trained.model, trained.tuning, _split(prepared_corpus(spark, tables_dir), "test"))
 
 
 # Reference SQL (DuckDB) over the input tables, for tests of the jobs above.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moderato.plans.ingest import RUN_AT, load_comments
+from moderato.plans.ingest import RUN_AT, load_comments, load_from_tables
 from moderato.plans.lake import export_lake
 from moderato.plans.links import collect_links
 from moderato.plans.training import trained_model
@@ -29,7 +30,27 @@ def collect_and_moderate(spark: SparkSession, tables_dir: str) -> DataFrame:
                            table_path(tables_dir, "video_registry"), RUN_AT)
     lake, sink = scratch_path(spark, "lake"), scratch_path(spark, "counts")
     export_lake(read_comments(spark, *loaded.comments_paths), lake)
+    return count_lake(spark, tables_dir, lake, sink).join(
+        spark.read.parquet(loaded.registry_path), "video_id", "left")
+
+
+def count_lake(spark: SparkSession, tables_dir: str, lake: str, sink: str) -> DataFrame:
+    """Stream the current lake from its beginning; its counts replace those in ``sink``."""
     stream.run_until_caught_up(stream.moderate_lake(
         spark, lake, trained_model(spark, tables_dir).model, sink, scratch_path(spark, "checkpoint"),
         max_files_per_trigger=None, trigger={"availableNow": True}))
-    return stream.read_counts(spark, sink).join(spark.read.parquet(loaded.registry_path), "video_id", "left")
+    return stream.read_counts(spark, sink)
+
+
+def republish_and_recount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-video counts of a lake that was replaced after a load, with each video's total before it.
+
+    Both lakes have one path and both counts one sink, where readers find the latest complete ones.
+    """
+    lake, sink = scratch_path(spark, "lake"), scratch_path(spark, "counts")
+    export_lake(read_table(spark, tables_dir, "comment_store"), lake)
+    before = count_lake(spark, tables_dir, lake, sink)
+    export_lake(read_comments(spark, *load_from_tables(spark, tables_dir).comments_paths), lake)
+    after = count_lake(spark, tables_dir, lake, sink)
+    return after.join(before.select("video_id", F.col("total").alias("total_before")), "video_id", "left") \
+        .fillna(0, ["total_before"])

@@ -21,6 +21,9 @@ COMMENT_SCHEMA = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
+# Run time of the load that added a comment; comments from before the first load lack it.
+LOAD_TIME = "loaded_at"
+
 # The video registry.
 VIDEO_SCHEMA = T.StructType([
     T.StructField("video_id", T.StringType()),

@@ -141,3 +141,39 @@ def test_a_load_run_again_after_a_stop_equals_an_undisturbed_one(spark, sf01, mo
     assert first == second
     assert len(first[0]) > spark.read.parquet(f"{sf01}/comment_store.parquet").count()
 
+
+
+def test_a_further_load_reads_no_stored_comments_for_its_cutoffs(spark, sf01, monkeypatch):
+    from moderato.plans import ingest
+    links, pages = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("share_links", "comment_pages"))
+    half = pages.withColumn("items", F.slice("items", 11, 10))  # a first load sees older items only
+    first = load_comments(spark, links, half, [f"{sf01}/comment_store.parquet"], f"{sf01}/video_registry.parquet")
+    read, scan = [], keys.latest_comment_time
+    monkeypatch.setattr(ingest.keys, "latest_comment_time", lambda df: read.append(df.inputFiles()) or scan(df))
+
+    def further(latest_path):
+        read.clear()
+        result = load_comments(spark, links, pages, first.comments_paths, first.registry_path, _t(0, 0, 0),
+                               latest_path=latest_path)
+        return [sorted(spark.read.parquet(*p).collect(), key=repr) for p in (
+            [result.accepted_path], [result.rejects_path], [result.registry_path], [result.latest_path])]
+
+    scanned = further(None)
+    assert any("comment_store" in f or "merged" in f for files in read for f in files)
+    carried = further(first.latest_path)
+    assert len(read) == 1 and all(f.rpartition("/")[0].endswith("/comments") for f in read[0])  # the accepted rows
+    assert carried == scanned and len(carried[0]) > 0
+
+
+def test_loads_by_separate_runs_build_on_each_other(spark, sf01):
+    from moderato.plans import ingest
+    root, tables = scratch_path(spark, "test-loads"), [f"{sf01}/comment_store.parquet"]
+    links, pages = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("share_links", "comment_pages"))
+    ingest.open_tables(spark, root, tables, f"{sf01}/video_registry.parquet")
+    ingest.load_into(spark, root, links, pages, ingest.RUN_AT)
+    once = spark.read.parquet(*ingest.load_from_tables(spark, sf01).comments_paths)
+    for _ in range(2):
+        current = ingest.current_tables(spark, root)
+        assert sorted(spark.read.parquet(*current.comments_paths).select(*COMMENT_SCHEMA.names).collect(), key=repr) \
+            == sorted(once.select(*COMMENT_SCHEMA.names).collect(), key=repr)
+        ingest.load_into(spark, root, links, pages)  # adds nothing

@@ -141,12 +141,10 @@ def test_existing_folders_of_callers_are_never_replaced(spark, tmp_path):
     target = tmp_path / "existing"
     target.mkdir()
     (target / "keep.txt").write_text("made up for the test")
-    with pytest.raises(Exception):
-        lake.write_daily_partitions(lake_rows(_comments(spark)), str(target))
+    lake.write_daily_partitions(lake_rows(_comments(spark)), str(target))
     with pytest.raises(Exception):
         comment_table.write_snapshot(_comments(spark), str(target))
-    with pytest.raises(Exception):
-        save_model(PipelineModel(stages=[]), str(target))
+    save_model(PipelineModel(stages=[]), str(target))
     assert (target / "keep.txt").read_text() == "made up for the test"
 
 
@@ -166,3 +164,15 @@ def test_keys_must_be_filled_and_unique(spark):
     for bad in ([*rows, ("a", 1)], [*rows, (None, 1)]):
         with pytest.raises(ValueError):
             require_key(spark.createDataFrame(bad, "k string, n int"), ["k", "n"])
+
+
+def test_many_loads_leave_few_folders(spark):
+    paths, root = [], scratch_path(spark, "test-merge")
+    for i in range(40):
+        path = f"{root}/{i}"
+        spark.range(i * 3, i * 3 + 3).select(F.concat(F.lit("v"), "id").alias("video_id"),
+                                             F.timestamp_seconds("id").alias("loaded_at")).write.parquet(path)
+        paths = comment_table.merge_folders(spark, [*paths, path], f"{path}-merged")
+        assert len(paths) <= 5  # each has more than twice the rows of all after it
+    rows = comment_table.read_comments(spark, *paths, load_time=True).collect()
+    assert sorted((int(r.video_id[1:]), int(r.loaded_at.timestamp())) for r in rows) == [(i, i) for i in range(120)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +77,16 @@ def test_alphabet_has_26_ascii_and_67_other_letters():
 def test_sanitize_for_export(spark):
     values = [' a\r\n"b"\t ', " x　", "x\u001f", "tail\\", None, '""']
     assert _apply(spark, fn.sanitize_text, values) == ["a  b", "x", "x", "tail\\", None, ""]
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000, "a@" * 500_000, "a@" + "b" * 1_000_000, "a.b-" * 250_000 + "@x.y"])
+def test_long_words_are_cleaned_in_linear_time(spark, text):
+    start = time.monotonic()
+    _apply(spark, fn.strip_emails, [text])
+    assert time.monotonic() - start < 20
+
+
+def test_addresses_that_touch_each_other(spark):
+    texts = ["a@b.com-x@y.z", "a@b.c@d.e", "é.a@b.co", "a@b.com1@c.de", "x@y", "@a.b", "..@..a"]
+    plain = re.compile(r"[\w.-]+@[\w.-]+\.[a-zA-Z]+", re.ASCII)
+    assert _apply(spark, fn.strip_emails, texts) == [plain.sub("", t) for t in texts]
