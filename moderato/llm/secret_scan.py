@@ -207,9 +207,11 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts of the patterns, a digest of their spans, and all spans."""
     spans = F.col("spans")
-    patterns = F.filter(spans, lambda s: s["kind"].isin(*KINDS[:3]))
-    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
+
+    def only(*kinds: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return find_secrets(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", *counts[:3], F.sha2(_listed(patterns), 256).alias("base_sha256"),
+        "doc_id", *counts[:3], F.sha2(_listed(only(*KINDS[:3])), 256).alias("base_sha256"),
         _listed(spans).alias("spans"), *counts[3:])

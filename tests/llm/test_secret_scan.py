@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import random
 import re
 
 import pytest
 
-from moderato.llm.secret_scan import find_secrets, secret_spans
+from moderato.llm.secret_scan import document_secrets, find_secrets, secret_spans
 
 RANDOM = random.Random(11)
 
@@ -77,23 +78,39 @@ def test_tokens_are_confirmed_by_header_and_signature():
     assert kinds("eyes.open.wide ey.ey.ey") == []
 
 
+PATTERNS = [("assign", re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
+                                  re.I | re.A), 2, 12),
+            ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18), ("hex", re.compile("[0-9a-f]+"), 0, 16)]
+
+
+def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+    order = {name: i for i, (name, *_) in enumerate(PATTERNS)}
+    return sorted(((name, m.start(), m.end()) for name, pattern, group, least in PATTERNS
+                   for m in pattern.finditer(text or "") if len(m[group]) >= least), key=lambda s: (s[1], order[s[0]]))
+
+
 def test_patterns_equal_their_plain_definition(spark):
     words = ["password", "API_KEY", "apikey", "Token", "secret", "passwd", "AKIA", "AKIA" + "Z9" * 7, '"', "'", " ", ":",
              "=", "\n", "deadbeef", "0123456789abcdef", "é", "ſecret=longenoughvalue", "a.b-c_d/e+f=", "x" * 12, "K"]
     texts = ["".join(RANDOM.choice(words) for _ in range(RANDOM.randrange(60))) for _ in range(400)] + [None, ""]
-    plain = [("assign", re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
-                                   re.I | re.A), 2, 12), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
-             ("hex", re.compile("[0-9a-f]+"), 0, 16)]
     rows = spark.createDataFrame([(i // 2, t, "other") for i, t in enumerate(texts)], "id long, body string, spans string")
     found = sorted((r.doc_id, [tuple(s) for s in r.spans]) for r in find_secrets(rows, "id", "body").collect())
-    order = {name: i for i, (name, *_) in enumerate(plain)}
-    expected = sorted((i // 2, sorted(((name, m.start(), m.end()) for name, pattern, group, least in plain
-                                       for m in pattern.finditer(t or "") if len(m[group]) >= least),
-                                      key=lambda s: (s[1], order[s[0]]))) for i, t in enumerate(texts))
-    assert found == expected
+    assert found == sorted((i // 2, plain_spans(t)) for i, t in enumerate(texts))
     assert find_secrets(rows.limit(0), "id", "body").count() == 0
 
 
+def test_digest_of_stored_documents(spark, sf01):
+    texts = dict(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect())
+    rows = document_secrets(spark, sf01).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == name for s in spans) for name, *_ in PATTERNS)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert r.spans == listed  # the stored documents hold no keys or tokens
+
+
 @pytest.mark.parametrize("text", ["ey" * 300_000, "eyA." * 200_000, "MI" * 300_000, "token " * 100_000,
                                   "token" + " " * 600_000, "AKIA" * 200_000, "3082" * 200_000])
 def test_long_texts_take_linear_time(text):
