@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ FREQUENT_RUNS = 1_000_000  # their scores are sent to all tasks; those of others
 END = "\n"  # ends a text; words hold no white space
 _LEAD = 7  # ends before each text: with a byte itself, the eight bytes of an integer
 _SLICE = 4_000_000
+_SCORED_RUNS = 500_000
 _ROWS = 2048
 _BRANCH_RUNS = 10_000
 _HELD = 2_000_000
@@ -75,11 +77,17 @@ def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(framed.buffers()[2], np.uint8)[:ends[-1]], own
 
 
-def byte_runs(texts: pa.Array) -> np.ndarray:
-    """Each byte with the ``DEPTH`` before it, as a number with the last byte lowest."""
+def byte_runs(texts: pa.Array, most: int = _SLICE) -> Iterator[np.ndarray]:
+    """Each byte with the ``DEPTH`` before it, as a number with the last byte lowest.
+
+    They come in order, at most ``most`` at a time, since a run takes eight times its byte's memory.
+    """
     stream, own = _stream(texts)
-    eight = np.ndarray((len(stream) - _LEAD,), ">u8", stream, strides=(1,))
-    return eight[own[_LEAD:]].astype(np.int64) & ((1 << 8 * (DEPTH + 1)) - 1)
+    eight, own = np.ndarray((len(stream) - _LEAD,), ">u8", stream, strides=(1,)), own[_LEAD:]
+    for start in range(0, len(own), most):
+        runs = eight[start:start + most][own[start:start + most]].astype(np.int64)
+        runs &= (1 << 8 * (DEPTH + 1)) - 1
+        yield runs
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -281,8 +289,8 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             for part in _slices(batch, 0):
                 found, _, texts = split_words(part.column(0))
                 words += [found.value_counts(), pa.array([(END, len(texts))], _COUNTED)]
-                runs.append(pa.StructArray.from_arrays(
-                    map(pa.array, np.unique(byte_runs(texts), return_counts=True)), ["values", "counts"]))
+                runs += [pa.StructArray.from_arrays(map(pa.array, np.unique(some, return_counts=True)),
+                                                    ["values", "counts"]) for some in byte_runs(texts)]
                 if sum(map(len, words)) + sum(map(len, runs)) > _HELD:
                     yield from _summed(words, runs)
                     words, runs = [], []
@@ -319,14 +327,19 @@ def fit_tree(runs: DataFrame) -> ShortContexts:
         levels[0] = (np.zeros(1, np.int64), np.zeros((1, width)))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All branches of a short context are in one task, which sums them up.
+        sums: dict[int, np.ndarray] = {}
         for codes, n, _ in _branches(batches):
             longer = _levels(codes, n, symbols, width, _LONG)
             _, below = _weigh(longer, _parents(longer, _LONG))
             names, row = np.unique(longer[0][0] & _mask(SHORT), return_inverse=True)
             _, split, covered = _sum_rows(row, len(names), below, longer[0][1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), *(pa.array([r.tobytes() for r in t], pa.binary())
-                                                for t in (split, covered))], ["code", "split", "covered"])
+            for name, row in zip(names.tolist(), np.hstack([split, covered])):
+                sums[name] = sums[name] + row if name in sums else row.copy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums.keys(), pa.int64()), *(pa.array([r[part].tobytes() for r in sums.values()], pa.binary())
+                                                  for part in (slice(width - 1), slice(width - 1, None)))],
+            ["code", "split", "covered"])
 
     found = _by_branch(runs.withColumn("wanted", F.lit(False))) \
         .mapInArrow(explain, "code long, split binary, covered binary").toPandas()
@@ -383,7 +396,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         known_runs, values, known, logs = model.value
-        known_runs = pa.array(known_runs)
+        known_runs = pd.Index(known_runs)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in _slices(batch, 2):
@@ -395,13 +408,22 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
                 log_counts = np.bincount(text, logs[found.fill_null(len(known)).to_numpy()], n)
                 rare = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), words.filter(is_rare).cast(pa.binary()))
-                own_runs = pa.array(byte_runs(texts))
-                place = pc.index_in(own_runs, value_set=known_runs)
                 first = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64))
-                is_new = place.is_null()
-                new_before = np.append(0, np.cumsum(is_new.to_numpy(zero_copy_only=False)))
-                rare_runs = pa.ListArray.from_arrays(pa.array(new_before[first], pa.int32()), own_runs.filter(is_new))
-                scores = np.add.reduceat(values[place.fill_null(len(known_runs)).to_numpy()], first[:-1])
+                scores, n_new, new, done = np.zeros(n), np.zeros(n, np.int64), [], 0
+                for runs in byte_runs(texts, _SCORED_RUNS):
+                    if not len(runs):
+                        continue
+                    place = known_runs.get_indexer(runs)  # -1, the last value, is a zero
+                    is_new = place < 0
+                    new.append(runs[is_new])
+                    # The texts that these runs are from, the first and last perhaps only in part.
+                    some = slice(*np.searchsorted(first, [done, done + len(runs) - 1], "right") - [1, 0])
+                    starts = np.maximum(first[some], done) - done
+                    scores[some] += np.add.reduceat(values[place], starts)
+                    n_new[some] += np.add.reduceat(is_new, starts, dtype=np.int64)
+                    done += len(runs)
+                rare_runs = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(n_new)), pa.int32()), pa.array(np.concatenate(new)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + n)), part.column(0), part.column(1),
                     pa.array(sizes + 1), pa.array(sizes - n_rare + (ends > 0)),
