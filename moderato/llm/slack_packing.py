@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,27 +72,34 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
     ``ids`` are little-endian unsigned 32-bit integers. ``part`` and ``place`` number the
     pieces of each length within a task. A null text counts as empty.
     """
-    end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
+    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encode_text, part = encoder(tokenizer_json, 4).encode, TaskContext.get().partitionId()
-        seen = [0] * (capacity + 1)
+        encode, part = encoder(tokenizer_json, 4).encode, TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            texts = batch.column(1).to_pylist()
             for some in text_slices(texts):
-                rows = []
-                for doc_id, text in zip(doc_ids[some], texts[some]):
-                    ids = encode_text(text) + end
-                    for i in range(0, len(ids), width):
-                        length = len(ids[i:i + width]) // 4
-                        rows.append((doc_id, i // width, i // 4, length, ids[i:i + width], part,
-                                     seen[length]))
-                        seen[length] += 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(),
-                         pa.int64())
+                ids = encode(texts[some], end)
+                sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
+                n = -(-sizes // capacity)
+                doc = np.repeat(np.arange(len(sizes)), n)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
+                length = np.minimum(sizes[doc] - piece * capacity, capacity)
+                # Number the pieces of each length.
+                order = np.argsort(length, kind="stable")
+                counts = np.bincount(length, minlength=capacity + 1)
+                place = np.empty_like(length)
+                place[order] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+                place += seen[length]
+                seen += counts
+                ends = np.concatenate([[0], np.cumsum(4 * length)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                    [batch.column(0)[some.start:some.stop].take(pa.array(doc)), pa.array(piece.astype(np.int32)),
+                     pa.array(piece * capacity), pa.array(length),
+                     pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), ids.buffers()[2]]),
+                     pa.array(np.full(len(doc), part, np.int32)), pa.array(place)],
                     ["doc_id", "piece", "start", "length", "ids", "part", "place"])
 
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))

@@ -33,43 +33,42 @@ _ENCODE_BYTES = 1 << 20
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_json: str, end_id: int | None = None,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids``: every whole text's token ids as little-endian unsigned 16-bit integers.
+                       id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, np.ndarray]:
+    """``doc_id, ids``, stored, and how often each id occurs in all documents.
 
-    A null text counts as empty; ``end_id`` is appended to every document.
+    ``ids`` are every whole text's token ids as little-endian unsigned 16-bit integers. A null text
+    counts as empty; ``end_id`` is appended to every document.
     """
     end = b"" if end_id is None else np.array([end_id], "<u2").tobytes()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_json, 2).encode
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, counts, names = encoder(tokenizer_json, 2).encode, np.zeros(1 << 16, np.int64), ["doc_id", "ids", "counts"]
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in text_slices(texts):
-                ids = pa.array([encode_text(t) + end for t in texts[part]], pa.binary())
+                ids = encode(texts[part], end)
+                counts += np.bincount(np.frombuffer(ids.buffers()[2], "<u2"), minlength=len(counts))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part.start:part.stop], ids], ["doc_id", "ids"])
+                    [batch.column(0)[part.start:part.stop], ids, pa.nulls(len(ids), pa.binary())], names)
+        # One more row for the task, without a document.
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                          pa.array([counts.tobytes()], pa.binary())], names)
 
-    source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return source.mapInArrow(encode, "doc_id long, ids binary")
-
-
-def token_counts(tokens: DataFrame, size: int) -> np.ndarray:
-    """How often each id below ``size`` occurs in the ``uint16`` ids of all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            documents = batch.column(0).to_pylist()
-            for part in text_slices(documents, _ENCODE_BYTES):
-                counts += np.bincount(np.frombuffer(b"".join(documents[part]), "<u2"), minlength=size)
+            for task in batch.column(0).to_pylist():
+                counts += np.frombuffer(task, np.int64)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long") \
+    source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    tokens = stage(source.mapInArrow(tokenize, "doc_id long, ids binary, counts binary"), "token-ids")
+    rows = tokens.select("counts").where("counts is not null").mapInArrow(add, "id long, n long") \
         .groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # at most a row for each known id
-    counts = np.zeros(size, np.int64)
+    counts = np.zeros(1 << 16, np.int64)
     counts[rows["id"]] = rows["n"]
-    return counts
+    return tokens.where("counts is null").select("doc_id", "ids"), counts
 
 
 @functools.lru_cache(maxsize=4)
@@ -77,14 +76,14 @@ def _coder(lengths: bytes) -> Coder:
     return Coder(np.frombuffer(lengths, np.uint8))
 
 
-def write_token_files(tokens: DataFrame, folder: str, vocabulary: int) -> DataFrame:
+def write_token_files(tokens: DataFrame, counts: np.ndarray, folder: str) -> DataFrame:
     """Write ``doc_id, ids`` as files in ``folder``; returns a row for each file.
 
     Documents are range-partitioned by id, so files and the documents in them ascend
     (null ids first). A task that is run again writes a file of another name, and only
-    files of completed tasks are listed. ``tokens`` is read twice and should be stored.
+    files of completed tasks are listed. ``counts`` has the number of every id.
     """
-    lengths = code_lengths(token_counts(tokens, vocabulary)).tobytes()
+    lengths = code_lengths(counts).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -182,8 +181,7 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     the end id, and their CRC-32.
     """
     tokenizer = read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    tokens = stage(tokenize_documents(read_table(spark, tables_dir, "documents"), tokenizer,
-                                      end_id=2), "token-ids")
-    files = write_token_files(tokens, scratch_path(spark, "token-files"), vocabulary=1 << 16)
+    tokens, counts = tokenize_documents(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    files = write_token_files(tokens, counts, scratch_path(spark, "token-files"))
     return read_token_files(files).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -9,6 +9,9 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 _CACHED_WORDS = 500_000
@@ -50,6 +53,9 @@ class WordEncoder(dict):
             raise ValueError(f"ids of this tokenizer need more than {width} bytes")
         self._type = {2: "H", 4: "I"}[width]
         spec = json.loads(tokenizer_json)
+        self._special = [token["content"] for token in spec["added_tokens"]]
+        if any(token["normalized"] for token in spec["added_tokens"]):
+            raise ValueError("added tokens must be matched before texts are normalized")
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
         split = [s for s in steps if s["type"] == "Split"]
         if steps[-1]["type"] != "ByteLevel" or len(steps) != 1 + len(split):
@@ -85,17 +91,37 @@ class WordEncoder(dict):
         self[word] = data
         return data
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of one text; null counts as empty."""
-        if not text:
-            return b""
-        if self._space and _SPACE_IN_RUN.search(text):
-            return self._encode(text)
+    def _is_whole(self, text: str) -> bool:
+        """True for a text that can't be encoded word by word."""
+        return any(name in text for name in self._special) or bool(self._space and _SPACE_IN_RUN.search(text))
+
+    def _encode_whole(self, text: str) -> bytes:
+        if any(name in text for name in self._special):  # the tokenizer finds its added tokens itself
+            return array.array(self._type, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self._encode(text)
+
+    def encode(self, texts: list[str | None], end: bytes = b"") -> pa.BinaryArray:
+        """Ids of each text with ``end`` after them; null counts as empty.
+
+        Each distinct word of the texts is looked up once, then the words' ids are put together.
+        """
         if len(self) > _CACHED_WORDS:  # words met since the last time stay known
             self._older = dict(self)
             self.clear()
-        first, *words = text.split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, words))
+        texts = [t or "" for t in texts]
+        whole = [self._is_whole(t) for t in texts]
+        lists = pc.split_pattern(pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        first = lists.offsets.to_numpy()  # no space stands before a text's first word
+        heads = lists.flatten().take(pa.array(first[:-1])).to_pylist()
+        heads = [self._encode_whole(t) if w else self._encode(head) for t, w, head in zip(texts, whole, heads)]
+        known = list(map(self.__getitem__, words.dictionary.to_pylist()))
+        pieces = words.indices.to_numpy().astype(np.int64)
+        pieces[first[:-1]] = len(known) + np.arange(len(texts))
+        pieces = np.insert(pieces, first[1:], len(known) + len(texts))
+        data = pa.array([*known, *heads, end], pa.large_binary()).take(pa.array(pieces))
+        ends = np.frombuffer(data.buffers()[1], np.int64, len(data) + 1)[first + np.arange(len(first))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), data.buffers()[2]])
 
 
 @functools.lru_cache(maxsize=2)

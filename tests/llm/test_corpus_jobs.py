@@ -46,7 +46,6 @@ def docs(spark, texts):
 def encodings(texts, name: str, end: int) -> list[tuple]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [(t[0], [*tokenizer.encode(t[1] or "", add_special_tokens=False).ids, end]) for t in texts]
 
 
@@ -65,8 +64,10 @@ def test_code_lengths_are_limited_and_complete():
 
 
 def test_token_files_round_trip(spark, docs, texts):
-    tokens = token_files.tokenize_documents(docs, read_tokenizer(tokenizer_file("byte_bpe_50k.json")), 2)
-    files = token_files.write_token_files(tokens, scratch_path(spark, "tokens"), 1 << 16)
+    tokens, counts = token_files.tokenize_documents(docs, read_tokenizer(tokenizer_file("byte_bpe_50k.json")), 2)
+    expected = Counter(i for _, ids in encodings(texts, "byte_bpe_50k.json", 2) for i in ids)
+    assert {i: n for i, n in enumerate(counts.tolist()) if n} == expected
+    files = token_files.write_token_files(tokens, counts, scratch_path(spark, "tokens"))
     rows = token_files.read_token_files(files).collect()
     assert Counter((r.doc_id, crc(np.frombuffer(r.ids, "<u4"))) for r in rows) \
         == Counter((i, crc(ids)) for i, ids in encodings(texts, "byte_bpe_50k.json", 2))
@@ -74,7 +75,7 @@ def test_token_files_round_trip(spark, docs, texts):
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
     ids = [r.doc_id for r in rows]
     assert ids == sorted(ids, key=lambda i: (i is not None, i))
-    empty = token_files.write_token_files(tokens.limit(0), scratch_path(spark, "tokens"), 1 << 16)
+    empty = token_files.write_token_files(tokens.limit(0), counts * 0, scratch_path(spark, "tokens"))
     assert token_files.read_token_files(empty).count() == 0
 
 
