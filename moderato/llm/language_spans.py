@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.llm.sampling import bounded_sample, held_out
+from moderato.llm.tokens import text_slices
 from moderato.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -96,7 +97,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     rows = sample.mapInArrow(count, "lang string, bucket long, n long") \
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # bounded by the buckets
-    languages = sorted(rows["lang"].unique())
+    languages = sorted(rows["lang"].unique().tolist())
     counts = np.zeros((2 * _BUCKETS + len(_NAMES), len(languages)))
     counts[rows["bucket"], [languages.index(x) for x in rows["lang"]]] = rows["n"]
     triples, pairs, scripts = np.split(counts, [_BUCKETS, 2 * _BUCKETS])
@@ -110,21 +111,28 @@ class SpanLabeller(dict):
 
     def __init__(self, model: LanguageModel, penalty: float = SWITCH_PENALTY):
         super().__init__()
-        self._model, self._penalty, self._new = model, np.float32(penalty), []
+        self._model, self._penalty, self._new, self._known = model, np.float32(penalty), [], 0
         self._scores = np.zeros((0, len(model.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
+        if not any(map(str.isalpha, word)):  # fractions and the like are no words
+            self[word] = -1
+            return -1
         self._new.append(word)
-        place = self[word] = len(self)
+        place = self[word] = self._known
+        self._known += 1
         return place
 
     def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words, and the language of every word of all texts."""
         if len(self) > _CACHED_WORDS:
             self.clear()
-            self._scores = self._scores[:0]
+            self._scores, self._known = self._scores[:0], 0
         words = [np.fromiter(map(self.__getitem__, _WORD.findall((t or "").lower())), np.int32)
                  for t in texts]
+        words = [w[w >= 0] for w in words]
+        if not self._model.languages:
+            return np.array([len(w) for w in words], np.int64), np.zeros(sum(map(len, words)), np.uint8)
         if self._new:
             self._scores = np.concatenate([self._scores, self._model.word_scores(self._new)])
             self._new = []
@@ -157,6 +165,14 @@ class SpanLabeller(dict):
         return labels
 
 
+def _by_size(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Parts of the batches whose texts aren't too long together, with the texts."""
+    for batch in batches:
+        texts = batch.column(column).to_pylist()
+        for part in text_slices(texts):
+            yield batch.slice(part.start, part.stop - part.start), texts[part]
+
+
 def _majority(labels: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The language of most of each text's words, and their share."""
     votes = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * n + labels,
@@ -169,13 +185,14 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     """``doc_id, lang_pred, score, spans`` for every whole text.
 
     ``spans`` lists runs of words in one language; ``lang_pred`` has most words, and ``score``
-    is their share. A null text, or one without letters, is ``und`` with a score of 0.
+    is their share. A null text, or one without letters, is ``und`` with a score of 0, and so is
+    every text if the model has learnt no language.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller, names = SpanLabeller(model), np.array([*model.languages, UNDETERMINED], object)
-        for batch in batches:
-            sizes, labels = labeller.label(batch.column(1).to_pylist())
-            top, share = _majority(labels, sizes, len(model.languages))
+        for batch, texts in _by_size(batches, 1):
+            sizes, labels = labeller.label(texts)
+            top, share = _majority(labels, sizes, max(1, len(model.languages)))
             ends = np.cumsum(sizes)
             new = np.ones(len(labels), bool)
             new[1:] = labels[1:] != labels[:-1]
@@ -188,7 +205,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
                      pa.array(np.diff([*first, len(labels)]))], ["lang", "n_words"]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names[np.where(sizes > 0, top, -1)], pa.string()),
-                 pa.array(share), spans], ["doc_id", "lang_pred", "score", "spans"])
+                 pa.array(share if model.languages else 0 * share), spans],
+                ["doc_id", "lang_pred", "score", "spans"])
 
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return source.mapInArrow(predict, "doc_id long, lang_pred string, score double, "
@@ -197,14 +215,17 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                     least_share: float = 1 / 3) -> DataFrame:
-    """The documents, unchanged, of which one language has at least ``least_share`` of the words."""
+    """The documents, unchanged, of which one language has at least ``least_share`` of the words.
+
+    If the model has learnt no language, all documents with letters stay.
+    """
     column = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = SpanLabeller(model)
-        for batch in batches:
-            sizes, labels = labeller.label(batch.column(column).to_pylist())
-            _, share = _majority(labels, sizes, len(model.languages))
+        for batch, texts in _by_size(batches, column):
+            sizes, labels = labeller.label(texts)
+            _, share = _majority(labels, sizes, max(1, len(model.languages)))
             yield batch.filter(pa.array((sizes > 0) & (share >= least_share)))
 
     return docs.mapInArrow(keep, docs.schema)

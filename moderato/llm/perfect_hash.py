@@ -10,7 +10,7 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_WINDOW = 1 << 20
+_WINDOW = 1 << 18
 _SPREAD = 1.5  # places for each key in a level
 _WORD_BYTES = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -42,7 +42,7 @@ def find_words(data: np.ndarray) -> Words:
     edges = np.flatnonzero(np.diff(np.r_[False, _WORD_BYTES[data], False]))
     starts, ends = edges[::2], edges[1::2]
     lower = _LOWER[data]
-    forward, back = _powers(1 << max(len(data), _WINDOW).bit_length())
+    forward, back = _powers(1 << (max(len(data), _WINDOW) - 1).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((lower + np.uint64(1)) * forward[:len(data)], out=total[1:])
     hashes = (total[ends] - total[starts]) * back[starts]
@@ -50,7 +50,7 @@ def find_words(data: np.ndarray) -> Words:
 
 
 def word_windows(texts: list[bytes | None]) -> Iterator[tuple[Words, np.ndarray]]:
-    """The words of texts in windows of about a megabyte, each word with the place of its text."""
+    """The words of texts in windows of about 256 KB, each word with the place of its text."""
     data = np.frombuffer(b" ".join(t or b"" for t in texts), np.uint8)
     first = np.cumsum([0, *(len(t or b"") + 1 for t in texts)])
     at = 0

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderato.operators.ordering import number_rows
 from moderato.sources.tables import read_table
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
@@ -27,24 +28,31 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     Turns are ordered by ``order``, then speaker and text, nulls first. The ``narrator`` speaks
     as ``system`` and has no perspective of its own; neither has a null speaker, a user without a
     name. A null text is empty. Markers within a text are broken up by a space. Turns without a
-    conversation id belong to one conversation. Long dialogues come in parts, in the order of
-    ``part``, of at most 256 turns, so that no conversation has to fit into memory.
+    conversation id belong to one conversation. Dialogues of more than 256 turns come in parts of so
+    many, numbered by ``part`` from 0, so that no conversation has to fit into memory.
     """
-    said = F.replace(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit("<|im_"), F.lit("< |im_"))
-    rows = turns.select(F.col(conversation).alias("conv_id"), F.col(order).cast("long").alias("turn"),
-                        F.col(speaker).cast("string").alias("speaker"), said.alias("said")) \
-        .withColumn("stretch", F.floor(F.col("turn") / TURNS_PER_PART))
-    within = Window.partitionBy("conv_id", "stretch").orderBy("turn", "speaker", "said")
-    parts = rows \
-        .withColumn("more", F.floor((F.row_number().over(within) - 1) / TURNS_PER_PART)) \
-        .groupBy("conv_id", "stretch", "more") \
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
+    def plain(value: Column) -> Column:
+        """Text in which no marker is left."""
+        return F.replace(value, F.lit("<|im_"), F.lit("< |im_"))
+
+    rows = number_rows(turns.select(
+        F.col(conversation).alias("conv_id"), F.col(order).cast("long").alias("turn"),
+        F.col(speaker).cast("string").alias("speaker"),
+        plain(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("said")),
+        [F.col(c).asc_nulls_first() for c in ("conv_id", "turn", "speaker", "said")], "place")
+    firsts = rows.groupBy(F.col("conv_id").alias("same")).agg(F.min("place").alias("first"))
+    part = F.floor((F.col("place") - F.col("first")) / TURNS_PER_PART).alias("part")
+    parts = rows.join(firsts, F.col("conv_id").eqNullSafe(F.col("same"))) \
+        .groupBy("conv_id", part) \
+        .agg(F.array_sort(F.collect_list(F.struct("place", "turn", "speaker", "said"))).alias("turns"))
     participants = rows.where(F.col("speaker").isNotNull() & (F.col("speaker") != narrator)) \
         .select(F.col("conv_id").alias("of"), F.col("speaker").alias("participant")).distinct()
     both = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("of")))
 
     def render(turn: Column) -> Column:
-        name = F.regexp_replace(turn["speaker"], r"\s+", "_")
+        name = plain(turn["speaker"])
+        for character, escaped in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):  # the heading is one line
+            name = F.replace(name, F.lit(character), F.lit(escaped))
         heading = F.when(turn["speaker"] == F.col("participant"), F.lit("assistant")) \
             .when(turn["speaker"] == narrator, F.lit("system")) \
             .when(turn["speaker"].isNull(), F.lit("user")) \
@@ -66,9 +74,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
         lambda seen: seen["spans"])
     first = F.col("turns")[0]["turn"]
     return both.withColumn("messages", F.transform("turns", render)).select(
-        "conv_id", "participant",
-        F.struct(F.col("stretch").alias("stretch"), F.col("more").alias("more")).alias("part"),
-        first.alias("first_turn"), F.size("turns").alias("n_turns"),
+        "conv_id", "participant", "part", first.alias("first_turn"), F.size("turns").alias("n_turns"),
         F.array_join(F.col("messages.message"), "").alias("text"), spans.alias("mask"))
 
 

@@ -1,8 +1,8 @@
 """Quality scores by a vote of the most similar labelled documents.
 
-Documents are compared by how they are written, not by what they say: terms are triples of
-character classes, and shares of repeated words and lines. A truncated singular value
-decomposition of a labelled sample turns them into short latent vectors.
+Documents are compared by their words and by how they are written: terms are hashed words, triples
+of character classes, and shares of repeated words and lines. A truncated singular value
+decomposition of a labelled sample (latent semantic analysis) turns them into short vectors.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderato.llm.perfect_hash import word_windows
 from moderato.llm.sampling import bounded_sample, held_out
 from moderato.sources.tables import read_table
 
@@ -31,13 +32,29 @@ _CLASS_OF[:128] = 14
 for _number, _members in enumerate(_CLASSES):
     _CLASS_OF[[ord(c) for c in _members]] = _number
 _TRIPLES = 16 ** 3
-_TERMS = _TRIPLES + 4
+_STYLE = _TRIPLES + 4
+_WORDS = 1 << 12
+_TERMS = _STYLE + _WORDS
+WORD_SHARE = 0.3  # of the variance of the labelled sample
+
+
+def term_vectors(texts: list[bytes | None]) -> np.ndarray:
+    """A row for each UTF-8 text: how it is written, then damped frequencies of its hashed words."""
+    out = np.zeros((len(texts), _TERMS), np.float32)
+    counts = np.zeros(len(texts) * _WORDS, np.int64)
+    for words, text in word_windows(texts):
+        np.add.at(counts, text * _WORDS + (words.hashes % np.uint64(_WORDS)).astype(np.int64), 1)
+    counts = counts.reshape(-1, _WORDS)
+    out[:, _STYLE:] = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    for row, text in zip(out, texts):
+        row[:_STYLE] = style_vector(text)
+    return out
 
 
-def term_vector(text: bytes | None) -> np.ndarray:
+def style_vector(text: bytes | None) -> np.ndarray:
     """Damped frequencies of class triples, then shares of repetition, of a UTF-8 text."""
     text = text or b""
-    out = np.zeros(_TERMS, np.float32)
+    out = np.zeros(_STYLE, np.float32)
     kinds = _CLASS_OF[np.frombuffer(text, np.uint8)]
     if len(kinds) > 2:
         counts = np.bincount(kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:], minlength=_TRIPLES)
@@ -84,21 +101,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELL
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")) \
         .where("doc_id is not null and quality in (0, 1)")
     sample = bounded_sample(known, "doc_id", "quality", rows_per_label)
-    n = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [term_vector(t).astype("<f4").tobytes()
-                    for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())],
-                                             ["quality", "terms"])
+            for some, texts in _blocks(batch, 1):
+                rows = [row.tobytes() for row in term_vectors(texts).astype("<f2")]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(rows, pa.binary())],
+                                                 ["quality", "terms"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id") \
         .select("quality", "text").mapInArrow(terms, "quality int, terms binary").toPandas()
-    matrix = np.frombuffer(b"".join(rows["terms"]), "<f4").reshape(-1, _TERMS)
+    matrix = np.frombuffer(b"".join(rows["terms"]), "<f2").reshape(-1, _TERMS).astype(np.float32)
     quality = rows["quality"].to_numpy(np.float64)
     spread = matrix.std(axis=0) if len(matrix) else np.zeros(_TERMS)
     weights = np.where(spread > 0, 1 / np.sqrt(spread + 1e-3), 0).astype(np.float32)
+    weights[_STYLE:] = np.log((len(matrix) + 1) / ((matrix[:, _STYLE:] > 0).sum(axis=0) + 1))  # rare words tell more
+    variance = (spread * weights) ** 2
+    weights[_STYLE:] *= np.sqrt(WORD_SHARE / (1 - WORD_SHARE) * variance[:_STYLE].sum()
+                                / max(variance[_STYLE:].sum(), 1e-12))
     weighted = matrix * weights
     basis = np.random.default_rng(0).standard_normal((_TERMS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(4 if len(matrix) else 0):  # subspace iteration towards the leading axes
@@ -112,10 +132,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELL
     return model
 
 
-def _scores(model: QualityModel, texts: list[bytes | None]) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *(
-        model.score(np.stack([term_vector(t) for t in texts[i:i + _BLOCK]]))
-        for i in range(0, len(texts), _BLOCK))])
+def _blocks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """A few rows of the batch at a time, with their texts."""
+    for start in range(0, batch.num_rows, _BLOCK):
+        some = batch.slice(start, _BLOCK)
+        yield some, some.column(column).cast(pa.binary()).to_pylist()
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
@@ -124,9 +145,9 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(_scores(model, texts))], ["doc_id", "score"])
+            for some, texts in _blocks(batch, 1):
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array(model.score(term_vectors(texts)))], ["doc_id", "score"])
 
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return source.mapInArrow(score, "doc_id long, score double")
@@ -139,8 +160,8 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(column).cast(pa.binary()).to_pylist()
-            yield batch.filter(pa.array(_scores(model, texts) >= accept))
+            for some, texts in _blocks(batch, column):
+                yield some.filter(pa.array(model.score(term_vectors(texts)) >= accept))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -169,13 +169,14 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return F.md5(F.concat_ws("/", F.coalesce(doc_id.cast("string"), F.lit("-")),
                                  F.coalesce(F.hex(text_md5), F.lit("-"))))
 
+    # Longer than any name of the caller's columns.
+    own, stays, nth = (name * (1 + max(map(len, docs.columns))) for name in "ksn")
     kept = near_duplicates(docs, id_col, text_col).where("kept") \
-        .select(key(F.col("doc_id"), F.col("text_md5")).alias("_kept"))
-    keyed = docs.withColumn("_key", key(F.col(id_col).cast("long"),
-                                        F.unhex(F.md5(F.col(text_col).cast("string")))))
-    repeat = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi") \
-        .withColumn("_repeat", repeat).where("_repeat = 1").drop("_key", "_repeat")
+        .select(key(F.col("doc_id"), F.col("text_md5")).alias(stays))
+    keyed = docs.withColumn(own, key(F.col(id_col).cast("long"), F.unhex(F.md5(F.col(text_col).cast("string")))))
+    return keyed.join(kept, F.col(own) == F.col(stays), "left_semi") \
+        .withColumn(nth, F.row_number().over(Window.partitionBy(own).orderBy(own))) \
+        .where(F.col(nth) == 1).drop(own, nth)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

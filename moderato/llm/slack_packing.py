@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moderato.llm.storage import stage
-from moderato.llm.tokens import encoder, read_tokenizer, text_slices, tokenizer_file
+from moderato.llm.tokens import CACHED_WORDS, SLICE_CHARS, encoder, read_tokenizer, text_slices, tokenizer_file
 from moderato.sources.tables import read_table
 
 CAPACITY = 2048
@@ -66,21 +66,23 @@ def packing_patterns(counts: list[int], capacity: int = CAPACITY) -> list[tuple[
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = CAPACITY,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", cached_words: int = CACHED_WORDS,
+                 slice_chars: int = SLICE_CHARS) -> DataFrame:
     """Token ids of whole texts and an end id, cut every ``capacity`` ids; stored.
 
     ``ids`` are little-endian unsigned 32-bit integers. ``part`` and ``place`` number the
-    pieces of each length within a task. A null text counts as empty.
+    pieces of each length within a task. A null text counts as empty. Fewer ``cached_words`` and
+    ``slice_chars`` take less memory in every task, and more time; the result is the same.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encode, part = encoder(tokenizer_json, 4).encode, TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer_json, 4, cached_words).encode, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for some in text_slices(texts):
+            for some in text_slices(texts, slice_chars):
                 ids = encode(texts[some], end)
                 sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
                 n = -(-sizes // capacity)

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-_CACHED_WORDS = 500_000
-_BATCH_CHARS = 8_000_000
+CACHED_WORDS = 500_000
+SLICE_CHARS = 8_000_000
 # How byte-level tokenizers split a text if their file names no pattern of its own.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A space that belongs to a longer run of white space instead of the word after it.
@@ -45,8 +45,9 @@ class WordEncoder(dict):
     its words with the space before each. The tokenizer's model is asked for new words only.
     """
 
-    def __init__(self, tokenizer_json: str, width: int):
+    def __init__(self, tokenizer_json: str, width: int, cached_words: int = CACHED_WORDS):
         super().__init__()
+        self._most = cached_words
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         if self._tokenizer.get_vocab_size() > 1 << 8 * width:
@@ -105,7 +106,7 @@ class WordEncoder(dict):
 
         Each distinct word of the texts is looked up once, then the words' ids are put together.
         """
-        if len(self) > _CACHED_WORDS:  # words met since the last time stay known
+        if len(self) > self._most:  # words met since the last time stay known
             self._older = dict(self)
             self.clear()
         texts = [t or "" for t in texts]
@@ -125,12 +126,12 @@ class WordEncoder(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str, width: int) -> WordEncoder:
+def encoder(tokenizer_json: str, width: int, cached_words: int = CACHED_WORDS) -> WordEncoder:
     """One encoder of ids of ``width`` bytes per worker process, kept from task to task."""
-    return WordEncoder(tokenizer_json, width)
+    return WordEncoder(tokenizer_json, width, cached_words)
 
 
-def text_slices(texts: list[str | bytes | None], most: int = _BATCH_CHARS) -> Iterator[slice]:
+def text_slices(texts: list[str | bytes | None], most: int = SLICE_CHARS) -> Iterator[slice]:
     """Split a batch so that no slice holds more than ``most`` characters, unless in one text."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -33,22 +33,18 @@ def fit_cells(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float,
-             share: float | None = None) -> np.ndarray:
+def cells_of(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndarray:
     """True for the nearest cell of each vector and those that it visits.
 
     Besides the nearest one (h), a vector v belongs to every cell c with
-    v.h - v.c <= s r |h - c|, where r is the distance of unit vectors at the threshold and s is
-    ``share``. With s = 1/2, at least one of two vectors that close is always in the other's
-    nearest cell, whatever the direction of their difference. Without a ``share``, s is
-    2 / sqrt(d) in d dimensions: fewer cells, but enough only for differences in random directions.
+    v.h - v.c <= r |h - c| / 2, where r is the distance of unit vectors at the threshold. At least one
+    of two vectors that close is then in the other's nearest cell, whatever the direction of their
+    difference.
     """
     near = vectors @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * (centres @ centres.T), 0))
-    if share is None:
-        share = min(0.5, 2 / np.sqrt(vectors.shape[1]))
-    reach = share * np.sqrt(2 - 2 * cosine) * apart[home]
+    reach = 0.5 * np.sqrt(2 - 2 * cosine) * apart[home]
     return near.max(axis=1, keepdims=True) - near <= reach + 1e-9
 
 
@@ -116,7 +112,7 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
                 home, member = np.zeros(len(at), np.int64), np.ones((len(at), 1), bool)
                 if width in centres:
                     home = (vectors @ centres[width].T).argmax(axis=1)
-                    member = cells_of(vectors, centres[width], cosine, share=0.5)
+                    member = cells_of(vectors, centres[width], cosine)
                     member[np.arange(len(at)), home] = True
                 bits = np.packbits(member, axis=1)
                 size = bits.shape[1].to_bytes(4, "little")

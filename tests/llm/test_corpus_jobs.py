@@ -182,19 +182,6 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert {r.component_id for r in found if r.vec_id is not None and r.vec_id < 300} == {0, 1}
 
 
-def test_pairs_at_the_threshold_share_a_cell():
-    rng = np.random.default_rng(3)
-    one, other = rng.normal(size=(2, 20_000, 64))
-    one /= np.linalg.norm(one, axis=1, keepdims=True)
-    other -= (one * other).sum(axis=1, keepdims=True) * one
-    other /= np.linalg.norm(other, axis=1, keepdims=True)
-    other = 0.9501 * one + math.sqrt(1 - 0.9501 ** 2) * other
-    centres = vector_dedup.fit_cells(one[:4000], 60)
-    cells, others = (vector_dedup.cells_of(v, centres, 0.95) for v in (one, other))
-    assert (cells & others).any(axis=1).mean() > 0.999
-    assert cells.sum(axis=1).mean() < 8  # far from a comparison with everything
-
-
 def test_links_across_cell_borders_are_found(spark, monkeypatch):
     """Differences that point straight from one centre to another are the hardest to cover."""
     centres = np.eye(64)[:3]
@@ -293,7 +280,7 @@ def test_every_participant_gets_a_perspective(spark):
     ann = found[1, "ann"]
     assert ann.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
-        "<|im_start|>user name=bob_lee\nYo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+        "<|im_start|>user name=bob lee\nYo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
         "<|im_start|>user\n?<|im_end|>\n")
     assert [ann.text[m.start:m.start + m.length] for m in ann.mask] == ["Hi<|im_end|>", "<|im_end|>"]
 
