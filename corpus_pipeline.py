@@ -41,7 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids in sequences of at most 2048: each piece with its sequence and offset."""
     tokenizer = read_tokenizer(tokenizer_file("word_bpe_49k.json"))
-    return pack_pieces(token_pieces(docs, tokenizer, end_id=0))
+    # Python workers still hold memory that the earlier steps took, so tokenizing gets less of it.
+    return pack_pieces(token_pieces(docs, tokenizer, end_id=0, cached_words=150_000, slice_chars=2_000_000))
 
 
 STAGES = [
