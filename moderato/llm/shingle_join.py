@@ -1,8 +1,9 @@
 """Near-duplicate texts by exact Jaccard similarity of word five-grams.
 
-Candidates come from an LSH forest: MinHash signatures hang in prefix tries, and texts that
-share a long enough prefix in any trie are compared. How long is decided by the recall wanted:
-prefixes are shortened until pairs at the threshold are missed rarely enough.
+Candidates come from an LSH forest: MinHash signatures hang in prefix tries, and texts below a
+common branch are compared. Every text starts with long prefixes in all tries and shortens them
+where that adds the fewest texts to compare with, until a pair at the threshold is missed rarely
+enough. Texts in crowded branches so get longer prefixes there and shorter ones elsewhere.
 """
 
 from __future__ import annotations
@@ -35,13 +36,41 @@ _FACTORS = np.random.default_rng(11).integers(1 << 31, dtype=np.uint32, size=(2,
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest prefix that still finds a pair of ``similarity`` with probability ``recall``."""
+    """The longest prefix that, used in all tries, finds a pair of ``similarity`` with ``recall``."""
     length = _DEPTH
     while length > 1 and 1 - (1 - similarity ** length) ** _TREES < recall:
         length -= 1
     return length
 
 
+def prefix_lengths(similarity: float = SIMILARITY, recall: float = RECALL) -> range:
+    """The prefix lengths that a text chooses from: the common one, one shorter and one longer."""
+    common = prefix_length(similarity, recall)
+    return range(max(1, common - 1), min(_DEPTH, common + 1) + 1)
+
+
+def choose_lengths(sizes: np.ndarray, similarity: float = SIMILARITY, recall: float = RECALL) -> np.ndarray:
+    """Each text's prefix length in every trie, as a place in ``prefix_lengths``.
+
+    ``sizes`` holds, by text, trie and length, how many texts share the prefix. The trie to shorten
+    next is the one that adds the fewest texts for the recall it gains.
+    """
+    missed = np.log1p(-similarity ** np.array(prefix_lengths(similarity, recall), np.float64))
+    chosen = np.full(sizes.shape[:2], len(missed) - 1)
+    short = np.arange(len(sizes))
+    while True:
+        short = short[missed[chosen[short]].sum(axis=1) > np.log1p(-recall)]
+        short = short[chosen[short].any(axis=1)]  # others can't be shortened further
+        if not len(short):
+            return chosen
+        now = chosen[short]
+        next_ = np.maximum(now - 1, 0)
+        own = np.take_along_axis(sizes[short], np.stack([next_, now], axis=2), axis=2)
+        gained = missed[now] - missed[next_]
+        price = np.where(now > 0, (own[:, :, 0] - own[:, :, 1]) / np.where(now > 0, gained, 1), np.inf)
+        chosen[short, price.argmin(axis=1)] -= 1
+
+
 class Shingler(dict):
     """Hashes of word sequences; remembers the hashes of words."""
 
@@ -93,6 +122,46 @@ def jaccard_links(left: list[bytes], right: list[bytes], similarity: float = SIM
     return shared / union >= similarity
 
 
+def forest_groups(nodes: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """``node, grp`` from ``node, signature``: nodes to compare with each other share a group.
+
+    A branch that any text chose is open to all texts below it. A text belongs to the uppermost
+    open branch on its way in every trie, so it meets all that share a prefix it chose.
+    """
+    lengths = prefix_lengths(similarity, recall)
+    width = 4 * lengths[-1]
+    path = F.array(*(F.array(*(F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, 4 * n))
+                               for n in lengths)) for tree in range(_TREES)))
+    paths = stage(nodes.select("node", F.posexplode(path).alias("tree", "path"))
+                  .withColumn("top", F.col("path")[0]), "paths")
+    # Most texts are alone below even their shortest prefixes. Counts are stored, so that joins
+    # with them can be split where a branch holds many texts.
+    shared = stage(paths.groupBy("top").count().where("count > 1").select("top"), "shared-branches")
+    steps = stage(paths.join(shared, "top").select("node", "tree", F.posexplode("path").alias("level", "prefix")),
+                  "steps")
+    sizes = stage(steps.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("grp"))
+                  .where("n > 1"), "branch-sizes")
+    step = F.struct("tree", "level", "prefix", "n", "grp")
+    steps = stage(steps.join(sizes, "prefix").groupBy("node").agg(F.collect_list(step).alias("steps")),
+                  "sized-steps")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column(0)
+            text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy(zero_copy_only=False))
+            tree, level, prefix, n = (own.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4))
+            size = np.ones((len(own), _TREES, len(lengths)))
+            size[text, tree, level] = n
+            chosen = choose_lengths(size, similarity, recall)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(prefix[chosen[text, tree] == level]))], ["prefix"])
+
+    open_ = stage(steps.select(F.transform("steps", lambda s: s.dropFields("grp")).alias("steps"))
+                  .mapInArrow(choose, "prefix long").distinct(), "open-branches")
+    return steps.select("node", F.inline("steps")).join(open_, "prefix") \
+        .groupBy("node", "tree").agg(F.min(F.struct("level", "grp")).alias("upper")) \
+        .select("node", "upper.grp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """``doc_id, text_md5, n_links, component_id, kept`` of every row.
@@ -103,7 +172,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links lead to; its row is ``kept``. Null and wordless texts have no links and are kept. Rows
     with the same id each count.
     """
-    length = prefix_length(similarity, recall)
+    length = prefix_lengths(similarity, recall)[-1]
     # Equal texts are one node, so copies are neither hashed twice nor compared.
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("string").alias("text")) \
@@ -128,14 +197,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("signature").alias("signature"), F.min("doc_id").alias("least"),
         F.count(F.lit(1)).alias("weight"))
 
-    width = 4 * length
-    prefixes = F.array(*(F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, width))
-                         for tree in range(_TREES)))
-    nodes = stage(nodes.withColumn("prefixes", prefixes).drop("signature"), "texts")
-    found = nodes.select("node", F.explode("prefixes").alias("prefix"))
-    leaders = found.groupBy("prefix").agg(F.min("node").alias("grp"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").drop("n")
-    groups = group_members(found.join(leaders, "prefix").select("node", "grp"), _BLOCK)
+    nodes = stage(nodes, "texts")
+    groups = group_members(forest_groups(nodes, similarity, recall), _BLOCK)
     groups = groups.join(nodes.select("node", "least", "weight"), "node")
 
     def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -144,8 +145,14 @@ def test_benchmark_matches_equal_all_windows(spark, docs, texts):
     assert clean.columns == docs.columns and clean.count() == sum(n for k, n in expected.items() if not k[2])
 
 
+def five_grams(text: str) -> set[tuple[str, ...]]:
+    words = re.sub("[^a-z0-9\x80-\U0010ffff]", " ", re.sub("[A-Z]", lambda m: m[0].lower(), text)).split(" ")
+    words = [w for w in words if w]
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, texts):
-    sets = [set(shingle_join.Shingler().shingles((t[1] or "").encode()).tolist()) for t in texts]
+    sets = [five_grams(t[1] or "") for t in texts]
     links = Counter(i for i, a in enumerate(sets) for j, b in enumerate(sets)
                     if i != j and a and b and len(a & b) / len(a | b) >= 0.8)
     found = shingle_join.near_duplicates(docs).collect()
