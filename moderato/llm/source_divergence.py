@@ -104,6 +104,34 @@ def _passes(hashed: DataFrame) -> Iterator[dict[str, tuple[int, dict[int, Perfec
         yield found
 
 
+def found_slots(langs: list[str], sources: list[str], texts: list[bytes],
+                tables: dict[str, tuple[int, dict[int, PerfectHash]]]) -> Iterator[tuple[str, str, int, np.ndarray]]:
+    """``lang, source, shard, slots`` of the terms in some texts.
+
+    A perfect hash looks up thousands of words almost as fast as a few, so all sources of a language
+    are looked up together and told apart afterwards.
+    """
+    by_lang: dict[str, tuple[list[str], list[bytes]]] = defaultdict(lambda: ([], []))
+    for lang, source, text in zip(langs, sources, texts):
+        by_lang[lang][0].append(source)
+        by_lang[lang][1].append(text)
+    for lang, (of_text, own_texts) in by_lang.items():
+        if lang not in tables:
+            continue
+        shards, by_shard = tables[lang]
+        names, member = np.unique(np.array(of_text, object), return_inverse=True)
+        for words, doc in word_windows(own_texts):
+            place = words.hashes.astype(np.int64) % shards
+            for shard, table in by_shard.items():
+                here = np.flatnonzero(place == shard)
+                slots = table.slots(words.take(here))
+                own, slots = member[doc[here[slots >= 0]]], slots[slots >= 0]
+                order = np.argsort(own, kind="stable")
+                for part in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+                    if len(part):
+                        yield lang, names[own[part[0]]], shard, slots[part]
+
+
 def count_terms(docs: DataFrame, hashed: DataFrame) -> DataFrame:
     """``lang, source, shard, block, counts``: occurrences in 256 slots, where there are any."""
     schema = "lang string, source string, shard long, block long, counts binary"
@@ -126,27 +154,14 @@ def count_terms(docs: DataFrame, hashed: DataFrame) -> DataFrame:
                 dense.clear()
 
             for batch in batches:
-                places: dict[tuple[str, str], int] = {}
-                member = np.array([places.setdefault(group, len(places))
-                                   for group in zip(*(c.to_pylist() for c in batch.columns[:2]))], np.int64)
-                groups = list(places)
-                for words, doc in word_windows(batch.column(2).to_pylist()):
-                    own = member[doc]
-                    order = np.argsort(own, kind="stable")
-                    for part in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
-                        if not len(part):
-                            continue
-                        lang, source = groups[own[part[0]]]
-                        shards, by_shard = shared.value.get(lang, (1, {}))
-                        place = words.hashes[part].astype(np.int64) % shards
-                        for shard, table in by_shard.items():
-                            slots = table.slots(words.take(part[place == shard]))
-                            if (lang, source, shard) not in dense:
-                                size = -(-len(table.keys) // BLOCK) * BLOCK
-                                if size + sum(map(len, dense.values())) > _DENSE_SLOTS:
-                                    yield from blocks()
-                                dense[lang, source, shard] = np.zeros(size, np.int64)
-                            np.add.at(dense[lang, source, shard], slots[slots >= 0], 1)
+                for *group, slots in found_slots(*(c.to_pylist() for c in batch.columns), shared.value):
+                    group = tuple(group)
+                    if group not in dense:
+                        size = -(-len(shared.value[group[0]][1][group[2]].keys) // BLOCK) * BLOCK
+                        if size + sum(map(len, dense.values())) > _DENSE_SLOTS:
+                            yield from blocks()
+                        dense[group] = np.zeros(size, np.int64)
+                    np.add.at(dense[group], slots, 1)
             yield from blocks()
 
         counted = counted.union(docs.select("lang", "source", "text").mapInArrow(count, schema))

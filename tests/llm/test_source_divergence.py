@@ -96,3 +96,19 @@ def test_windows_keep_words_whole():
     for words, text in word_windows(texts):
         found.update(zip(text.tolist(), words.sizes.tolist()))
     assert found == {(0, 3_000_000): 1, (0, 1): 1, (3, 1): 2, (3, 2): 499_999}
+
+
+def test_sources_of_a_language_are_looked_up_together():
+    calls = []
+
+    class Counted(PerfectHash):
+        def slots(self, words):
+            calls.append(len(words.starts))
+            return super().slots(words)
+
+    sources = [f"s{i}" for i in range(50)]
+    found = source_divergence.found_slots(["en"] * 50, sources, [b"One two three"] * 50,
+                                          {"en": (1, {0: Counted([b"one", b"two"])})})
+    assert sorted((source, sorted(slots.tolist())) for _, source, _, slots in found) == sorted(
+        (s, [0, 1]) for s in sources)
+    assert calls == [150]
