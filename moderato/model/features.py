@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, Tokenizer
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, StringIndexer, Tokenizer,
+                                VarianceThresholdSelector, VectorSlicer)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ def idf(input_col: str = "tf", output_col: str = "features",
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=min_doc_freq)
 
 
+def varying_features(df: DataFrame, input_col: str = "tfidf", output_col: str = "features"):
+    """A fitted stage that leaves out buckets whose weight is the same in every row of ``df``.
+
+    A classifier gives these, such as unused and rare ones, no coefficient, but would carry them
+    through every step of its training. If no bucket varies, one is kept, as vectors can't be empty.
+    """
+    selector = VarianceThresholdSelector(featuresCol=input_col, outputCol=output_col, varianceThreshold=0.0).fit(df)
+    return selector if selector.selectedFeatures else VectorSlicer(
+        inputCol=input_col, outputCol=output_col, indices=[0])
+
+
 def label_indexer(input_col: str = "label_id", output_col: str = "label_index") -> StringIndexer:
     """Class codes to indices by descending frequency, ties by code; unseen codes fail."""
     return StringIndexer(inputCol=input_col, outputCol=output_col,

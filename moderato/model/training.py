@@ -55,17 +55,16 @@ def feature_stages(num_features: int = features.NUM_FEATURES,
     return [
         features.tokenizer("text", "tokens"),
         features.hashing_tf("tokens", "tf", num_features),
-        features.idf("tf", "features", min_doc_freq),
+        features.idf("tf", "tfidf", min_doc_freq),
         features.label_indexer("label_id", "label_index"),
     ]
 
 
-def fixed_estimator(reg_param: float, fit_intercept: bool,
-                    num_features: int = features.NUM_FEATURES,
-                    min_doc_freq: int = features.MIN_DOC_FREQ) -> Pipeline:
-    """Feature stages then one classifier with the given settings."""
-    return Pipeline(stages=feature_stages(num_features, min_doc_freq)
-                    + [classifier(reg_param, fit_intercept)])
+def fit_features(rows: DataFrame, num_features: int = features.NUM_FEATURES,
+                 min_doc_freq: int = features.MIN_DOC_FREQ) -> PipelineModel:
+    """The feature stages fitted on ``rows``, without the buckets that tell no rows apart."""
+    stages = Pipeline(stages=feature_stages(num_features, min_doc_freq)).fit(rows)
+    return PipelineModel(stages=[*stages.stages, features.varying_features(stages.transform(rows))])
 
 
 def with_decoder(model: PipelineModel) -> PipelineModel:
@@ -90,11 +89,14 @@ def fit_tuned(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERC
     """Choose settings on the sides of ``tuning_split``, then fit them on all cleaned rows.
 
     Of equally good settings the first of the grid is taken. Features are computed once
-    and cached, as every grid point and the final fit read them.
+    and cached, as every grid point and the final fit read them. Each step of a fit sends partial
+    sums from every partition, so the cached rows have no more partitions than there are cores.
     """
     rows = tuning_split(train.select("text", "label_id"), 1 - train_ratio, seed)
-    stages = Pipeline(stages=feature_stages(num_features, min_doc_freq)).fit(rows)
-    data = stages.transform(rows).select("features", "label_index", "side").persist()
+    stages = fit_features(rows, num_features, min_doc_freq)
+    data = stages.transform(rows).select("features", "label_index", "side")
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    data = (data.repartition(cores) if data.rdd.getNumPartitions() > cores else data).persist()
     n_rows = data.count()
     lr, evaluator = classifier(), f1_evaluator()
     grid = param_grid(lr, reg_params, fit_intercepts)
@@ -125,8 +127,10 @@ def tune_classifier(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_
 def fit_classifier(train: DataFrame, reg_param: float, fit_intercept: bool,
                    **options) -> PipelineModel:
     """Fit the pipeline with one regParam and fitIntercept setting."""
-    return with_decoder(fixed_estimator(reg_param, fit_intercept, **options).fit(
-        train.select("text", "label_id")))
+    rows = train.select("text", "label_id")
+    stages = fit_features(rows, **options)
+    model = classifier(reg_param, fit_intercept).fit(stages.transform(rows))
+    return with_decoder(PipelineModel(stages=[*stages.stages, model]))
 
 
 def predict_labels(model: PipelineModel, df: DataFrame, output_col: str = "prediction_code",

@@ -176,3 +176,19 @@ def test_replay_ends_with_the_counts_of_all_days(spark, sf01):
         read_dated_partitions(spark, path), training_plans.trained_model(spark, sf01).model)).collect()
     assert {(r.video_id, r.hate, r.offensive, r.clean, r.total) for r in whole} == {
         (r.video_id, r.hate, r.offensive, r.clean, r.total) for r in last.values()}
+
+
+def test_training_carries_only_buckets_that_vary(spark):
+    # made-up corpus in more partitions than there are cores
+    rows = spark.range(400).selectExpr(
+        "concat('word', id % 4, ' all') AS text", "CAST(id % 2 AS STRING) AS label_id").repartition(40)
+    model = training.fit_tuned(rows).model
+    assert model.stages[-2].numFeatures == 4
+    got = training.predict_labels(model, rows).distinct().collect()
+    assert all(int(r.label_id) == r.prediction_code for r in got) and len(got) == 4
+
+
+def test_a_corpus_without_common_words_still_gets_a_classifier(spark):
+    rows = spark.createDataFrame([("a", "0"), ("b", "0"), ("c", "1")], "text string, label_id string")
+    model = training.fit_classifier(rows, 0.01, True)
+    assert {r.prediction_code for r in training.predict_labels(model, rows).collect()} == {0}
