@@ -20,9 +20,7 @@ MIN_AUTHORS = 2
 def _in_series(comments: DataFrame, gap_seconds: int) -> DataFrame:
     """Comments with ``started``: when the last series that began by then began, in seconds."""
     hostile = F.coalesce(F.col("label").isin(OFFENSIVE, HATE), F.lit(False))
-    rows = comments.where("video_id is not null and update_at is not null").select(
-        "video_id", F.unix_seconds("update_at").alias("at"), "author_id", "label", hostile.alias("hostile")) \
-        .withColumn("day", F.floor(F.col("at") / 86400))
+    rows = comments.select("*", hostile.alias("hostile"), F.floor(F.col("at") / 86400).alias("day"))
     in_day = Window.partitionBy("video_id", "day").orderBy("at")
     days = Window.partitionBy("video_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -53,8 +51,12 @@ def find_pile_ons(comments: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES,
     comments on the video from ``started_at`` to ``ended_at``. Comments without a video or a time are
     left out.
     """
-    spark, path = comments.sparkSession, scratch_path(comments.sparkSession, "comment-series")
-    _in_series(comments, 60 * max_gap_minutes).select(
+    spark = comments.sparkSession
+    timed, path = scratch_path(spark, "timed-comments"), scratch_path(spark, "comment-series")
+    # Series take several passes; the comments may be costly to compute, and their texts aren't needed.
+    comments.where("video_id is not null and update_at is not null").select(
+        "video_id", F.unix_seconds("update_at").alias("at"), "author_id", "label").write.parquet(timed)
+    _in_series(spark.read.parquet(timed), 60 * max_gap_minutes).select(
         "video_id", "started", "at", "author_id", "label", "hostile").write.parquet(path)
     rows = spark.read.parquet(path)
     key = ["video_id", "started"]

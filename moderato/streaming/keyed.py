@@ -3,7 +3,7 @@
 Each micro-batch writes its comments to a new folder and then publishes the list of folders that make
 up the table, with the batch's number. A batch that was published before a stop is skipped after the
 restart; one that wasn't leaves nothing that readers see. A key may be delivered again later, so
-reading keeps one row for each, and folders are merged as they add up.
+reading keeps one row for each, and folders are merged once there are many.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from moderato.sources import versions
 from moderato.sources.comment_table import merge_folders, read_comments
 from moderato.streaming.stream import read_comment_stream
 
+MAX_FOLDERS = 8  # so many are read as fast as one
+
 _STATE_SCHEMA = "comments array<string>, rejects array<string>, stream string, batch long"
 
 
@@ -58,7 +60,9 @@ def store_batch(path: str, model: PipelineModel) -> Callable[[DataFrame, int], N
         label_comments(cleaned, model).write.parquet(f"{version}/comments")
         marked.where("reason is not null").write.parquet(f"{version}/rejects")
         marked.unpersist()
-        folders = merge_folders(spark, [*comments, f"{version}/comments"], f"{version}/merged", one_row_per_key)
+        folders = [*comments, f"{version}/comments"]
+        if len(folders) > MAX_FOLDERS:
+            folders = merge_folders(spark, folders, f"{version}/merged", one_row_per_key)
         spark.createDataFrame([(list(folders), [*rejects, f"{version}/rejects"], stream, batch_id)], _STATE_SCHEMA) \
             .write.json(f"{version}/table")
         versions.publish(spark, version)

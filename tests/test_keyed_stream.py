@@ -63,3 +63,17 @@ def test_a_batch_that_was_stored_before_a_stop_is_skipped(spark, model, monkeypa
         spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     assert keyed.read_stored_comments(spark, table).count() == 2
     assert keyed.read_keyless_rows(spark, table).count() == 4  # two batches, each once
+
+
+def test_a_few_folders_are_not_merged(spark, model):
+    table, rows = scratch_path(spark, "keyed"), spark.createDataFrame(FIRST, STREAM_SCHEMA)
+    folders = []
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "made-up-id")
+    try:
+        for batch_id in range(keyed.MAX_FOLDERS + 1):
+            keyed.store_batch(table, model)(rows, batch_id)
+            folders.append(len(keyed._state(spark, table)[0]))
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert folders == [*range(1, keyed.MAX_FOLDERS + 1), 1]
+    assert keyed.read_stored_comments(spark, table).count() == 2
