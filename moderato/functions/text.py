@@ -49,36 +49,6 @@ def vietnamese_alphabet() -> str:
 ALPHABET = vietnamese_alphabet()
 
 
-def _class_ranges(chars: set[str]) -> str:
-    """A regex character-class body listing ``chars`` as code-point ranges."""
-    points = sorted(ord(ch) for ch in chars)
-    parts, start, prev = [], None, None
-    for p in points + [None]:
-        if start is not None and (p is None or p != prev + 1):
-            parts.append(f"\\x{{{start:X}}}" if start == prev
-                         else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
-            start = None
-        if p is not None and start is None:
-            start = p
-        prev = p
-    return "".join(parts)
-
-
-def lowercase_alphabet_class(alphabet: str = ALPHABET) -> str:
-    """Class body for ``alphabet`` that is exact on lower-cased text, and fast.
-
-    It adds each letter's single-character upper case, which lower-cased text
-    never contains. Letters up to U+00FF are listed one by one, which Java
-    compiles into a bit table; the letters above collapse into a few
-    code-point ranges. Together this tests a character about twice as fast
-    as one range per block, and much faster than one test per letter.
-    """
-    letters = set(alphabet)
-    letters |= {ch.upper() for ch in alphabet if len(ch.upper()) == 1}
-    latin1 = "".join(f"\\x{{{ord(ch):02X}}}" for ch in sorted(letters) if ord(ch) < 0x100)
-    return latin1 + _class_ranges({ch for ch in letters if ord(ch) >= 0x100})
-
-
 # White space stripped from both ends of exported text: the Unicode white space
 # characters plus the four separator controls U+001C to U+001F.
 EDGE_WHITESPACE = ("\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
@@ -129,16 +99,32 @@ def trim_text(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+def keep_alphabet_words(c: Column | str, alphabet: str = ALPHABET) -> Column:
+    """``keep_alphabet`` then ``collapse_spaces``, several times faster.
+
+    Java tests a character against every range of a character class that lies above U+00FF. So the
+    letters from U+0080 on are swapped for as many characters that follow each other from there,
+    and back afterwards; text that holds such a character itself gets a space for it.
+    """
+    letters = "".join(ch for ch in dict.fromkeys(alphabet) if ord(ch) >= 0x80)
+    codes = "".join(chr(0x80 + i) for i in range(len(letters)))
+    foreign = "".join(ch for ch in codes if ch not in letters)
+    plain = "".join(ch for ch in alphabet if ch < "\x80" and ch != " ")
+    kept = "".join(f"\\x{{{ord(ch):X}}}" for ch in plain + codes)
+    out = F.translate(_col(c), letters + foreign, codes + " " * len(foreign))
+    return F.translate(F.regexp_replace(out, f"[^{kept}]+", " "), codes, letters)
+
+
 def cleaned_text(c: Column | str, alphabet: str = ALPHABET) -> Column:
-    """The shared cleaning chain, applied once and in this order."""
-    out = strip_mentions(c)
-    out = unwrap_hashtags(out)
-    out = strip_urls(out)
-    out = strip_emails(out)
-    out = lowercase_text(out)
-    out = F.regexp_replace(out, f"[^{lowercase_alphabet_class(alphabet)}]", " ")
-    out = collapse_spaces(out)
-    return trim_text(out)
+    """The shared cleaning chain, applied once and in this order.
+
+    Mentions, hashtags, links and e-mail addresses are only looked for in texts with a sign of any.
+    """
+    text = _col(c)
+    marked = text.contains("@") | text.contains("#") | text.contains(":/") | text.contains("www")
+    out = strip_emails(strip_urls(unwrap_hashtags(strip_mentions(text))))
+    out = lowercase_text(F.when(marked, out).otherwise(text))
+    return trim_text(keep_alphabet_words(out, alphabet))
 
 
 def sanitize_text(c: Column | str) -> Column:

@@ -88,16 +88,21 @@ def fit_tuned(train: DataFrame, reg_params=REG_PARAMS, fit_intercepts=FIT_INTERC
               min_doc_freq: int = features.MIN_DOC_FREQ) -> TuningResult:
     """Choose settings on the sides of ``tuning_split``, then fit them on all cleaned rows.
 
-    Of equally good settings the first of the grid is taken. Features are computed once
-    and cached, as every grid point and the final fit read them. Each step of a fit sends partial
-    sums from every partition, so the cached rows have no more partitions than there are cores.
+    Of equally good settings the first of the grid is taken. The rows are cached, as each feature
+    stage reads them, and so are the features, as every grid point and the final fit do. Each step
+    of a fit sends partial sums from every partition, so the features have no more partitions than
+    there are cores.
     """
-    rows = tuning_split(train.select("text", "label_id"), 1 - train_ratio, seed)
-    stages = fit_features(rows, num_features, min_doc_freq)
-    data = stages.transform(rows).select("features", "label_index", "side")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    data = (data.repartition(cores) if data.rdd.getNumPartitions() > cores else data).persist()
-    n_rows = data.count()
+    corpus = train.select("text", "label_id").persist()
+    try:
+        rows = tuning_split(corpus, 1 - train_ratio, seed)
+        stages = fit_features(rows, num_features, min_doc_freq)
+        data = stages.transform(rows).select("features", "label_index", "side")
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        data = (data.repartition(cores) if data.rdd.getNumPartitions() > cores else data).persist()
+        n_rows = data.count()
+    finally:
+        corpus.unpersist()
     lr, evaluator = classifier(), f1_evaluator()
     grid = param_grid(lr, reg_params, fit_intercepts)
 

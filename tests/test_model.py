@@ -192,3 +192,15 @@ def test_a_corpus_without_common_words_still_gets_a_classifier(spark):
     rows = spark.createDataFrame([("a", "0"), ("b", "0"), ("c", "1")], "text string, label_id string")
     model = training.fit_classifier(rows, 0.01, True)
     assert {r.prediction_code for r in training.predict_labels(model, rows).collect()} == {0}
+
+
+def test_tuning_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(text: str) -> str:
+        computed.add(1)
+        return text
+
+    rows = spark.range(0, 200, 1, 2).selectExpr("concat('word', id % 4, ' all') AS text", "CAST(id % 2 AS STRING) AS label_id")
+    training.fit_tuned(rows.withColumn("text", F.udf(counted)("text")))
+    assert computed.value == 200

@@ -90,3 +90,12 @@ def test_addresses_that_touch_each_other(spark):
     texts = ["a@b.com-x@y.z", "a@b.c@d.e", "é.a@b.co", "a@b.com1@c.de", "x@y", "@a.b", "..@..a"]
     plain = re.compile(r"[\w.-]+@[\w.-]+\.[a-zA-Z]+", re.ASCII)
     assert _apply(spark, fn.strip_emails, texts) == [plain.sub("", t) for t in texts]
+
+
+def test_every_character_is_cleaned_as_by_single_steps(spark):
+    texts = [f"a{chr(c)}b  {chr(c)}" for c in [*range(1, 0x2100), 0xFB01, 0x1F600]]
+    steps = lambda c: fn.trim_text(fn.collapse_spaces(fn.keep_alphabet(fn.lowercase_text(c))))
+    unmarked = [t for t in texts if not set(t) & set("@#")]
+    assert _apply(spark, fn.cleaned_text, unmarked) == _apply(spark, steps, unmarked)
+    other = lambda c: fn.trim_text(fn.collapse_spaces(fn.keep_alphabet(fn.lowercase_text(c), "abcж\x85 1")))
+    assert _apply(spark, lambda c: fn.cleaned_text(c, "abcж\x85 1"), unmarked) == _apply(spark, other, unmarked)
