@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +94,11 @@ class Shingler(dict):
         return out
 
 
+def plain_words(text: bytes) -> bytes:
+    """A text's words as they are compared, parted by single spaces; its shingles are the same."""
+    return b" ".join(text.translate(_WORDS).split())
+
+
 def signature(shingles: np.ndarray, length: int) -> bytes:
     """The first ``length`` MinHash values of every trie."""
     factors, offsets = (f[:, :length].reshape(-1, 1) for f in _FACTORS)
@@ -132,13 +138,13 @@ def forest_groups(nodes: DataFrame, similarity: float = SIMILARITY, recall: floa
     width = 4 * lengths[-1]
     path = F.array(*(F.array(*(F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, 4 * n))
                                for n in lengths)) for tree in range(_TREES)))
-    paths = stage(nodes.select("node", F.posexplode(path).alias("tree", "path"))
-                  .withColumn("top", F.col("path")[0]), "paths")
+    paths = stage(nodes.select("node", F.posexplode(path).alias("tree", "path")), "paths")
     # Most texts are alone below even their shortest prefixes. Counts are stored, so that joins
     # with them can be split where a branch holds many texts.
-    shared = stage(paths.groupBy("top").count().where("count > 1").select("top"), "shared-branches")
-    steps = stage(paths.join(shared, "top").select("node", "tree", F.posexplode("path").alias("level", "prefix")),
-                  "steps")
+    top = F.col("path")[0]
+    shared = stage(paths.groupBy(top.alias("top")).count().where("count > 1").select("top"), "shared-branches")
+    steps = stage(paths.join(shared, top == F.col("top"))
+                  .select("node", "tree", F.posexplode("path").alias("level", "prefix")), "steps")
     sizes = stage(steps.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("grp"))
                   .where("n > 1"), "branch-sizes")
     step = F.struct("tree", "level", "prefix", "n", "grp")
@@ -201,10 +207,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = group_members(forest_groups(nodes, similarity, recall), _BLOCK)
     groups = groups.join(nodes.select("node", "least", "weight"), "node")
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = [compressor.compress(plain_words(t)) for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(packed, pa.binary())],
+                                             ["doc_id", "hash", "words"])
+
     def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, decompressor = Shingler(), zstandard.ZstdDecompressor()
         for batch in batches:
-            texts = batch.column(3).cast(pa.binary()).to_pylist()
+            texts = [decompressor.decompress(t) for t in batch.column(3).to_pylist()]
             for part in text_slices(texts):
                 some = batch.slice(part.start, part.stop - part.start)
                 sets = [np.unique(shingler.shingles(t)).tobytes() for t in texts[part]]
@@ -212,10 +225,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [*some.columns[:3], pa.array(sets, pa.binary())],
                     ["node", "weight", "groups", "payload"])
 
+    # All texts are shuffled to find those to compare, so they are packed: that takes the most disk.
+    packed = texts.where("text is not null").select("doc_id", "hash", "text") \
+        .mapInArrow(pack, "doc_id long, hash binary, words binary")
     # The id in the key spreads the copies of a text over all partitions; one of them matches.
-    first = texts.join(groups, (F.col("hash") == F.col("node"))
+    first = packed.join(groups, (F.col("hash") == F.col("node"))
                        & F.col("doc_id").eqNullSafe(F.col("least"))) \
-        .select("node", "weight", "groups", "text")
+        .select("node", "weight", "groups", "words")
     members = first.mapInArrow(
         shingle_sets, "node binary, weight long, "
                       "groups array<struct<grp: binary, blocks: int>>, payload binary")

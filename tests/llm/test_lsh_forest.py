@@ -44,3 +44,11 @@ def test_links_near_the_threshold_are_found(spark):
     found = {r.doc_id: (r.n_links, r.component_id) for r in shingle_join.near_duplicates(docs).collect()}
     assert all(links in (0, 1) and component in (i, i - i % 2) for i, (links, component) in found.items())
     assert sum(links for links, _ in found.values()) >= 0.99 * len(rows)
+
+
+def test_plain_words_have_the_shingles_of_the_text():
+    shingler = shingle_join.Shingler()
+    for text in ["", " ... ", "One", "One, two;three\nFOUR five - six", "Ünï çodé Ärger, 12 a_b\x85c\tD e"]:
+        plain = shingle_join.plain_words(text.encode())
+        assert shingler.shingles(plain).tolist() == shingler.shingles(text.encode()).tolist()
+        assert shingle_join.plain_words(plain) == plain
