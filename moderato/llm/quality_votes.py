@@ -7,6 +7,7 @@ decomposition of a labelled sample (latent semantic analysis) turns them into sh
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,8 +81,7 @@ class QualityModel:
 
     def latent(self, terms: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space."""
-        vectors = (terms * self.weights) @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        return _unit((terms * self.weights) @ self.axes)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest labelled documents, weighted by cosine."""
@@ -96,8 +96,15 @@ class QualityModel:
         return (votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELLED_DOCS) -> QualityModel:
-    """Latent vectors of at most about ``rows_per_label`` documents of each ``labels.quality``."""
+    """Latent vectors of at most about ``rows_per_label`` documents of each ``labels.quality``.
+
+    The terms of these documents fill one matrix of about 100 MB, which is never copied.
+    """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")) \
         .where("doc_id is not null and quality in (0, 1)")
     sample = bounded_sample(known, "doc_id", "quality", rows_per_label)
@@ -105,31 +112,34 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABELL
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some, texts in _blocks(batch, 1):
-                rows = [row.tobytes() for row in term_vectors(texts).astype("<f2")]
+                rows = [zlib.compress(row, 1) for row in term_vectors(texts).astype("<f2")]  # mostly zeros
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(rows, pa.binary())],
                                                  ["quality", "terms"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id") \
-        .select("quality", "text").mapInArrow(terms, "quality int, terms binary").toPandas()
-    matrix = np.frombuffer(b"".join(rows["terms"]), "<f2").reshape(-1, _TERMS).astype(np.float32)
-    quality = rows["quality"].to_numpy(np.float64)
-    spread = matrix.std(axis=0) if len(matrix) else np.zeros(_TERMS)
+        .select("quality", "text").mapInArrow(terms, "quality int, terms binary").collect()
+    matrix = np.empty((len(rows), _TERMS), np.float32)
+    for into, row in zip(matrix, rows):
+        into[:] = np.frombuffer(zlib.decompress(row.terms), "<f2")
+    quality = np.array([row.quality for row in rows], np.float64)
+    spread = np.zeros(_TERMS, np.float32)
+    for start in range(0, _TERMS if rows else 0, _BLOCK):
+        spread[start:start + _BLOCK] = matrix[:, start:start + _BLOCK].std(axis=0)
     weights = np.where(spread > 0, 1 / np.sqrt(spread + 1e-3), 0).astype(np.float32)
     weights[_STYLE:] = np.log((len(matrix) + 1) / ((matrix[:, _STYLE:] > 0).sum(axis=0) + 1))  # rare words tell more
     variance = (spread * weights) ** 2
     weights[_STYLE:] *= np.sqrt(WORD_SHARE / (1 - WORD_SHARE) * variance[:_STYLE].sum()
                                 / max(variance[_STYLE:].sum(), 1e-12))
-    weighted = matrix * weights
+    matrix *= weights
     basis = np.random.default_rng(0).standard_normal((_TERMS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(4 if len(matrix) else 0):  # subspace iteration towards the leading axes
-        basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
     axes = basis[:, :DIMENSIONS]
     if len(matrix):
-        _, _, turn = np.linalg.svd(weighted @ basis, full_matrices=False)
+        _, _, turn = np.linalg.svd(matrix @ basis, full_matrices=False)
         axes = (basis @ turn.T)[:, :DIMENSIONS]
-    model = QualityModel(weights, np.ascontiguousarray(axes), np.zeros((0, DIMENSIONS)), quality)
-    model.vectors = model.latent(matrix)
-    return model
+    axes = np.ascontiguousarray(axes)
+    return QualityModel(weights, axes, _unit(matrix @ axes), quality)
 
 
 def _blocks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:

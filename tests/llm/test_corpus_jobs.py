@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -250,6 +251,21 @@ def test_languages_switch_within_a_text(spark):
     assert rows[5].lang_pred in ("aa", "bb")
 
 
+def test_quality_sample_is_held_once(spark):
+    """Fitting needs little memory beside the terms of the labelled documents as 32-bit numbers."""
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, sentence(rng, 30)) for i in range(1200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1200)], "doc_id long, quality int")
+    tracemalloc.start()
+    try:
+        model = quality_votes.fit_quality(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.labels) == 1200
+    assert peak < 1.7 * 4 * 1200 * len(model.weights)
+
+
 def test_quality_votes_follow_the_labels(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 50) if i % 2 else "$$ ".join(sentence(rng, 50).upper().split(" ")))
